@@ -19,7 +19,7 @@ import math
 from dataclasses import dataclass, field
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -43,8 +43,13 @@ class LinearModel:
     def weights_frame(self, spark: SparkSession, nonzero: bool = True) -> DataFrame:
         """``(bucket, weight)`` rows; only non-zero weights by default."""
         idx = np.nonzero(self.weights)[0] if nonzero else np.arange(self.num_features)
-        pdf = pd.DataFrame({"bucket": idx.astype("int32"), "weight": self.weights[idx].astype("float64")})
-        return spark.createDataFrame(pdf, "bucket int, weight double")
+        table = pa.table(
+            {
+                "bucket": pa.array(idx.astype("int32"), pa.int32()),
+                "weight": pa.array(self.weights[idx].astype("float64"), pa.float64()),
+            }
+        )
+        return spark.createDataFrame(table)
 
 
 def _converged(delta: np.ndarray, w: np.ndarray, tol: float) -> bool:
@@ -132,9 +137,9 @@ def fit_logistic_gd(
     spark = rows.sparkSession
     labelled = long.where(F.col("bucket").isNotNull()).join(rows.select("id", F.col("label").cast("double").alias("y")), "id")
     train = materialize(
-        labelled.select("id", F.col("bucket").cast("int").alias("bucket"), "value", "y")
-        .repartition(F.col("id"))
-        .sortWithinPartitions("id", "bucket")
+        labelled.select("id", F.col("bucket").cast("int").alias("bucket"), "value", "y"),
+        partition_by="id",
+        sort_by=["id", "bucket"],
     )
     n = rows.count()
     with_features = train.select("id").distinct().count()
@@ -165,12 +170,13 @@ def fit_logistic_gd(
                 F.sum(resid * F.col("value")).alias("g"),
                 F.sum(F.when(F.col("first"), loss).otherwise(F.lit(0.0))).alias("l"),
             )
-            .toPandas()
+            .toArrow()
         )
         grad = np.zeros(num_features)
-        grad[parts["bucket"].to_numpy(dtype="int64")] = parts["g"].to_numpy(dtype="float64")
+        buckets = parts.column("bucket").to_numpy(zero_copy_only=False).astype("int64")
+        grad[buckets] = parts.column("g").to_numpy(zero_copy_only=False)
         grad /= n
-        loss_sum = float(parts["l"].sum()) + n_empty * math.log(2.0)
+        loss_sum = float(np.sum(parts.column("l").to_numpy(zero_copy_only=False))) + n_empty * math.log(2.0)
         history.append(loss_sum / n + 0.5 * reg * float(w @ w))
         eta = step / math.sqrt(t)
         new = (1.0 - eta * reg) * w - eta * grad

@@ -6,6 +6,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -31,15 +32,24 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/labelflow/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, partition_by: str | None = None, sort_by: list[str] | None = None) -> DataFrame:
     """Cut the lineage of ``df`` and keep it in memory for repeated passes.
 
-    The rows are written once to the checkpoint folder (so a lost executor
-    re-reads them instead of recomputing the whole plan) and cached.  The
-    result keeps the partitioning and ordering of ``df``.
+    The rows are written once to the checkpoint folder, so a lost executor
+    re-reads them instead of recomputing the whole plan, and then cached.
+    A checkpoint forgets how rows were partitioned, so with ``partition_by``
+    the cached copy is hash-partitioned by that column (with an explicit
+    partition count, which later stages can rely on) and sorted by
+    ``sort_by`` inside each partition: per-key windows and aggregations over
+    it then need neither an exchange nor a sort.
     """
     spark = df.sparkSession
     shared_dir(spark)
-    out = df.checkpoint(eager=True).persist()
+    out = df.checkpoint(eager=True)
+    if partition_by:
+        n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        out = out.repartition(n, F.col(partition_by))
+        out = out.sortWithinPartitions(*(sort_by or [partition_by]))
+    out = out.persist()
     out.count()
     return out

@@ -23,6 +23,19 @@ VECTOR_DIALECTS = {
 }
 
 
+def once_per_row(df: DataFrame, parsed) -> DataFrame:
+    """Append the fields of the struct ``parsed``, evaluated once per row.
+
+    Parsing builds several arrays from the same pieces and validity checks
+    read them repeatedly.  A filter on a computed column would be pushed
+    below the projection with the whole parse expression copied into it;
+    producing the struct through a one-element ``inline`` generator keeps
+    the filter above it, so each line is parsed exactly once.
+    """
+    fields = [c for c in df.columns]
+    return df.select(*fields, F.inline(F.array(parsed)))
+
+
 def _regex_literal(sep: str) -> str:
     return "\\" + sep if sep in r".$|()[]{}^?*+\\" else sep
 
@@ -53,14 +66,14 @@ def parse_vector_lines(lines: DataFrame, dialects: dict | None = None) -> tuple[
         features = F.when(is_ds, feats) if features is None else features.when(is_ds, feats)
         nfields = F.when(is_ds, F.size(fields)) if nfields is None else nfields.when(is_ds, F.size(fields))
         expected = F.when(is_ds, F.lit(width)) if expected is None else expected.when(is_ds, F.lit(width))
-    parsed = lines.select(
-        "line_id",
-        "dataset",
-        "line",
-        label.alias("label"),
-        features.alias("features"),
-        nfields.alias("_fields"),
-        expected.alias("_width"),
+    parsed = once_per_row(
+        lines.select("line_id", "dataset", "line"),
+        F.struct(
+            label.alias("label"),
+            features.alias("features"),
+            nfields.alias("_fields"),
+            expected.alias("_width"),
+        ),
     )
     reason = (
         F.when(F.col("_width").isNull(), F.lit("unknown dataset"))
@@ -69,7 +82,7 @@ def parse_vector_lines(lines: DataFrame, dialects: dict | None = None) -> tuple[
         .when(F.size("features") != F.col("_width"), F.lit("feature count"))
         .when(~F.forall("features", lambda x: x.isNotNull()), F.lit("bad feature"))
     )
-    parsed = parsed.withColumn("reason", reason)
+    parsed = once_per_row(parsed, F.struct(reason.alias("reason")))
     valid = parsed.where(F.col("reason").isNull()).select("line_id", "dataset", "label", "features")
     rejected = parsed.where(F.col("reason").isNotNull()).select("line_id", "dataset", "line", "reason")
     return valid, rejected
@@ -98,15 +111,15 @@ def parse_libsvm_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame, DataFram
             F.when(p.rlike(r"^[^:]*:[^:]*$"), parse_finite(F.substring_index(p, ":", -1))).alias("v"),
         ),
     )
-    parsed = body.select(
-        "line_id",
-        "dataset",
-        "line",
-        parse_finite(F.get(pieces, 0)).alias("label"),
-        F.transform(pairs, lambda s: s["i"]).alias("_idx"),
-        F.transform(pairs, lambda s: s["v"]).alias("values"),
+    parsed = once_per_row(
+        body,
+        F.struct(
+            parse_finite(F.get(pieces, 0)).alias("label"),
+            F.transform(pairs, lambda s: s["i"]).alias("idx"),
+            F.transform(pairs, lambda s: s["v"]).alias("values"),
+        ),
     )
-    idx = F.col("_idx")
+    idx = F.col("idx")
     ascending = F.forall(
         F.transform(idx, lambda x, k: (k == 0) | (x > F.get(idx, k - 1))),
         lambda ok: ok,
@@ -118,7 +131,7 @@ def parse_libsvm_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame, DataFram
         .when(~F.forall(idx, lambda x: x >= 1), F.lit("index below 1"))
         .when(~ascending, F.lit("indices not ascending"))
     )
-    parsed = parsed.withColumn("reason", reason)
+    parsed = once_per_row(parsed, F.struct(reason.alias("reason")))
     valid = parsed.where(F.col("reason").isNull()).select(
         "line_id",
         "dataset",
