@@ -26,6 +26,7 @@ from labelflow.operators.text import (
     segment_long,
 )
 from labelflow.plans import JobOutput
+from labelflow.plans.sql_text import java_split as _split
 from labelflow.plans.mail import ITERATIONS, REG, STEP, mail_lines
 from labelflow.sources.tables import read_table
 
@@ -145,3 +146,18 @@ def filter_segmented_mail_job(spark: SparkSession, folder: str) -> JobOutput:
 def filter_segmented_mail(spark: SparkSession, folder: str) -> DataFrame:
     """Recruitment or normal verdict for every Chinese inbox line."""
     return filter_segmented_mail_job(spark, folder).result
+
+
+# Reference SQL (DuckDB) for the Chinese mail queries that need no dictionary.
+BULLETS_DELETED_SQL = """
+SELECT line_id, replace(body, chr(61618) || chr(9), '') AS text
+FROM (SELECT DISTINCT line_id, body FROM mail_lines WHERE lang = 'zh' AND folder = 'spam')"""
+NORMAL_FRAGMENTS_SQL = f"""
+SELECT line_id, CAST(generate_subscripts(f, 1) - 1 AS INTEGER) AS pos, unnest(f) AS fragment
+FROM (SELECT line_id, {_split('body', ' ', ' ')} AS f
+      FROM (SELECT DISTINCT line_id, body FROM mail_lines WHERE lang = 'zh' AND folder = 'normal'))"""
+DECODED_VERDICTS_SQL = """
+SELECT line_id, p AS prediction, CASE WHEN p = 1.0 THEN 'recruitment' ELSE 'normal' END AS verdict
+FROM (SELECT DISTINCT line_id,
+             CASE folder WHEN 'spam' THEN 1.0 WHEN 'normal' THEN 0.0 END::DOUBLE AS p
+      FROM mail_lines WHERE lang = 'zh')"""

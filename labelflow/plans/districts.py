@@ -98,3 +98,17 @@ def regress_table_job(spark: SparkSession, folder: str) -> JobOutput:
 def regress_table(spark: SparkSession, folder: str) -> DataFrame:
     """Murder-rate predictions (rounded half up to one decimal) per district."""
     return regress_table_job(spark, folder).result
+
+
+# Reference SQL (DuckDB) for the district tables.
+DISTRICT_DOUBLES_SQL = """
+SELECT DISTINCT district_id, population::DOUBLE AS population, income::DOUBLE AS income,
+       illiteracy::DOUBLE AS illiteracy, life_exp::DOUBLE AS life_exp, murder::DOUBLE AS murder,
+       hs_grad::DOUBLE AS hs_grad, frost::DOUBLE AS frost, area::DOUBLE AS area
+FROM district_stats"""
+DISTRICT_FEATURES_SQL = """
+SELECT DISTINCT district_id, murder::DOUBLE AS label,
+       [population, income, illiteracy, life_exp, hs_grad, frost, area]::DOUBLE[] AS features
+FROM district_stats
+WHERE murder IS NOT NULL AND population IS NOT NULL AND income IS NOT NULL AND illiteracy IS NOT NULL
+  AND life_exp IS NOT NULL AND hs_grad IS NOT NULL AND frost IS NOT NULL AND area IS NOT NULL"""

@@ -21,6 +21,7 @@ from labelflow.operators.features import hashing_tf, to_arrays
 from labelflow.operators.linear import LinearModel, fit_logistic_gd, predict_binary as score_binary
 from labelflow.operators.prepare import union_corpora as bag_union, with_label as constant_label
 from labelflow.plans import JobOutput
+from labelflow.plans.sql_text import java_split as _split
 from labelflow.session import scratch_path
 from labelflow.sources.tables import once_per_key, read_table
 
@@ -289,3 +290,12 @@ def merge_mail_predictions_job(spark: SparkSession, folder: str, table_path: str
 def merge_mail_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """Keyed prediction table after an initial load and two identical merges."""
     return merge_mail_predictions_job(spark, folder).result
+
+
+# Reference SQL (DuckDB) for the mail queries that need no hashing.
+LABELLED_ENGLISH_MAIL_SQL = """
+SELECT DISTINCT line_id, CASE WHEN folder = 'normal' THEN 1.0 ELSE 0.0 END::DOUBLE AS label, body
+FROM mail_lines WHERE lang = 'en' AND folder IN ('normal', 'spam')"""
+ENGLISH_TOKENS_SQL = f"""
+SELECT line_id, {_split('body', ' ', ' ')} AS tokens
+FROM (SELECT DISTINCT line_id, body FROM mail_lines WHERE lang = 'en')"""

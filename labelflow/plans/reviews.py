@@ -20,6 +20,7 @@ from labelflow.operators.prepare import (
 )
 from labelflow.operators.text import filter_token_length_long, collect_tokens
 from labelflow.plans import JobOutput
+from labelflow.plans.sql_text import java_split as _split
 from labelflow.plans.chinese_mail import prepared_tokens
 from labelflow.sources.parsers import parse_rated_reviews
 from labelflow.sources.tables import read_table
@@ -96,3 +97,34 @@ def sentiment_features_job(spark: SparkSession, folder: str) -> JobOutput:
 def sentiment_features(spark: SparkSession, folder: str) -> DataFrame:
     """Balanced sentiment examples with hashed term counts of the segmented text."""
     return sentiment_features_job(spark, folder).result
+
+
+# Reference SQL (DuckDB) for the review queries.
+
+
+_TWO_FIELD_REVIEWS = f"""
+    SELECT line_id, shop_id, f[1] AS rating, f[2] AS text
+    FROM (SELECT line_id, shop_id, {_split('line', ',', ',')} AS f FROM review_lines)
+    WHERE len(f) = 2"""
+
+TWO_FIELD_REVIEWS_SQL = _TWO_FIELD_REVIEWS
+LISTED_RATINGS_SQL = f"""
+SELECT line_id, rating, text FROM ({_TWO_FIELD_REVIEWS}) WHERE rating IN ('1', '2', '3', '5')"""
+SENTIMENT_LABELS_SQL = f"""
+SELECT line_id, rating, CAST(CASE WHEN rating = '5' THEN 0 ELSE 1 END AS INTEGER) AS label, text
+FROM ({_TWO_FIELD_REVIEWS}) WHERE rating IN ('1', '2', '3', '5')"""
+REVIEWS_PER_RATING_SQL = f"""
+SELECT rating, count(*) AS reviews FROM ({_TWO_FIELD_REVIEWS}) GROUP BY rating"""
+SENTIMENT_PER_SHOP_SQL = f"""
+SELECT shop_id, sum(CASE WHEN rating = '5' THEN 1 ELSE 0 END) AS positives,
+       sum(CASE WHEN rating IN ('1', '2', '3') THEN 1 ELSE 0 END) AS negatives
+FROM ({_TWO_FIELD_REVIEWS}) WHERE rating IN ('1', '2', '3', '5') GROUP BY shop_id"""
+BALANCED_REVIEWS_SQL = f"""
+WITH l AS (
+    SELECT line_id, rating, CASE WHEN rating = '5' THEN 0 ELSE 1 END AS label
+    FROM ({_TWO_FIELD_REVIEWS}) WHERE rating IN ('1', '2', '3', '5')),
+n AS (SELECT count(*) AS n FROM l WHERE label = 0),
+neg AS (SELECT *, row_number() OVER (ORDER BY rating, line_id) AS rn FROM l WHERE label = 1)
+SELECT line_id, rating, CAST(label AS INTEGER) AS label FROM l WHERE label = 0
+UNION ALL
+SELECT line_id, rating, CAST(label AS INTEGER) AS label FROM neg WHERE rn <= (SELECT n FROM n)"""

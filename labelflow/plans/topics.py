@@ -21,6 +21,7 @@ from labelflow.operators.metrics import accuracy_by, confusion_counts
 from labelflow.operators.naive_bayes import NaiveBayesModel, fit_naive_bayes, model_from_tables, predict_naive_bayes
 from labelflow.operators.text import tokenize
 from labelflow.plans import JobOutput
+from labelflow.plans.sql_text import WHITESPACE_CLASS as _WS, finite as _finite, java_split as _split, split_unit as _unit
 from labelflow.session import materialize, scratch_path
 from labelflow.sources.parsers import parse_topic_lines
 from labelflow.sources.tables import once_per_key, read_table
@@ -193,3 +194,15 @@ def save_and_load_model(spark: SparkSession, folder: str) -> DataFrame:
     weighted = apply_idf(counts, idf, m).select("id", "bucket", "value")
     pred = predict_naive_bayes(weighted, loaded)
     return pred.select(F.col("id").alias("line_id"), "prediction")
+
+
+# Reference SQL (DuckDB) for the topic queries that need no hashing.
+_TOPIC_FIELDS = f"""
+    SELECT line_id, {_split('line', ',', ',')} AS f FROM (SELECT DISTINCT line_id, line FROM topic_lines)"""
+TOPIC_CORPUS_SQL = f"""
+SELECT line_id, {_finite('f[1]')} AS label, f[2] AS text
+FROM ({_TOPIC_FIELDS}) WHERE len(f) >= 2 AND {_finite('f[1]')} IS NOT NULL"""
+TOPIC_TOKENS_SQL = f"""
+SELECT line_id, {_split('lower(f[2])', _WS)} AS tokens FROM ({_TOPIC_FIELDS}) WHERE len(f) >= 2"""
+TOPIC_SIDES_SQL = f"""
+SELECT DISTINCT line_id, CASE WHEN {_unit('line_id')} < 0.8 THEN 'train' ELSE 'test' END AS side FROM topic_lines"""

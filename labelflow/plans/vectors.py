@@ -17,6 +17,7 @@ from labelflow.operators.linear import LinearModel, fit_linear_gd, predict_linea
 from labelflow.operators.metrics import accuracy, regression_metrics, residuals as add_residuals, round_half_up
 from labelflow.operators.naive_bayes import fit_naive_bayes, predict_naive_bayes
 from labelflow.plans import JobOutput
+from labelflow.plans.sql_text import finite as _finite, java_split as _split, no_nulls as _no_nulls, split_unit as _unit
 from labelflow.sources.parsers import parse_vector_lines
 from labelflow.sources.tables import once_per_key, read_table
 
@@ -202,3 +203,87 @@ def round_predictions(spark: SparkSession, folder: str) -> DataFrame:
 
 def weights_array(model: LinearModel) -> np.ndarray:
     return np.asarray(model.weights, dtype=float)
+
+
+# Reference SQL (DuckDB) for the dense-vector queries.
+def _dense_lines_sql(dataset: str, field_regex: str, field_lit: str, feat_regex: str, feat_lit: str, width: int) -> str:
+    return f"""
+    SELECT line_id, label, features FROM (
+        SELECT line_id, len(f) AS nf, {_finite('f[1]')} AS label,
+               list_transform({_split('f[2]', feat_regex, feat_lit)}, lambda p: {_finite('p')}) AS features
+        FROM (SELECT line_id, {_split('line', field_regex, field_lit)} AS f
+              FROM (SELECT DISTINCT line_id, dataset, line FROM vector_lines WHERE dataset = '{dataset}')))
+    WHERE nf = 2 AND label IS NOT NULL AND len(features) = {width} AND {_no_nulls('features')}"""
+
+
+_CLASSES = _dense_lines_sql("classes", ",", ",", " ", " ", 3)
+_SCALED = _dense_lines_sql("scaled", ",", ",", " ", " ", 8)
+_PRICES = _dense_lines_sql("prices", "\\|", "|", ",", ",", 2)
+
+VALID_VECTOR_LINES_SQL = f"""
+SELECT line_id, 'classes' AS dataset, label, features FROM ({_CLASSES})
+UNION ALL SELECT line_id, 'scaled', label, features FROM ({_SCALED})
+UNION ALL SELECT line_id, 'prices', label, features FROM ({_PRICES})"""
+
+
+def _naive_bayes_sql(train_filter: str, score_filter: str) -> str:
+    return f"""
+WITH ex AS (SELECT * FROM ({_CLASSES}) WHERE list_min(features) >= 0),
+tr AS (SELECT * FROM ex WHERE {train_filter}),
+sc AS (SELECT * FROM ex WHERE {score_filter}),
+tot AS (SELECT count(*) AS n, count(DISTINCT label) AS c FROM tr),
+cls AS (SELECT label, count(*) AS n_c FROM tr GROUP BY label),
+cells AS (SELECT label, unnest(generate_series(0, 2)) AS feature, unnest(features) AS x FROM tr),
+s AS (SELECT label, feature, sum(x) AS s FROM cells GROUP BY label, feature),
+st AS (SELECT label, sum(s) AS s_c FROM s GROUP BY label),
+model AS (
+    SELECT s.label, s.feature, ln((cls.n_c + 1.0) / (tot.n + tot.c)) AS log_prior,
+           ln((s.s + 1.0) / (st.s_c + 3.0)) AS log_theta
+    FROM s JOIN st USING (label) JOIN cls USING (label) CROSS JOIN tot),
+xs AS (SELECT line_id, label AS y, unnest(generate_series(0, 2)) AS feature, unnest(features) AS x FROM sc),
+scores AS (
+    SELECT xs.line_id, xs.y, m.label, any_value(m.log_prior) + sum(xs.x * m.log_theta) AS score
+    FROM xs JOIN model m USING (feature) GROUP BY xs.line_id, xs.y, m.label),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY line_id ORDER BY score DESC, label ASC) AS rk FROM scores)
+SELECT line_id, y AS label, label AS prediction FROM ranked WHERE rk = 1"""
+
+
+NAIVE_BAYES_MODEL_SQL = f"""
+WITH ex AS (SELECT * FROM ({_CLASSES}) WHERE list_min(features) >= 0),
+tot AS (SELECT count(*) AS n, count(DISTINCT label) AS c FROM ex),
+cls AS (SELECT label, count(*) AS n_c FROM ex GROUP BY label),
+cells AS (SELECT label, unnest(generate_series(0, 2)) AS feature, unnest(features) AS x FROM ex),
+s AS (SELECT label, feature, sum(x) AS s FROM cells GROUP BY label, feature),
+st AS (SELECT label, sum(s) AS s_c FROM s GROUP BY label)
+SELECT s.label, CAST(s.feature AS INTEGER) AS feature, ln((cls.n_c + 1.0) / (tot.n + tot.c)) AS log_prior,
+       ln((s.s + 1.0) / (st.s_c + 3.0)) AS log_theta
+FROM s JOIN st USING (label) JOIN cls USING (label) CROSS JOIN tot"""
+NAIVE_BAYES_ALL_SQL = _naive_bayes_sql("true", "true")
+NAIVE_BAYES_HELD_OUT_SQL = _naive_bayes_sql(f"{_unit('line_id')} < 0.6", f"{_unit('line_id')} >= 0.6")
+HELD_OUT_ACCURACY_SQL = f"""
+SELECT count(*) AS test_rows, coalesce(sum(CASE WHEN label = prediction THEN 1 ELSE 0 END), 0) AS correct,
+       CASE WHEN count(*) > 0 THEN sum(CASE WHEN label = prediction THEN 1 ELSE 0 END) / count(*) END AS accuracy
+FROM ({NAIVE_BAYES_HELD_OUT_SQL})"""
+FIRST_HELD_OUT_SQL = f"SELECT * FROM ({NAIVE_BAYES_HELD_OUT_SQL}) ORDER BY line_id LIMIT 20"
+
+# Two descent steps of least squares from w = 0 at rate 0.1/√t, unrolled.
+PRICE_PREDICTIONS_SQL = f"""
+WITH ex AS (SELECT line_id, label AS y, features[1] AS x1, features[2] AS x2 FROM ({_PRICES})),
+s1 AS (SELECT 0.1 * avg(y * x1) AS a, 0.1 * avg(y * x2) AS b FROM ex),
+s2 AS (SELECT any_value(a) - 0.1 / sqrt(2) * avg((a * x1 + b * x2 - y) * x1) AS a,
+              any_value(b) - 0.1 / sqrt(2) * avg((a * x1 + b * x2 - y) * x2) AS b FROM ex CROSS JOIN s1)
+SELECT line_id, y AS label, a * x1 + b * x2 AS prediction FROM ex CROSS JOIN s2"""
+PRICE_WEIGHTS_SQL = f"""
+WITH ex AS (SELECT label AS y, features[1] AS x1, features[2] AS x2 FROM ({_PRICES})),
+s1 AS (SELECT 0.1 * avg(y * x1) AS a, 0.1 * avg(y * x2) AS b FROM ex),
+s2 AS (SELECT any_value(a) - 0.1 / sqrt(2) * avg((a * x1 + b * x2 - y) * x1) AS a,
+              any_value(b) - 0.1 / sqrt(2) * avg((a * x1 + b * x2 - y) * x2) AS b FROM ex CROSS JOIN s1)
+SELECT 0 AS feature, a AS weight, 2 AS num_weights, 0.0 AS intercept FROM s2
+UNION ALL SELECT 1, b, 2, 0.0 FROM s2"""
+PRICE_RESIDUALS_SQL = f"SELECT line_id, label, prediction, label - prediction AS residual FROM ({PRICE_PREDICTIONS_SQL})"
+PRICE_MSE_SQL = f"SELECT avg((label - prediction) ^ 2) AS mse, count(*) AS n FROM ({PRICE_PREDICTIONS_SQL})"
+PRICE_RMSE_SQL = f"SELECT sqrt(avg((label - prediction) ^ 2)) AS rmse FROM ({PRICE_PREDICTIONS_SQL})"
+PRICE_R2_SQL = f"""
+SELECT CASE WHEN var_pop(label) > 0 THEN 1 - avg((label - prediction) ^ 2) / var_pop(label) END AS r2
+FROM ({PRICE_PREDICTIONS_SQL})"""
+PRICE_ROUNDED_SQL = f"SELECT line_id, label, floor(prediction * 10 + 0.5) / 10 AS rounded FROM ({PRICE_PREDICTIONS_SQL})"
