@@ -36,9 +36,9 @@ def assemble_features(spark: SparkSession, folder: str) -> DataFrame:
     return assemble(df, FEATURES).select("district_id", F.col(LABEL).alias("label"), "features")
 
 
-def _fit(spark: SparkSession, folder: str):
+def _fit(spark: SparkSession, folder: str, max_iter: int = MAX_ITER, tol: float = 1e-6):
     ex = dense_vectors(assemble_features(spark, folder), "features", "vec")
-    model, report = fit_elastic_net(ex, "vec", "label", REG, L1_RATIO, MAX_ITER)
+    model, report = fit_elastic_net(ex, "vec", "label", REG, L1_RATIO, max_iter, tol=tol)
     return ex, model, report
 
 
@@ -49,8 +49,8 @@ def _coefficients(spark: SparkSession, report) -> DataFrame:
 
 
 def fit_elastic_net_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Elastic-net coefficients (original scale) and the intercept."""
-    _, _, report = _fit(spark, folder)
+    """Elastic-net coefficients (original scale) and the intercept, fitted to convergence."""
+    _, _, report = _fit(spark, folder, max_iter=100, tol=1e-12)
     return _coefficients(spark, report)
 
 
