@@ -122,18 +122,26 @@ def open_windows(spark: SparkSession, source: DataFrame, emitted: DataFrame, wat
     return counts.join(emitted.select("window_start", "folder", "lang"), ["window_start", "folder", "lang"], "left_anti")
 
 
+VOLUME_SCHEMA = "window_start timestamp, folder string, lang string, messages long"
+
+
+def final_volume(spark: SparkSession, landing: str, pattern: str, paths: StreamPaths, progress: dict | None) -> DataFrame:
+    """Written windows plus the windows still open when the input ended."""
+    watermark = None
+    if progress and progress.get("eventTime"):
+        watermark = progress["eventTime"].get("watermark")
+    emitted = spark.read.schema(VOLUME_SCHEMA).parquet(paths.output)
+    source = spark.read.option("pathGlobFilter", pattern).parquet(landing)
+    return emitted.unionByName(open_windows(spark, source, emitted, watermark))
+
+
 def mail_volume_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly mail volume per folder and language over the whole stream."""
     paths = StreamPaths.fresh(spark, "mail-volume")
     progress = None
     for _ in range(2):
         progress = volume_stream(mail_stream(spark, folder, "mail_lines.parquet"), paths) or progress
-    watermark = None
-    if progress and progress.get("eventTime"):
-        watermark = progress["eventTime"].get("watermark")
-    emitted = spark.read.schema("window_start timestamp, folder string, lang string, messages long").parquet(paths.output)
-    source = spark.read.parquet(f"{folder.rstrip('/')}/mail_lines.parquet")
-    return emitted.unionByName(open_windows(spark, source, emitted, watermark))
+    return final_volume(spark, folder, "mail_lines.parquet", paths, progress)
 
 
 def score_stream(stream: DataFrame, model: LinearModel, paths: StreamPaths) -> dict | None:
