@@ -173,17 +173,52 @@ def filter_spam(spark: SparkSession, folder: str) -> DataFrame:
     return filter_spam_job(spark, folder).result
 
 
-def evaluate_spam_filter(spark: SparkSession, folder: str) -> DataFrame:
-    """Held-out test rows and correct predictions per label (80/20 split)."""
+def held_out_spam_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Predictions for the 20% held-out labelled lines of a filter trained on the rest."""
     labelled = labelled_mail(spark, folder)
     u = split_unit(F.col("line_id"), SEED)
     model = train_spam_filter(labelled.where(u < F.lit(EVAL_TRAIN_SHARE)))
     test = labelled.where(u >= F.lit(EVAL_TRAIN_SHARE))
-    scored = score_lines(test.select("line_id", "label", "body"), model)
+    return score_lines(test.select("line_id", "label", "body"), model).select("line_id", "label", "prediction")
+
+
+def evaluate_spam_filter(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out test rows and correct predictions per label (80/20 split)."""
+    scored = held_out_spam_scores(spark, folder)
     hit = (F.col("prediction") == F.col("label")).cast("long")
     return scored.groupBy("label").agg(F.count(F.lit(1)).alias("test_rows"), F.sum(hit).alias("correct"))
 
 
+def spam_filter_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Precision, recall and F1 of each class on the held-out labelled mail.
+
+    Each scored row is counted once for each class (a two-element explode),
+    so all figures come from one partially aggregated group-by.
+    """
+    scored = held_out_spam_scores(spark, folder)
+    c = F.col("class")
+    per = (
+        scored.select("label", "prediction", F.explode(F.array(F.lit(0.0), F.lit(1.0))).alias("class"))
+        .groupBy("class")
+        .agg(
+            F.sum(((F.col("label") == c) & (F.col("prediction") == c)).cast("long")).alias("tp"),
+            F.sum((F.col("prediction") == c).cast("long")).alias("predicted"),
+            F.sum((F.col("label") == c).cast("long")).alias("support"),
+        )
+    )
+    precision = F.when(F.col("predicted") > 0, F.col("tp") / F.col("predicted"))
+    recall = F.when(F.col("support") > 0, F.col("tp") / F.col("support"))
+    f1 = F.when(
+        (F.col("precision") + F.col("recall")) > 0,
+        2 * F.col("precision") * F.col("recall") / (F.col("precision") + F.col("recall")),
+    )
+    return (
+        per.select(c.alias("label"), "support", precision.alias("precision"), recall.alias("recall"))
+        .withColumn("f1", f1)
+        .select("label", "precision", "recall", "f1", "support")
+    )
+
+
 def spam_rate_by_mailbox(spark: SparkSession, folder: str) -> DataFrame:
     """Per mailbox: English inbox lines, lines flagged as spam, and the share."""
     scored = filter_spam(spark, folder)

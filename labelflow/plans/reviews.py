@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labelflow.functions.hashing import DEFAULT_NUM_FEATURES
+from labelflow.functions.hashing import DEFAULT_NUM_FEATURES, split_unit
+from labelflow.operators.metrics import accuracy
+from labelflow.operators.naive_bayes import fit_naive_bayes, predict_naive_bayes
 from labelflow.operators.features import hashing_tf_long, to_arrays
 from labelflow.operators.prepare import (
     balance_classes as balance,
@@ -26,6 +28,8 @@ from labelflow.sources.parsers import parse_rated_reviews
 from labelflow.sources.tables import read_table
 
 RATINGS = ("1", "2", "3", "5")
+SEED = 11
+TRAIN_SHARE = 0.8
 TOKEN_LENGTH = 0
 NUM_FEATURES = DEFAULT_NUM_FEATURES
 
@@ -99,6 +103,25 @@ def sentiment_features(spark: SparkSession, folder: str) -> DataFrame:
     return sentiment_features_job(spark, folder).result
 
 
+def sentiment_classifier_job(spark: SparkSession, folder: str) -> JobOutput:
+    """Naive Bayes on the balanced review features, 80/20 split by line id."""
+    kept = balanced_reviews(spark, folder).repartition(F.col("line_id"))
+    counts = hashing_tf_long(_review_tokens(spark, folder, kept).select("id", "token"), NUM_FEATURES)
+    rows = kept.select(F.col("line_id").alias("id"), F.col("label").cast("double").alias("label"))
+    u = split_unit(F.col("id"), SEED)
+    train_rows = rows.where(u < F.lit(TRAIN_SHARE))
+    test_rows = rows.where(u >= F.lit(TRAIN_SHARE))
+    model = fit_naive_bayes(train_rows, counts.join(train_rows, "id"), NUM_FEATURES, 1.0)
+    pred = predict_naive_bayes(counts.join(test_rows.select("id"), "id", "left_semi"), model)
+    scored = test_rows.join(pred, "id").select(F.col("id").alias("line_id"), "label", "prediction")
+    return JobOutput(scored, {"accuracy": accuracy(scored), "model": model.table()})
+
+
+def sentiment_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out sentiment predictions of naive Bayes on segmented review words."""
+    return sentiment_classifier_job(spark, folder).result
+
+
 # Reference SQL (DuckDB) for the review queries.
 
 

@@ -262,3 +262,27 @@ def test_classify_multiclass_accuracy(spark, medium):
     assert acc["accuracy"] >= 0.95
     ids = {r["line_id"] for r in out.result.collect()}
     assert all(brute.unit(i) >= 0.6 for i in ids)
+
+
+def test_spam_filter_quality(spark, small):
+    en, _ = _mail_rows(small)
+    lab = [r for r in en if r["folder"] in ("normal", "spam")]
+    train = [
+        (1.0 if r["folder"] == "normal" else 0.0, brute.counts(brute.java_split(r["body"] or "", " ")))
+        for r in lab
+        if brute.unit(r["line_id"]) < 0.8
+    ]
+    w, _, _ = brute.logistic_descent(train)
+    pairs = []
+    for r in lab:
+        if brute.unit(r["line_id"]) >= 0.8:
+            m = sum(v * w[b] for b, v in brute.counts(brute.java_split(r["body"] or "", " ")).items())
+            pairs.append((1.0 if r["folder"] == "normal" else 0.0, 1.0 if m > 0 else 0.0))
+    got = {r["label"]: r for r in mail.spam_filter_quality(spark, small).collect()}
+    for c in (0.0, 1.0):
+        tp = sum(1 for y, p in pairs if y == c and p == c)
+        pred = sum(1 for _, p in pairs if p == c)
+        sup = sum(1 for y, _ in pairs if y == c)
+        assert got[c]["support"] == sup
+        assert got[c]["precision"] == (tp / pred if pred else None)
+        assert got[c]["recall"] == (tp / sup if sup else None)

@@ -192,3 +192,24 @@ def test_vocabulary_estimate_within_five_percent(spark, folder):
     got = {r["corpus"]: r["distinct_tokens"] for r in ingest.estimate_vocabulary_size(spark, folder).collect()}
     assert abs(got["mail_en"] - len(mail_tokens)) <= 0.05 * len(mail_tokens)
     assert abs(got["topics"] - len(topic_tokens)) <= 0.05 * len(topic_tokens)
+
+
+def test_sentiment_classifier(spark, folder):
+    words = brute.dictionary(folder)
+    stops = brute.stoplist(folder)
+    revs = _reviews(folder)
+    pos = [r for r in revs if r[2] == "5"]
+    neg = sorted([r for r in revs if r[2] in ("1", "2", "3")], key=lambda r: (r[2], r[0]))[: len(pos)]
+    docs = []
+    for r in pos + neg:
+        toks = [t for t in brute.segment_all(r[3], words) if t not in stops]
+        side = "train" if brute.unit(r[0]) < 0.8 else "test"
+        docs.append((r[0], 0.0 if r[2] == "5" else 1.0, side, brute.counts(toks)))
+    model = _nb([d for d in docs if d[2] == "train"])
+    got = {r["line_id"]: (r["label"], r["prediction"]) for r in reviews.sentiment_classifier(spark, folder).collect()}
+    test = [d for d in docs if d[2] == "test"]
+    assert set(got) == {d[0] for d in test}
+    for d in test:
+        pred, scores = _predict(d[3], model)
+        assert got[d[0]][0] == d[1]
+        assert (len(scores) > 1 and scores[-1] - scores[-2] < 1e-9) or got[d[0]][1] == pred
