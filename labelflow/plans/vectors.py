@@ -7,7 +7,6 @@ quarantined, and each line id counts once.
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -201,9 +200,6 @@ def round_predictions(spark: SparkSession, folder: str) -> DataFrame:
     return predict_prices(spark, folder).select("line_id", "label", round_half_up("prediction", 1).alias("rounded"))
 
 
-def weights_array(model: LinearModel) -> np.ndarray:
-    return np.asarray(model.weights, dtype=float)
-
 
 # Reference SQL (DuckDB) for the dense-vector queries.
 def _dense_lines_sql(dataset: str, field_regex: str, field_lit: str, feat_regex: str, feat_lit: str, width: int) -> str:

@@ -6,8 +6,6 @@ import contextlib
 import io
 import os
 
-from pyspark.sql import functions as F
-
 from labelflow.plans import chinese_mail, mail, topics
 from labelflow.sources.text_files import read_lines, write_text_files
 
