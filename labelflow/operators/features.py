@@ -24,37 +24,47 @@ def hashing_tf(
     id_col: str,
     tokens_col: str,
     num_features: int = DEFAULT_NUM_FEATURES,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Raw term counts per hash bucket, from an array column of tokens.
 
-    Tokens that share a bucket add up.  Output long table: ``id``,
-    ``bucket``, ``value`` (count as double); a document with no tokens (an
-    empty or null array) keeps one row with null bucket and value.
+    Tokens that share a bucket add up.  Output long table: ``id``, the
+    ``keep`` columns (per-document attributes such as a label, carried so no
+    join is needed later), ``bucket``, ``value`` (count as double); a document
+    with no tokens (an empty or null array) keeps one row with null bucket
+    and value.
     """
-    exploded = df.select(F.col(id_col).alias("id"), F.explode_outer(tokens_col).alias("token"))
-    return hashing_tf_long(exploded, num_features)
+    exploded = df.select(F.col(id_col).alias("id"), *keep, F.explode_outer(tokens_col).alias("token"))
+    return hashing_tf_long(exploded, num_features, keep)
 
 
-def hashing_tf_long(tokens: DataFrame, num_features: int = DEFAULT_NUM_FEATURES) -> DataFrame:
-    """Term counts per bucket from long tokens ``(id, token)``; null token = none."""
+def hashing_tf_long(tokens: DataFrame, num_features: int = DEFAULT_NUM_FEATURES, keep: Sequence[str] = ()) -> DataFrame:
+    """Term counts per bucket from long tokens ``(id, *keep, token)``; null token = none."""
     b = F.when(F.col("token").isNotNull(), hash_bucket(F.col("token"), num_features))
     return (
-        tokens.select("id", b.alias("bucket"), "token")
-        .groupBy("id", "bucket")
+        tokens.select("id", *keep, b.alias("bucket"), "token")
+        .groupBy("id", *keep, "bucket")
         .agg(F.count("token").cast("double").alias("value"))
-        .select("id", "bucket", F.when(F.col("bucket").isNotNull(), F.col("value")).alias("value"))
+        .select("id", *keep, "bucket", F.when(F.col("bucket").isNotNull(), F.col("value")).alias("value"))
     )
 
 
-def to_arrays(long: DataFrame, id_col: str = "id", idx_name: str = "buckets", value_name: str = "counts") -> DataFrame:
-    """Long sparse rows to ``(id, <idx_name> ascending, <value_name>)`` arrays."""
+def to_arrays(
+    long: DataFrame,
+    id_col: str = "id",
+    idx_name: str = "buckets",
+    value_name: str = "counts",
+    keep: Sequence[str] = (),
+) -> DataFrame:
+    """Long sparse rows to ``(id, *keep, <idx_name> ascending, <value_name>)`` arrays."""
     item = F.when(F.col("bucket").isNotNull(), F.struct("bucket", "value"))
     pairs = F.array_sort(F.collect_list(item))
     return (
-        long.groupBy(F.col("id").alias(id_col))
+        long.groupBy(F.col("id").alias(id_col), *keep)
         .agg(pairs.alias("_p"))
         .select(
             id_col,
+            *keep,
             F.transform("_p", lambda p: p["bucket"]).alias(idx_name),
             F.transform("_p", lambda p: p["value"]).alias(value_name),
         )
@@ -93,8 +103,10 @@ def apply_idf(long: DataFrame, idf: DataFrame, num_docs: int) -> DataFrame:
     """
     unseen = math.log(num_docs + 1.0)
     joined = long.join(F.broadcast(idf.select("bucket", "idf")), "bucket", "left")
+    others = [c for c in long.columns if c not in ("id", "bucket", "value")]
     return joined.select(
         "id",
+        *others,
         "bucket",
         F.col("value").alias("tf"),
         (F.col("value") * F.coalesce(F.col("idf"), F.lit(unseen))).alias("value"),

@@ -130,12 +130,17 @@ def fit_logistic_gd(
 
     ``rows`` has one row per training document (``id``, ``label`` 0/1);
     ``long`` has the document's sparse features ``id``, ``bucket``, ``value``
-    (null-bucket rows for empty documents are ignored; they still count in
-    the mean).  ``loss_history[t-1]`` is the mean log loss at the weights
+    and, when it carries it, ``label`` (otherwise labels are joined from
+    ``rows``); null-bucket rows for empty documents are ignored, and they
+    still count in the mean.  ``loss_history[t-1]`` is the mean log loss at the weights
     before step t plus ``reg/2·‖w‖²``.
     """
     spark = rows.sparkSession
-    labelled = long.where(F.col("bucket").isNotNull()).join(rows.select("id", F.col("label").cast("double").alias("y")), "id")
+    features = long.where(F.col("bucket").isNotNull())
+    if "label" in long.columns:
+        labelled = features.withColumn("y", F.col("label").cast("double"))
+    else:
+        labelled = features.join(rows.select("id", F.col("label").cast("double").alias("y")), "id")
     train = materialize(
         labelled.select("id", F.col("bucket").cast("int").alias("bucket"), "value", "y"),
         partition_by="id",
@@ -190,7 +195,7 @@ def fit_logistic_gd(
     return LinearModel(w, 0.0, done, history, 0.5)
 
 
-def sparse_margin(long: DataFrame, model: LinearModel) -> DataFrame:
+def sparse_margin(long: DataFrame, model: LinearModel, keys: tuple[str, ...] = ("id",)) -> DataFrame:
     """``(id, margin)`` = w·x per document of a long feature table.
 
     The weight table has at most ``num_features`` rows, so it is broadcast;
@@ -200,11 +205,13 @@ def sparse_margin(long: DataFrame, model: LinearModel) -> DataFrame:
     weights = model.weights_frame(spark)
     joined = long.join(F.broadcast(weights), "bucket", "left")
     contrib = F.coalesce(F.col("value") * F.col("weight"), F.lit(0.0))
-    return joined.groupBy("id").agg((F.sum(contrib) + F.lit(float(model.intercept))).alias("margin"))
+    return joined.groupBy(*keys).agg((F.sum(contrib) + F.lit(float(model.intercept))).alias("margin"))
 
 
-def predict_binary(long: DataFrame, model: LinearModel, threshold: float | None = None) -> DataFrame:
-    """``(id, margin, probability, prediction)`` for a logistic model.
+def predict_binary(
+    long: DataFrame, model: LinearModel, threshold: float | None = None, keys: tuple[str, ...] = ("id",)
+) -> DataFrame:
+    """``(*keys, margin, probability, prediction)`` for a logistic model.
 
     prediction is 1.0 when σ(margin) > threshold (0.5 by default), else 0.0,
     so a zero margin gives 0.0.
@@ -212,10 +219,10 @@ def predict_binary(long: DataFrame, model: LinearModel, threshold: float | None
     th = 0.5 if threshold is None else threshold
     if model.threshold is not None and threshold is None:
         th = model.threshold
-    scored = sparse_margin(long, model)
+    scored = sparse_margin(long, model, keys)
     prob = F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("margin")))
     return scored.select(
-        "id",
+        *keys,
         "margin",
         prob.alias("probability"),
         F.when(prob > F.lit(th), F.lit(1.0)).otherwise(F.lit(0.0)).alias("prediction"),

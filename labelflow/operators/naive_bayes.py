@@ -110,13 +110,14 @@ def _wide_table(model: NaiveBayesModel) -> DataFrame:
     return model.theta.groupBy("bucket").agg(*cols)
 
 
-def predict_naive_bayes(long: DataFrame, model: NaiveBayesModel) -> DataFrame:
+def predict_naive_bayes(long: DataFrame, model: NaiveBayesModel, keys: tuple[str, ...] = ("id",)) -> DataFrame:
     """Label of the highest log posterior for every document of ``long``.
 
     ``long`` is ``(id, bucket, value)``; a document with only a null-bucket
     row scores by its priors.  score_c = log_prior_c + Σ_j x_j·log_theta_cj,
     with unseen pairs at log_unseen_c; ties go to the smallest label.  Output:
-    ``id``, ``prediction`` (the original label value).
+    ``keys`` (by default ``id``; more per-document columns may ride along),
+    ``prediction`` (the original label value).
     """
     wide = _wide_table(model)
     k = len(model.labels)
@@ -127,7 +128,7 @@ def predict_naive_bayes(long: DataFrame, model: NaiveBayesModel) -> DataFrame:
     aggs = [F.sum(x).alias("_x")] + [
         F.sum(x * F.coalesce(F.col(f"_d{i}"), F.lit(0.0))).alias(f"_s{i}") for i in range(k)
     ]
-    per_doc = joined.groupBy("id").agg(*aggs)
+    per_doc = joined.groupBy(*keys).agg(*aggs)
     scores = F.array(
         *[
             F.lit(p) + F.col("_x") * F.lit(u) + F.col(f"_s{i}")
@@ -136,8 +137,8 @@ def predict_naive_bayes(long: DataFrame, model: NaiveBayesModel) -> DataFrame:
     )
     labels = F.array(*[F.lit(float(c)) for c in model.labels])
     best = F.array_position(F.col("_scores"), F.array_max("_scores"))
-    return per_doc.select("id", scores.alias("_scores")).select(
-        "id", F.element_at(labels, best.cast("int")).alias("prediction")
+    return per_doc.select(*keys, scores.alias("_scores")).select(
+        *keys, F.element_at(labels, best.cast("int")).alias("prediction")
     )
 
 

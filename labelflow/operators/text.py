@@ -79,7 +79,9 @@ def _maybe_broadcast(df: DataFrame, rows: int) -> DataFrame:
     return F.broadcast(df) if rows <= BROADCAST_ROWS else df
 
 
-def segment_long(docs: DataFrame, id_col: str, text_col: str, dictionary: DataFrame) -> DataFrame:
+def segment_long(
+    docs: DataFrame, id_col: str, text_col: str, dictionary: DataFrame, keep: tuple[str, ...] = ()
+) -> DataFrame:
     """Finest-grained dictionary segmentation, in long form.
 
     The text is folded (full-width to ASCII, lower case) and cut into
@@ -93,8 +95,8 @@ def segment_long(docs: DataFrame, id_col: str, text_col: str, dictionary: DataFr
     up with one (size-checked) broadcast join, and coverage is a running
     maximum over each run, so no step compares a run with itself pairwise.
     ``dictionary`` is the output of :func:`prepare_dictionary`.  Output
-    columns: ``id``, ``ridx``, ``start``, ``neg_len``, ``token`` (null for a
-    document without tokens).
+    columns: ``id``, the ``keep`` columns, ``ridx``, ``start``, ``neg_len``,
+    ``token`` (null for a document without tokens).
     """
     stats = dictionary.agg(F.count(F.lit(1)).alias("n"), F.max(F.length("word")).alias("longest")).first()
     n_words, longest = int(stats["n"]), int(stats["longest"] or 1)
@@ -102,7 +104,7 @@ def segment_long(docs: DataFrame, id_col: str, text_col: str, dictionary: DataFr
 
     runs = F.regexp_extract_all(fold_text(F.col(text_col)), F.lit(RUN_PATTERN), 1)
     exploded = docs.select(
-        F.col(id_col).alias("id"), F.posexplode_outer(runs).alias("ridx", "run")
+        F.col(id_col).alias("id"), *keep, F.posexplode_outer(runs).alias("ridx", "run")
     )
     n = F.length("run")
     han_candidates = F.flatten(
@@ -118,10 +120,11 @@ def segment_long(docs: DataFrame, id_col: str, text_col: str, dictionary: DataFr
     is_han = F.col("run").rlike(r"^\p{IsHan}")
     cands = exploded.select(
         "id",
+        *keep,
         "ridx",
         is_han.alias("han"),
         F.explode_outer(F.when(is_han, han_candidates).otherwise(whole)).alias("c"),
-    ).select("id", "ridx", "han", F.col("c.s").alias("start"), F.col("c.l").alias("len"), F.col("c.sub").alias("_sub"))
+    ).select("id", *keep, "ridx", "han", F.col("c.s").alias("start"), F.col("c.l").alias("len"), F.col("c.sub").alias("_sub"))
     looked = cands.join(words, "_sub", "left")
     matched = F.when(F.col("han"), F.coalesce(F.col("_hit"), F.lit(False))).otherwise(F.col("_sub").isNotNull())
     looked = looked.withColumn("_word", matched)
@@ -138,6 +141,7 @@ def segment_long(docs: DataFrame, id_col: str, text_col: str, dictionary: DataFr
     emit = F.col("_word") | uncovered
     return looked.where(emit | F.col("_sub").isNull()).select(
         "id",
+        *keep,
         F.col("ridx").cast("int").alias("ridx"),
         "start",
         (-F.col("len")).alias("neg_len"),

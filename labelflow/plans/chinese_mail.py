@@ -79,9 +79,11 @@ def decode_labels(spark: SparkSession, folder: str) -> DataFrame:
     return decode(lines.select("line_id", pred.alias("prediction")), VERDICTS, DEFAULT_VERDICT)
 
 
-def prepared_tokens(spark: SparkSession, folder: str, lines: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Segment and drop stop words: long tokens ``(id, ridx, start, neg_len, token)``."""
-    toks = segment_long(lines, id_col, text_col, dictionary(spark, folder))
+def prepared_tokens(
+    spark: SparkSession, folder: str, lines: DataFrame, id_col: str, text_col: str, keep: tuple[str, ...] = ()
+) -> DataFrame:
+    """Segment and drop stop words: long tokens ``(id, *keep, ridx, start, neg_len, token)``."""
+    toks = segment_long(lines, id_col, text_col, dictionary(spark, folder), keep)
     return remove_stopwords_long(toks, stoplist(spark, folder))
 
 
@@ -121,15 +123,15 @@ def training_documents(spark: SparkSession, folder: str) -> DataFrame:
     return spam.unionByName(normal)
 
 
-def _counts(tokens: DataFrame) -> DataFrame:
-    return hashing_tf_long(tokens.select("id", "token"), NUM_FEATURES)
+def _counts(tokens: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    return hashing_tf_long(tokens.select("id", *keep, "token"), NUM_FEATURES, keep)
 
 
 def train_recruitment_filter(spark: SparkSession, folder: str) -> LinearModel:
     docs = training_documents(spark, folder)
-    tokens = prepared_tokens(spark, folder, docs, "doc", "text")
+    tokens = prepared_tokens(spark, folder, docs, "doc", "text", ("label",))
     rows = docs.select(F.col("doc").alias("id"), "label")
-    return fit_logistic_gd(rows, _counts(tokens), NUM_FEATURES, ITERATIONS, STEP, REG)
+    return fit_logistic_gd(rows, _counts(tokens, ("label",)), NUM_FEATURES, ITERATIONS, STEP, REG)
 
 
 def filter_segmented_mail_job(spark: SparkSession, folder: str) -> JobOutput:

@@ -54,10 +54,10 @@ def english_tokens(body) -> F.Column:
     return java_split(F.coalesce(body, F.lit("")), " ")
 
 
-def mail_counts(lines: DataFrame) -> DataFrame:
-    """Long term counts ``(id, bucket, value)`` of English mail bodies."""
-    tokens = lines.select("line_id", english_tokens(F.col("body")).alias("tokens"))
-    return hashing_tf(tokens, "line_id", "tokens", NUM_FEATURES)
+def mail_counts(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Long term counts ``(id, *keep, bucket, value)`` of English mail bodies."""
+    tokens = lines.select("line_id", *keep, english_tokens(F.col("body")).alias("tokens"))
+    return hashing_tf(tokens, "line_id", "tokens", NUM_FEATURES, keep)
 
 
 def labelled_mail(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,13 +70,18 @@ def labelled_mail(spark: SparkSession, folder: str) -> DataFrame:
 def train_spam_filter(labelled: DataFrame) -> LinearModel:
     """Logistic descent on the hashed counts of ``labelled`` lines."""
     rows = labelled.select(F.col("line_id").alias("id"), "label")
-    return fit_logistic_gd(rows, mail_counts(labelled), NUM_FEATURES, ITERATIONS, STEP, REG)
+    return fit_logistic_gd(rows, mail_counts(labelled, ("label",)), NUM_FEATURES, ITERATIONS, STEP, REG)
 
 
 def score_lines(lines: DataFrame, model: LinearModel) -> DataFrame:
-    """``line_id, probability, prediction`` of every line, plus its other columns."""
-    scored = score_binary(mail_counts(lines), model).withColumnRenamed("id", "line_id")
-    return lines.join(scored, "line_id")
+    """``line_id``, the lines' other columns but the body, ``probability``, ``prediction``.
+
+    The other columns ride along in the per-line group-by, so no join back
+    to the lines is needed.
+    """
+    keep = tuple(c for c in lines.columns if c not in ("line_id", "body"))
+    scored = score_binary(mail_counts(lines, keep), model, keys=("id", *keep))
+    return scored.withColumnRenamed("id", "line_id")
 
 
 def hashing_tf_query(spark: SparkSession, folder: str) -> DataFrame:

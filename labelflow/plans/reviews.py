@@ -79,8 +79,8 @@ def balance_classes(spark: SparkSession, folder: str) -> DataFrame:
     return balanced_reviews(spark, folder).select("line_id", "rating", "label")
 
 
-def _review_tokens(spark: SparkSession, folder: str, reviews: DataFrame) -> DataFrame:
-    toks = prepared_tokens(spark, folder, reviews.select("line_id", "text"), "line_id", "text")
+def _review_tokens(spark: SparkSession, folder: str, reviews: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    toks = prepared_tokens(spark, folder, reviews.select("line_id", *keep, "text"), "line_id", "text", keep)
     return filter_token_length_long(toks, TOKEN_LENGTH)
 
 
@@ -92,10 +92,9 @@ def filter_token_length(spark: SparkSession, folder: str) -> DataFrame:
 
 def sentiment_features_job(spark: SparkSession, folder: str) -> JobOutput:
     kept = balanced_reviews(spark, folder).repartition(F.col("line_id"))
-    counts = hashing_tf_long(_review_tokens(spark, folder, kept).select("id", "token"), NUM_FEATURES)
-    arrays = to_arrays(counts, "line_id", "buckets", "counts")
-    table = kept.select("line_id", "label").join(arrays, "line_id")
-    return JobOutput(table)
+    tokens = _review_tokens(spark, folder, kept, ("label",)).select("id", "label", "token")
+    counts = hashing_tf_long(tokens, NUM_FEATURES, ("label",))
+    return JobOutput(to_arrays(counts, "line_id", "buckets", "counts", keep=("label",)))
 
 
 def sentiment_features(spark: SparkSession, folder: str) -> DataFrame:
@@ -105,15 +104,15 @@ def sentiment_features(spark: SparkSession, folder: str) -> DataFrame:
 
 def sentiment_classifier_job(spark: SparkSession, folder: str) -> JobOutput:
     """Naive Bayes on the balanced review features, 80/20 split by line id."""
-    kept = balanced_reviews(spark, folder).repartition(F.col("line_id"))
-    counts = hashing_tf_long(_review_tokens(spark, folder, kept).select("id", "token"), NUM_FEATURES)
-    rows = kept.select(F.col("line_id").alias("id"), F.col("label").cast("double").alias("label"))
+    kept = balanced_reviews(spark, folder).withColumn("label", F.col("label").cast("double"))
+    kept = kept.repartition(F.col("line_id"))
+    tokens = _review_tokens(spark, folder, kept, ("label",)).select("id", "label", "token")
+    counts = hashing_tf_long(tokens, NUM_FEATURES, ("label",))
     u = split_unit(F.col("id"), SEED)
-    train_rows = rows.where(u < F.lit(TRAIN_SHARE))
-    test_rows = rows.where(u >= F.lit(TRAIN_SHARE))
-    model = fit_naive_bayes(train_rows, counts.join(train_rows, "id"), NUM_FEATURES, 1.0)
-    pred = predict_naive_bayes(counts.join(test_rows.select("id"), "id", "left_semi"), model)
-    scored = test_rows.join(pred, "id").select(F.col("id").alias("line_id"), "label", "prediction")
+    rows = kept.select(F.col("line_id").alias("id"), "label")
+    model = fit_naive_bayes(rows.where(u < F.lit(TRAIN_SHARE)), counts.where(u < F.lit(TRAIN_SHARE)), NUM_FEATURES, 1.0)
+    pred = predict_naive_bayes(counts.where(u >= F.lit(TRAIN_SHARE)), model, keys=("id", "label"))
+    scored = pred.select(F.col("id").alias("line_id"), "label", "prediction")
     return JobOutput(scored, {"accuracy": accuracy(scored), "model": model.table()})
 
 

@@ -64,38 +64,42 @@ def _with_side(docs: DataFrame) -> DataFrame:
     return docs.withColumn("side", side)
 
 
-def _term_counts(docs: DataFrame) -> DataFrame:
-    """Long term counts ``(id, bucket, value)`` of the documents' text."""
-    return hashing_tf(tokenize(docs, "text").select("line_id", "tokens"), "line_id", "tokens", NUM_FEATURES)
+def _term_counts(docs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Long term counts ``(id, *keep, bucket, value)`` of the documents' text."""
+    return hashing_tf(tokenize(docs, "text").select("line_id", *keep, "tokens"), "line_id", "tokens", NUM_FEATURES, keep)
 
 
 def to_examples(spark: SparkSession, folder: str) -> DataFrame:
     """Training examples: numeric label and hashed term counts per line."""
     docs = load_topic_corpus(spark, folder)
-    arrays = to_arrays(_term_counts(docs), "line_id", "buckets", "counts")
-    return docs.select("line_id", "label").join(arrays, "line_id")
+    return to_arrays(_term_counts(docs, ("label",)), "line_id", "buckets", "counts", keep=("label",))
 
 
 class TopicFeatures:
-    """Documents with sides, their TF-IDF weights and the IDF table."""
+    """Documents with sides, their TF-IDF weights and the IDF table.
+
+    Documents are checkpointed once, partitioned by line id; their label and
+    side ride along in every per-document group-by, so counting, weighting,
+    fitting and scoring need no join back to the documents.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         loaded = load_topic_corpus_job(spark, folder)
         self.quarantine = loaded.tables["quarantine"]
-        self.docs = materialize(_with_side(loaded.result).select("line_id", "label", "side", "text"))
-        counts = _term_counts(self.docs)
-        train_ids = self.docs.where(F.col("side") == "train").select(F.col("line_id").alias("id"))
-        self.num_train = train_ids.count()
-        train_counts = counts.join(train_ids, "id", "left_semi")
-        self.idf = materialize(fit_idf(train_counts, self.num_train))
+        self.docs = materialize(
+            _with_side(loaded.result).select("line_id", "label", "side", "text"), partition_by="line_id"
+        )
+        counts = _term_counts(self.docs, ("label", "side"))
+        self.num_train = self.docs.where(F.col("side") == "train").count()
+        self.idf = materialize(fit_idf(counts.where(F.col("side") == "train"), self.num_train))
         self.weights = apply_idf(counts, self.idf, self.num_train)
 
     def rows(self, side: str) -> DataFrame:
         return self.docs.where(F.col("side") == side).select(F.col("line_id").alias("id"), "label")
 
     def long(self, side: str) -> DataFrame:
-        """Weighted long rows of one side, with the document label."""
-        return self.weights.join(self.rows(side), "id")
+        """Weighted long rows of one side: ``id, label, side, bucket, tf, value``."""
+        return self.weights.where(F.col("side") == side)
 
 
 def fit_topic_model(feats: TopicFeatures) -> NaiveBayesModel:
@@ -104,9 +108,8 @@ def fit_topic_model(feats: TopicFeatures) -> NaiveBayesModel:
 
 
 def _score(feats: TopicFeatures, model: NaiveBayesModel) -> DataFrame:
-    test = feats.long("test").select("id", "bucket", "value")
-    pred = predict_naive_bayes(test, model)
-    return feats.rows("test").join(pred, "id").select(F.col("id").alias("line_id"), "label", "prediction")
+    pred = predict_naive_bayes(feats.long("test"), model, keys=("id", "label"))
+    return pred.select(F.col("id").alias("line_id"), "label", "prediction")
 
 
 def fit_idf_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -124,8 +127,7 @@ def apply_idf_table(spark: SparkSession, folder: str) -> DataFrame:
 
 def tfidf_features_job(spark: SparkSession, folder: str) -> JobOutput:
     feats = TopicFeatures(spark, folder)
-    arrays = to_arrays(feats.weights, "line_id", "buckets", "weights")
-    table = feats.docs.select("line_id", "label", "side").join(arrays, "line_id")
+    table = to_arrays(feats.weights, "line_id", "buckets", "weights", keep=("label", "side"))
     return JobOutput(table, {"idf": feats.idf, "quarantine": feats.quarantine})
 
 
@@ -191,7 +193,7 @@ def save_and_load_model(spark: SparkSession, folder: str) -> DataFrame:
     save_topic_model(model, feats.idf, feats.num_train, path)
     loaded, idf, m = load_topic_model(spark, path)
     counts = _term_counts(feats.docs.where(F.col("side") == "test"))
-    weighted = apply_idf(counts, idf, m).select("id", "bucket", "value")
+    weighted = apply_idf(counts, idf, m)
     pred = predict_naive_bayes(weighted, loaded)
     return pred.select(F.col("id").alias("line_id"), "prediction")
 
