@@ -120,11 +120,11 @@ def dense_to_long(df: DataFrame, id_col: str, features_col: str) -> DataFrame:
     ).withColumn("bucket", F.col("bucket").cast("int"))
 
 
-def sparse_to_long(df: DataFrame, id_col: str, indices_col: str, values_col: str) -> DataFrame:
+def sparse_to_long(df: DataFrame, id_col: str, indices_col: str, values_col: str, keep: Sequence[str] = ()) -> DataFrame:
     """Parallel index/value arrays to the long table; empty vectors keep a null row."""
     z = F.explode_outer(F.arrays_zip(F.col(indices_col).alias("i"), F.col(values_col).alias("v")))
-    return df.select(F.col(id_col).alias("id"), z.alias("_z")).select(
-        "id", F.col("_z.i").cast("int").alias("bucket"), F.col("_z.v").alias("value")
+    return df.select(F.col(id_col).alias("id"), *keep, z.alias("_z")).select(
+        "id", *keep, F.col("_z.i").cast("int").alias("bucket"), F.col("_z.v").alias("value")
     )
 
 
