@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def read_table(spark: SparkSession, folder: str, name: str, columns: Sequence[str] | None = None) -> DataFrame:
@@ -22,10 +21,11 @@ def read_table(spark: SparkSession, folder: str, name: str, columns: Sequence[st
 def once_per_key(df: DataFrame, key: str = "line_id") -> DataFrame:
     """Keep one row per ``key`` when rows that share a key are exact copies.
 
-    Replayed rows repeat their key with identical values, so a hash
-    repartition on the key followed by a distinct removes them with one
-    shuffle and leaves the result hash-partitioned by ``key``: every later
-    per-key aggregation or window then runs without another exchange.
-    Callers project and filter first, so the shuffle carries only what is used.
+    Replayed rows repeat their key with identical values.  The deduplication
+    is aggregated partially in every task before the shuffle, so a key copied
+    many times (even a third of all rows) sends at most one copy per task,
+    and the result is hash-partitioned by ``key``: every later per-key
+    aggregation or window runs without another exchange.  Callers project and
+    filter first, so the shuffle carries only what is used.
     """
-    return df.repartition(F.col(key)).distinct()
+    return df.dropDuplicates([key])

@@ -6,6 +6,8 @@ import contextlib
 import io
 import os
 
+from pyspark.sql import functions as F
+
 from labelflow.plans import chinese_mail, mail, topics
 from labelflow.sources.text_files import read_lines, write_text_files
 
@@ -61,3 +63,16 @@ def test_line_numbers_survive_split_files(spark, tmp_path):
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     assert splits > 2
     assert got == sorted(rows)
+
+
+def test_hot_replayed_key_is_collapsed_before_the_shuffle(spark):
+    from labelflow.sources.tables import once_per_key
+
+    # One key copied 30,000 times beside 1,000 single keys.
+    hot = spark.range(30000).select(F.lit(7).cast("long").alias("line_id"), F.lit("same").alias("body"))
+    rest = spark.range(1000, 2000).select(F.col("id").alias("line_id"), F.lit("x").alias("body"))
+    df = once_per_key(hot.unionByName(rest).repartition(16))
+    plan = _plan(df, "simple")
+    below = plan.split("Exchange hashpartitioning(line_id")[1]
+    assert "partial_first" in below
+    assert df.count() == 1001
