@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from labelflow.functions.hashing import DEFAULT_SEED, side_of, split_unit
 
+# Small lookup tables above this many rows are joined by shuffle, not broadcast.
+BROADCAST_ROWS = 1_000_000
+
 POSITIVE_RATINGS = ("5",)
 NEGATIVE_RATINGS = ("1", "2", "3")
 
@@ -124,7 +127,8 @@ def balance_classes(
     offsets = sizes.select(*group, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     # Only buckets that start before the cut matter.
     offsets = offsets.where(F.col("_offset") < F.lit(n_keep))
-    ranked = cut.join(F.broadcast(offsets), group).withColumn(
+    side = F.broadcast(offsets) if offsets.count() <= BROADCAST_ROWS else offsets
+    ranked = cut.join(side, group).withColumn(
         "_rank", F.col("_offset") + F.row_number().over(Window.partitionBy(*group).orderBy(*order_cols))
     )
     kept = ranked.where(F.col("_rank") <= F.lit(n_keep)).select(*df.columns)

@@ -279,8 +279,9 @@ def merge_into(spark: SparkSession, table_path: str, batch: DataFrame, key: str)
     Versions are folders ``v<N>``; a merge writes the next version with
     batch rows replacing target rows of the same key and new keys added,
     nothing deleted.  When the batch changes nothing (every batch row is
-    already present with the same values) no version is written, so
-    applying the same batch twice is a no-op.  Returns the current version.
+    already present with the same values, found by a null-safe anti join on
+    all columns) no version is written, so applying the same batch twice is
+    a no-op.  Returns the current version.
     """
     current = latest_version(spark, table_path)
     if current is None:
@@ -288,7 +289,9 @@ def merge_into(spark: SparkSession, table_path: str, batch: DataFrame, key: str)
         batch.write.mode("errorifexists").parquet(path)
         return path
     target = spark.read.parquet(current)
-    changes = batch.select(*target.columns).exceptAll(target)
+    incoming = batch.select(*target.columns)
+    same = [incoming[c].eqNullSafe(target[c]) for c in target.columns]
+    changes = incoming.join(target, same, "left_anti")
     if changes.isEmpty():
         return current
     kept = target.join(batch.select(key), key, "left_anti")

@@ -16,6 +16,9 @@ from labelflow.functions.text import java_split, java_trim
 # Dense example dialects per dataset: (field separator, feature separator,
 # number of features).  'classes' and 'scaled' are 'y,x1 x2 ...'; 'prices'
 # is 'y|x1,x2'.
+# Small lookup tables above this many rows are joined by shuffle, not broadcast.
+BROADCAST_ROWS = 1_000_000
+
 VECTOR_DIALECTS = {
     "classes": (",", " ", 3),
     "scaled": (",", " ", 8),
@@ -153,7 +156,8 @@ def with_libsvm_width(valid: DataFrame) -> DataFrame:
     widths = valid.groupBy("dataset").agg(
         F.coalesce(F.max(F.array_max("indices")) + 1, F.lit(0)).cast("int").alias("width")
     )
-    return valid.join(F.broadcast(widths), "dataset").select(
+    side = F.broadcast(widths) if widths.count() <= BROADCAST_ROWS else widths
+    return valid.join(side, "dataset").select(
         "line_id", "dataset", "label", "width", "indices", "values"
     )
 
