@@ -155,28 +155,24 @@ def fit_logistic_gd(
     if n == 0:
         train.unpersist()
         return LinearModel(w, 0.0, 0, history, 0.5)
+    # Per step: margin of each document (window over its buckets), the
+    # residual times each count, summed per bucket; the log loss of each
+    # document is added once, on its first bucket row.
     doc = Window.partitionBy("id").orderBy("bucket")
     whole_doc = doc.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    margin = F.sum(F.col("value") * F.coalesce(F.col("weight"), F.lit(0.0))).over(whole_doc).alias("m")
+    first = (F.row_number().over(doc) == 1).alias("first")
+    resid = F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("m"))) - F.col("y")
+    loss = F.greatest(F.col("m"), F.lit(0.0)) - F.col("m") * F.col("y") + F.log1p(F.exp(-F.abs(F.col("m"))))
+    sums = [
+        F.sum(resid * F.col("value")).alias("g"),
+        F.sum(F.when(F.col("first"), loss).otherwise(F.lit(0.0))).alias("l"),
+    ]
     for t in range(1, iterations + 1):
         weights = LinearModel(w).weights_frame(spark)
         joined = train.join(F.broadcast(weights), "bucket", "left")
-        m = F.sum(F.col("value") * F.coalesce(F.col("weight"), F.lit(0.0))).over(whole_doc)
-        first = F.row_number().over(doc) == 1
-        scored = joined.select("bucket", "value", "y", m.alias("m"), first.alias("first"))
-        resid = F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("m"))) - F.col("y")
-        loss = (
-            F.greatest(F.col("m"), F.lit(0.0))
-            - F.col("m") * F.col("y")
-            + F.log1p(F.exp(-F.abs(F.col("m"))))
-        )
-        parts = (
-            scored.groupBy("bucket")
-            .agg(
-                F.sum(resid * F.col("value")).alias("g"),
-                F.sum(F.when(F.col("first"), loss).otherwise(F.lit(0.0))).alias("l"),
-            )
-            .toArrow()
-        )
+        scored = joined.select("bucket", "value", "y", margin, first)
+        parts = scored.groupBy("bucket").agg(*sums).toArrow()
         grad = np.zeros(num_features)
         buckets = parts.column("bucket").to_numpy(zero_copy_only=False).astype("int64")
         grad[buckets] = parts.column("g").to_numpy(zero_copy_only=False)
