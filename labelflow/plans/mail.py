@@ -20,7 +20,7 @@ from labelflow.operators.features import hashing_tf, to_arrays
 from labelflow.operators.linear import LinearModel, fit_logistic_gd, predict_binary as score_binary
 from labelflow.operators.prepare import union_corpora as bag_union, with_label as constant_label
 from labelflow.plans import JobOutput
-from labelflow.plans.sql_text import java_split as _split
+from labelflow.plans.sql_text import java_split as _split, token_bucket as _bucket
 from labelflow.session import scratch_path
 from labelflow.sources.tables import once_per_key, read_table
 
@@ -341,3 +341,22 @@ FROM mail_lines WHERE lang = 'en' AND folder IN ('normal', 'spam')"""
 ENGLISH_TOKENS_SQL = f"""
 SELECT line_id, {_split('body', ' ', ' ')} AS tokens
 FROM (SELECT DISTINCT line_id, body FROM mail_lines WHERE lang = 'en')"""
+
+_ENGLISH_TOKENS = f"""
+    SELECT line_id, unnest({_split("coalesce(body, '')", ' ', ' ')}) AS tok
+    FROM (SELECT DISTINCT line_id, body FROM mail_lines WHERE lang = 'en')"""
+ENGLISH_TERM_COUNTS_SQL = f"""
+WITH l AS (SELECT DISTINCT line_id FROM mail_lines WHERE lang = 'en'),
+b AS (SELECT line_id, bucket, count(*)::DOUBLE AS c
+      FROM (SELECT line_id, {_bucket('tok')} AS bucket FROM ({_ENGLISH_TOKENS}))
+      GROUP BY line_id, bucket)
+SELECT l.line_id,
+       coalesce(list(b.bucket ORDER BY b.bucket) FILTER (WHERE b.bucket IS NOT NULL), []::INTEGER[]) AS buckets,
+       coalesce(list(b.c ORDER BY b.bucket) FILTER (WHERE b.bucket IS NOT NULL), []::DOUBLE[]) AS counts
+FROM l LEFT JOIN b USING (line_id) GROUP BY l.line_id"""
+SHARED_BUCKETS_SQL = f"""
+WITH t AS (SELECT unnest({_split('body', ' ', ' ')}) AS tok
+           FROM (SELECT DISTINCT line_id, body FROM mail_lines WHERE lang = 'en' AND body IS NOT NULL)),
+p AS (SELECT {_bucket('tok')} AS bucket, tok, count(*) AS n FROM t GROUP BY ALL)
+SELECT bucket, count(*) AS distinct_tokens, CAST(sum(n) AS BIGINT) AS occurrences
+FROM p GROUP BY bucket HAVING count(*) >= 2"""

@@ -39,3 +39,60 @@ def split_unit(key: str, seed: int = 11) -> str:
 
 def no_nulls(list_expr: str) -> str:
     return f"(len(list_filter({list_expr}, lambda v: v IS NULL)) = 0)"
+
+
+# Murmur3-32 (seed 42) of a string's UTF-8 bytes, with every byte after the
+# last whole 4-byte block mixed as its own sign-extended block; the bucket is
+# the non-negative remainder of the signed hash.  32-bit products are taken in
+# 128-bit integers and reduced modulo 2^32.
+_M32 = "4294967296"
+
+
+def _let(expr: str, var: str, body: str) -> str:
+    return f"list_transform([{expr}], lambda {var}: {body})[1]"
+
+
+def _rotl(x: str, r: int) -> str:
+    return f"((({x} << {r}) | ({x} >> {32 - r})) & 4294967295)"
+
+
+def _mul(x: str, c: int) -> str:
+    return f"(({x}::HUGEINT * {c}) % {_M32})::BIGINT"
+
+
+def _mix_k1(k: str) -> str:
+    return _let(_mul(k, 0xCC9E2D51), "a", _let(_rotl("a", 15), "b", _mul("b", 0x1B873593)))
+
+
+def _mix_h1(h: str, k: str) -> str:
+    return _let(
+        f"xor({h}, {k})", "c",
+        _let(_rotl("c", 13), "d", f"((d::HUGEINT * 5 + 3864292196) % {_M32})::BIGINT"),
+    )
+
+
+def _fmix(h: str, n: str) -> str:
+    return _let(
+        f"xor({h}, {n})", "e",
+        _let("xor(e, e >> 16)", "f",
+             _let(_mul("f", 0x85EBCA6B), "g",
+                  _let("xor(g, g >> 13)", "p",
+                       _let(_mul("p", 0xC2B2AE35), "q", "xor(q, q >> 16)")))),
+    )
+
+
+def token_bucket(token: str, width: int = 25000) -> str:
+    """SQL for the hash bucket of ``token`` (a string expression)."""
+    data = f"list_transform(range(octet_length(encode({token}))), lambda i: ('0x' || substr(hex({token}), 2 * i + 1, 2))::BIGINT)"
+    n = "len(bs)"
+    aligned = (
+        f"list_transform(range({n} // 4), lambda j: bs[4 * j + 1] + (bs[4 * j + 2] << 8)"
+        " + (bs[4 * j + 3] << 16) + (bs[4 * j + 4] << 24))"
+    )
+    tail = f"list_transform(bs[({n} // 4) * 4 + 1:], lambda x: CASE WHEN x > 127 THEN x + 4294967040 ELSE x END)"
+    folded = f"list_reduce(list_concat({aligned}, {tail}), lambda h, k: {_mix_h1('h', _mix_k1('k'))}, 42::BIGINT)"
+    unsigned = _let(data, "bs", _fmix(folded, n))
+    return _let(
+        unsigned, "u",
+        f"CAST((((u - CASE WHEN u >= 2147483648 THEN 4294967296 ELSE 0 END) % {width}) + {width}) % {width} AS INTEGER)",
+    )

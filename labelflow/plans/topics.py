@@ -21,7 +21,7 @@ from labelflow.operators.metrics import accuracy_by, confusion_counts
 from labelflow.operators.naive_bayes import NaiveBayesModel, fit_naive_bayes, model_from_tables, predict_naive_bayes
 from labelflow.operators.text import tokenize
 from labelflow.plans import JobOutput
-from labelflow.plans.sql_text import WHITESPACE_CLASS as _WS, finite as _finite, java_split as _split, split_unit as _unit
+from labelflow.plans.sql_text import WHITESPACE_CLASS as _WS, finite as _finite, java_split as _split, split_unit as _unit, token_bucket as _bucket
 from labelflow.session import materialize, scratch_path
 from labelflow.sources.parsers import parse_topic_lines
 from labelflow.sources.tables import once_per_key, read_table
@@ -208,3 +208,62 @@ TOPIC_TOKENS_SQL = f"""
 SELECT line_id, {_split('lower(f[2])', _WS)} AS tokens FROM ({_TOPIC_FIELDS}) WHERE len(f) >= 2"""
 TOPIC_SIDES_SQL = f"""
 SELECT DISTINCT line_id, CASE WHEN {_unit('line_id')} < 0.8 THEN 'train' ELSE 'test' END AS side FROM topic_lines"""
+
+_TOPIC_DOCS = f"""
+    SELECT line_id, {_finite('f[1]')} AS label, f[2] AS text,
+           CASE WHEN {_unit('line_id')} < 0.8 THEN 'train' ELSE 'test' END AS side
+    FROM ({_TOPIC_FIELDS}) WHERE len(f) >= 2 AND {_finite('f[1]')} IS NOT NULL"""
+_TOPIC_COUNTS = f"""
+    SELECT line_id, label, side, bucket, count(*)::DOUBLE AS tf FROM (
+        SELECT line_id, label, side, {_bucket('tok')} AS bucket
+        FROM (SELECT line_id, label, side, unnest({_split('lower(text)', _WS)}) AS tok FROM ({_TOPIC_DOCS})))
+    GROUP BY ALL"""
+_TOPIC_TRAIN_DOCS = f"SELECT count(*) AS m FROM ({_TOPIC_DOCS}) WHERE side = 'train'"
+TOPIC_IDF_SQL = f"""
+SELECT bucket, count(*) AS doc_freq, ln((any_value(m) + 1.0) / (count(*) + 1.0)) AS idf, any_value(m) AS docs
+FROM ({_TOPIC_COUNTS}) CROSS JOIN ({_TOPIC_TRAIN_DOCS})
+WHERE side = 'train' GROUP BY bucket"""
+_TOPIC_WEIGHTS = f"""
+    SELECT c.line_id, c.label, c.side, c.bucket, c.tf, c.tf * coalesce(i.idf, ln(m.m + 1.0)) AS weight
+    FROM ({_TOPIC_COUNTS}) c LEFT JOIN ({TOPIC_IDF_SQL}) i USING (bucket) CROSS JOIN ({_TOPIC_TRAIN_DOCS}) m"""
+TOPIC_WEIGHTS_SQL = f"SELECT line_id, bucket, tf, weight FROM ({_TOPIC_WEIGHTS})"
+TOPIC_EXAMPLES_SQL = f"""
+SELECT d.line_id, d.label,
+       coalesce(list(c.bucket ORDER BY c.bucket) FILTER (WHERE c.bucket IS NOT NULL), []::INTEGER[]) AS buckets,
+       coalesce(list(c.tf ORDER BY c.bucket) FILTER (WHERE c.bucket IS NOT NULL), []::DOUBLE[]) AS counts
+FROM ({_TOPIC_DOCS}) d LEFT JOIN ({_TOPIC_COUNTS}) c USING (line_id) GROUP BY d.line_id, d.label"""
+TFIDF_TABLE_SQL = f"""
+SELECT d.line_id, d.label, d.side,
+       coalesce(list(w.bucket ORDER BY w.bucket) FILTER (WHERE w.bucket IS NOT NULL), []::INTEGER[]) AS buckets,
+       coalesce(list(w.weight ORDER BY w.bucket) FILTER (WHERE w.bucket IS NOT NULL), []::DOUBLE[]) AS weights
+FROM ({_TOPIC_DOCS}) d LEFT JOIN ({_TOPIC_WEIGHTS}) w USING (line_id) GROUP BY d.line_id, d.label, d.side"""
+# Naive Bayes with smoothing 1 over 25000 buckets on the training weights;
+# score = prior + Σ x·log_theta, unseen (class, bucket) pairs at ln(1/(S_c + 25000)).
+TOPIC_PREDICTIONS_SQL = f"""
+WITH docs AS ({_TOPIC_DOCS}),
+w AS ({_TOPIC_WEIGHTS}),
+tr AS (SELECT * FROM docs WHERE side = 'train'),
+tot AS (SELECT count(*) AS n, count(DISTINCT label) AS k FROM tr),
+cls AS (SELECT label, count(*) AS n_c FROM tr GROUP BY label),
+s AS (SELECT label, bucket, sum(weight) AS s FROM w WHERE side = 'train' GROUP BY label, bucket),
+st AS (SELECT cls.label, coalesce(sum(s.s), 0.0) AS s_c FROM cls LEFT JOIN s USING (label) GROUP BY cls.label),
+model AS (SELECT cls.label, ln((cls.n_c + 1.0) / (tot.n + tot.k)) AS prior, ln(1.0 / (st.s_c + 25000.0)) AS unseen
+          FROM cls JOIN st USING (label) CROSS JOIN tot),
+theta AS (SELECT s.label AS c, s.bucket, ln((s.s + 1.0) / (st.s_c + 25000.0)) - model.unseen AS delta
+          FROM s JOIN st USING (label) JOIN model USING (label)),
+td AS (SELECT line_id, label FROM docs WHERE side = 'test'),
+x AS (SELECT line_id, sum(weight) AS total FROM w WHERE side = 'test' GROUP BY line_id),
+dd AS (SELECT w.line_id, theta.c, sum(w.weight * theta.delta) AS extra
+       FROM w JOIN theta ON w.bucket = theta.bucket WHERE w.side = 'test' GROUP BY w.line_id, theta.c),
+sc AS (SELECT td.line_id, td.label AS y, model.label AS c,
+              model.prior + coalesce(x.total, 0.0) * model.unseen + coalesce(dd.extra, 0.0) AS score
+       FROM td CROSS JOIN model LEFT JOIN x ON x.line_id = td.line_id
+       LEFT JOIN dd ON dd.line_id = td.line_id AND dd.c = model.label),
+r AS (SELECT *, row_number() OVER (PARTITION BY line_id ORDER BY score DESC, c ASC) AS rk FROM sc)
+SELECT line_id, y AS label, c AS prediction FROM r WHERE rk = 1"""
+TOPIC_CONFUSION_SQL = f"SELECT label, prediction, count(*) AS lines FROM ({TOPIC_PREDICTIONS_SQL}) GROUP BY ALL"
+TOPIC_ACCURACY_SQL = f"""
+SELECT label, count(*) AS test_rows, sum(CASE WHEN label = prediction THEN 1 ELSE 0 END)::BIGINT AS correct,
+       sum(CASE WHEN label = prediction THEN 1 ELSE 0 END) / count(*) AS accuracy
+FROM ({TOPIC_PREDICTIONS_SQL}) GROUP BY label"""
+RELOADED_TOPIC_PREDICTIONS_SQL = f"SELECT line_id, prediction FROM ({TOPIC_PREDICTIONS_SQL})"
