@@ -26,7 +26,7 @@ from labelflow.operators.text import (
     segment_long,
 )
 from labelflow.plans import JobOutput
-from labelflow.plans.sql_text import java_split as _split
+from labelflow.plans.sql_text import java_split as _split, segmented_tokens as _segmented, token_lists as _token_lists
 from labelflow.plans.mail import ITERATIONS, REG, STEP, mail_lines
 from labelflow.sources.tables import read_table
 
@@ -163,3 +163,16 @@ SELECT line_id, p AS prediction, CASE WHEN p = 1.0 THEN 'recruitment' ELSE 'norm
 FROM (SELECT DISTINCT line_id,
              CASE folder WHEN 'spam' THEN 1.0 WHEN 'normal' THEN 0.0 END::DOUBLE AS p
       FROM mail_lines WHERE lang = 'zh')"""
+
+_CHINESE_TEXT = "SELECT DISTINCT line_id, body AS text FROM mail_lines WHERE lang = 'zh'"
+SEGMENTED_CHINESE_MAIL_SQL = _token_lists(_CHINESE_TEXT, _segmented(_CHINESE_TEXT, False))
+STOPWORD_FREE_CHINESE_MAIL_SQL = _token_lists(_CHINESE_TEXT, _segmented(_CHINESE_TEXT, True))
+_CLEANED_CHINESE_TEXT = """
+    SELECT DISTINCT line_id, folder,
+           CASE WHEN folder = 'spam' THEN replace(coalesce(body, ''), chr(61618) || chr(9), '')
+                ELSE coalesce(body, '') END AS text
+    FROM mail_lines WHERE lang = 'zh'"""
+CHINESE_TOKEN_TABLE_SQL = f"""
+SELECT d.line_id, d.folder, l.tokens
+FROM ({_CLEANED_CHINESE_TEXT}) d
+JOIN ({_token_lists(_CLEANED_CHINESE_TEXT, _segmented(_CLEANED_CHINESE_TEXT, True))}) l USING (line_id)"""

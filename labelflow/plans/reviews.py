@@ -22,7 +22,7 @@ from labelflow.operators.prepare import (
 )
 from labelflow.operators.text import filter_token_length_long, collect_tokens
 from labelflow.plans import JobOutput
-from labelflow.plans.sql_text import java_split as _split
+from labelflow.plans.sql_text import java_split as _split, segmented_tokens as _segmented, token_bucket as _bucket, token_lists as _token_lists
 from labelflow.plans.chinese_mail import prepared_tokens
 from labelflow.sources.parsers import parse_rated_reviews
 from labelflow.sources.tables import read_table
@@ -150,3 +150,17 @@ neg AS (SELECT *, row_number() OVER (ORDER BY rating, line_id) AS rn FROM l WHER
 SELECT line_id, rating, CAST(label AS INTEGER) AS label FROM l WHERE label = 0
 UNION ALL
 SELECT line_id, rating, CAST(label AS INTEGER) AS label FROM neg WHERE rn <= (SELECT n FROM n)"""
+_REVIEW_TEXT = f"SELECT line_id, text FROM ({_TWO_FIELD_REVIEWS})"
+REVIEW_TOKENS_SQL = _token_lists(_REVIEW_TEXT, _segmented(_REVIEW_TEXT, True))
+_BALANCED_TEXT = f"""
+    SELECT b.line_id, b.label, r.text FROM ({BALANCED_REVIEWS_SQL}) b JOIN ({_TWO_FIELD_REVIEWS}) r USING (line_id)"""
+SENTIMENT_FEATURES_SQL = f"""
+WITH d AS ({_BALANCED_TEXT}),
+b AS (SELECT line_id, bucket, count(*)::DOUBLE AS c
+      FROM (SELECT line_id, {_bucket('tok')} AS bucket
+            FROM ({_segmented(f"SELECT line_id, text FROM ({_BALANCED_TEXT})", True)}))
+      GROUP BY line_id, bucket)
+SELECT d.line_id, d.label,
+       coalesce(list(b.bucket ORDER BY b.bucket) FILTER (WHERE b.bucket IS NOT NULL), []::INTEGER[]) AS buckets,
+       coalesce(list(b.c ORDER BY b.bucket) FILTER (WHERE b.bucket IS NOT NULL), []::DOUBLE[]) AS counts
+FROM d LEFT JOIN b USING (line_id) GROUP BY d.line_id, d.label"""

@@ -96,3 +96,55 @@ def token_bucket(token: str, width: int = 25000) -> str:
         unsigned, "u",
         f"CAST((((u - CASE WHEN u >= 2147483648 THEN 4294967296 ELSE 0 END) % {width}) + {width}) % {width} AS INTEGER)",
     )
+
+
+# Full-width ASCII forms U+FF01..U+FF5E and their ASCII letters, as SQL literals.
+_FULLWIDTH = "".join(chr(c) for c in range(0xFF01, 0xFF5F)).replace("'", "''")
+_ASCII = "".join(chr(c) for c in range(0x21, 0x7F)).replace("'", "''")
+_TRIM = "'^[\\x00-\\x20]+|[\\x00-\\x20]+$'"
+
+
+def fold(expr: str) -> str:
+    """Full-width ASCII folded to ASCII, then lower case."""
+    return f"lower(translate({expr}, '{_FULLWIDTH}', '{_ASCII}'))"
+
+
+def segmented_tokens(docs_sql: str, drop_stop_words: bool) -> str:
+    """Long tokens ``(line_id, ridx, s, l, tok)`` of ``docs_sql`` rows ``(line_id, text)``.
+
+    Maximal Han or [a-z0-9] runs of the folded text; a Latin/digit run is one
+    token; in a Han run every dictionary substring and every Han character
+    no found word covers; order by run, start, longer first.
+    """
+    stop_filter = (
+        f"WHERE tok NOT IN (SELECT DISTINCT regexp_replace(token, {_TRIM}, '', 'g') FROM stop_tokens)"
+        if drop_stop_words
+        else ""
+    )
+    return f"""
+    WITH dict AS (SELECT DISTINCT {fold(f"regexp_replace(word, {_TRIM}, '', 'g')")} AS w FROM seg_words),
+    words_in AS (SELECT w FROM dict WHERE w <> ''),
+    longest AS (SELECT coalesce(max(length(w)), 1) AS n FROM words_in),
+    runs AS (SELECT line_id, unnest(generate_series(1, len(r))) AS ridx, unnest(r) AS run
+             FROM (SELECT line_id, regexp_extract_all({fold('text')}, '(\\p{{Han}}+|[a-z0-9]+)') AS r
+                   FROM ({docs_sql}) WHERE text IS NOT NULL)),
+    pos AS (SELECT line_id, ridx, run, unnest(range(0, length(run))) AS s
+            FROM runs WHERE regexp_matches(run, '^\\p{{Han}}')),
+    cand AS (SELECT line_id, ridx, run, s,
+                    unnest(range(1, least((SELECT n FROM longest), length(run) - s) + 1)) AS l FROM pos),
+    found AS (SELECT c.line_id, c.ridx, c.s, c.l, substr(c.run, c.s + 1, c.l) AS tok
+              FROM cand c JOIN words_in ON words_in.w = substr(c.run, c.s + 1, c.l)),
+    singles AS (SELECT p.line_id, p.ridx, p.s, 1 AS l, substr(p.run, p.s + 1, 1) AS tok FROM pos p
+                WHERE NOT EXISTS (SELECT 1 FROM found f WHERE f.line_id = p.line_id AND f.ridx = p.ridx
+                                  AND f.s <= p.s AND p.s < f.s + f.l)),
+    latin AS (SELECT line_id, ridx, 0 AS s, length(run) AS l, run AS tok
+              FROM runs WHERE NOT regexp_matches(run, '^\\p{{Han}}'))
+    SELECT * FROM (SELECT * FROM found UNION ALL SELECT * FROM singles UNION ALL SELECT * FROM latin) {stop_filter}"""
+
+
+def token_lists(docs_sql: str, tokens_sql: str) -> str:
+    """``(line_id, tokens)`` for every row of ``docs_sql``; no tokens gives []."""
+    return f"""
+    SELECT d.line_id,
+           coalesce(list(t.tok ORDER BY t.ridx, t.s, t.l DESC) FILTER (WHERE t.tok IS NOT NULL), []::VARCHAR[]) AS tokens
+    FROM ({docs_sql}) d LEFT JOIN ({tokens_sql}) t USING (line_id) GROUP BY d.line_id"""
