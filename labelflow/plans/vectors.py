@@ -283,3 +283,28 @@ PRICE_R2_SQL = f"""
 SELECT CASE WHEN var_pop(label) > 0 THEN 1 - avg((label - prediction) ^ 2) / var_pop(label) END AS r2
 FROM ({PRICE_PREDICTIONS_SQL})"""
 PRICE_ROUNDED_SQL = f"SELECT line_id, label, floor(prediction * 10 + 0.5) / 10 AS rounded FROM ({PRICE_PREDICTIONS_SQL})"
+
+# Least squares by full-batch descent from w = 0 at step 1/√t, stopping after a
+# step t > 1 with ‖Δw‖ < 0.001·max(‖w‖, 1), or after 100 steps.
+_MARGIN = " + ".join(f"it.w[{j}] * ex.features[{j}]" for j in range(1, 9))
+_GRADIENT_STEP = ", ".join(
+    f"it.w[{j}] - 1.0 / sqrt(it.t + 1) * avg(({_MARGIN} - ex.label) * ex.features[{j}])" for j in range(1, 9)
+)
+_DESCENT = f"""
+    WITH RECURSIVE ex AS ({_SCALED}),
+    it(t, w, done) AS (
+        SELECT 0, [0.0, 0.0, 0.0, 0.0, 0.0, 0.0, 0.0, 0.0]::DOUBLE[], false
+        UNION ALL
+        SELECT t, w, t > 1 AND list_distance(w, old) < 0.001 * greatest(sqrt(list_dot_product(w, w)), 1.0)
+        FROM (SELECT it.t + 1 AS t, it.w AS old, list_value({_GRADIENT_STEP}) AS w
+              FROM it, ex WHERE it.t < 100 AND NOT it.done GROUP BY it.t, it.w)
+    )
+    SELECT t AS iterations, w FROM it ORDER BY t DESC LIMIT 1"""
+DESCENT_WEIGHTS_SQL = f"""
+SELECT CAST(generate_subscripts(w, 1) - 1 AS INTEGER) AS feature, unnest(w) AS weight,
+       CAST(iterations AS INTEGER) AS iterations
+FROM ({_DESCENT})"""
+DESCENT_PREDICTIONS_SQL = f"""
+SELECT ex.line_id, ex.label, {" + ".join(f"m.w[{j}] * ex.features[{j}]" for j in range(1, 9))} AS prediction
+FROM ({_SCALED}) ex CROSS JOIN ({_DESCENT}) m"""
+DESCENT_MSE_SQL = f"SELECT avg((label - prediction) ^ 2) AS mse FROM ({DESCENT_PREDICTIONS_SQL})"
