@@ -20,7 +20,7 @@ from labelflow.operators.features import hashing_tf, to_arrays
 from labelflow.operators.linear import LinearModel, fit_logistic_gd, predict_binary as score_binary
 from labelflow.operators.prepare import union_corpora as bag_union, with_label as constant_label
 from labelflow.plans import JobOutput
-from labelflow.plans.sql_text import java_split as _split, token_bucket as _bucket
+from labelflow.plans.sql_text import java_split as _split, split_unit as _split_unit_sql, token_bucket as _bucket
 from labelflow.session import scratch_path
 from labelflow.sources.tables import once_per_key, read_table
 
@@ -360,3 +360,105 @@ WITH t AS (SELECT unnest({_split('body', ' ', ' ')}) AS tok
 p AS (SELECT {_bucket('tok')} AS bucket, tok, count(*) AS n FROM t GROUP BY ALL)
 SELECT bucket, count(*) AS distinct_tokens, CAST(sum(n) AS BIGINT) AS occurrences
 FROM p GROUP BY bucket HAVING count(*) >= 2"""
+
+
+# Logistic descent in SQL: weights are rows (bucket, w); each step joins them
+# with the training counts, takes each line's margin with a window, and sums
+# residual × count per bucket.  Empty lines count in n and add ln 2 to the loss.
+def _spam_descent_sql(train_filter: str = "true") -> str:
+    split = _split("coalesce(body, '')", " ", " ")
+    return f"""
+    WITH RECURSIVE
+    lab AS (SELECT DISTINCT line_id, CASE WHEN folder = 'normal' THEN 1.0 ELSE 0.0 END AS y, body
+            FROM mail_lines WHERE lang = 'en' AND folder IN ('normal', 'spam') AND {train_filter}),
+    x AS (SELECT line_id, y, bucket, count(*)::DOUBLE AS v
+          FROM (SELECT line_id, y, {_bucket('tok')} AS bucket
+                FROM (SELECT line_id, y, unnest({split}) AS tok FROM lab))
+          GROUP BY ALL),
+    n AS (SELECT count(*) AS n, count(*) - (SELECT count(DISTINCT line_id) FROM x) AS n_empty FROM lab),
+    it(t, bucket, w, done, loss) AS (
+        SELECT 0, CAST(range AS INTEGER), 0.0::DOUBLE, false, NULL::DOUBLE FROM range({NUM_FEATURES})
+        UNION ALL
+        SELECT t, bucket, w,
+               t > 1 AND sqrt(sum((w - old) * (w - old)) OVER ()) < 0.001 * greatest(sqrt(sum(w * w) OVER ()), 1.0),
+               (sum(lsum) OVER () + nn.n_empty * ln(2.0)) / nn.n + 0.005 * sum(old * old) OVER ()
+        FROM (
+            SELECT any_value(t) + 1 AS t, bucket, any_value(w) AS old,
+                   (1 - 0.01 / sqrt(any_value(t) + 1)) * any_value(w)
+                     - 1.0 / sqrt(any_value(t) + 1)
+                       * coalesce(sum((1.0 / (1.0 + exp(-m)) - y) * v), 0.0) / any_value(nn.n) AS w,
+                   coalesce(sum(CASE WHEN first_row THEN greatest(m, 0.0) - m * y + ln(1 + exp(-abs(m))) END), 0.0) AS lsum
+            FROM (
+                SELECT it.t, it.bucket, it.w, x.line_id, x.v, x.y,
+                       sum(x.v * it.w) OVER (PARTITION BY x.line_id) AS m,
+                       x.line_id IS NOT NULL
+                         AND row_number() OVER (PARTITION BY x.line_id ORDER BY it.bucket) = 1 AS first_row
+                FROM it LEFT JOIN x ON x.bucket = it.bucket
+                WHERE it.t < {ITERATIONS} AND NOT it.done
+            ) CROSS JOIN n nn
+            GROUP BY bucket
+        ) CROSS JOIN n nn
+    )
+    SELECT t, bucket, w, loss FROM it"""
+
+
+def _final_weights_sql(train_filter: str = "true") -> str:
+    d = _spam_descent_sql(train_filter)
+    return f"SELECT bucket, w AS weight FROM ({d}) WHERE t = (SELECT max(t) FROM ({d})) AND w <> 0"
+
+
+def _scored_mail_sql(lines_sql: str, keep: str, train_filter: str = "true") -> str:
+    """``line_id, <keep>, probability, prediction`` of ``lines_sql`` rows under the filter."""
+    split = _split("coalesce(body, '')", " ", " ")
+    return f"""
+    WITH l AS ({lines_sql}),
+    c AS (SELECT line_id, bucket, count(*)::DOUBLE AS v
+          FROM (SELECT line_id, {_bucket('tok')} AS bucket FROM (SELECT line_id, unnest({split}) AS tok FROM l))
+          GROUP BY ALL),
+    m AS (SELECT c.line_id, sum(c.v * w.weight) AS margin
+          FROM c JOIN ({_final_weights_sql(train_filter)}) w USING (bucket) GROUP BY c.line_id)
+    SELECT l.line_id, {keep} 1.0 / (1.0 + exp(-coalesce(m.margin, 0.0))) AS probability,
+           CASE WHEN 1.0 / (1.0 + exp(-coalesce(m.margin, 0.0))) > 0.5 THEN 1.0 ELSE 0.0 END AS prediction
+    FROM l LEFT JOIN m USING (line_id)"""
+
+
+_INBOX_LINES = "SELECT DISTINCT line_id, mailbox_id, received_at, body FROM mail_lines WHERE lang = 'en' AND folder = 'inbox'"
+_HELD_OUT = f"{_split_unit_sql('line_id')} >= 0.8"
+_TRAINED = f"{_split_unit_sql('line_id')} < 0.8"
+
+SPAM_WEIGHTS_SQL = _final_weights_sql()
+SPAM_LOSS_HISTORY_SQL = f"SELECT DISTINCT CAST(t AS INTEGER) AS iteration, loss FROM ({_spam_descent_sql()}) WHERE t >= 1"
+SPAM_PROBABILITIES_SQL = (
+    "SELECT line_id, probability, prediction FROM ("
+    + _scored_mail_sql("SELECT DISTINCT line_id, body FROM mail_lines WHERE lang = 'en'", "")
+    + ")"
+)
+INBOX_PREDICTIONS_SQL = f"SELECT line_id, mailbox_id, prediction FROM ({_scored_mail_sql(_INBOX_LINES, 'l.mailbox_id,')})"
+INBOX_ARRIVALS_SQL = (
+    f"SELECT line_id, mailbox_id, received_at, prediction FROM ({_scored_mail_sql(_INBOX_LINES, 'l.mailbox_id, l.received_at,')})"
+)
+MAILBOX_SPAM_SHARE_SQL = f"""
+SELECT mailbox_id, count(*) AS inbox_lines, CAST(sum(CASE WHEN prediction = 0.0 THEN 1 ELSE 0 END) AS BIGINT) AS flagged,
+       sum(CASE WHEN prediction = 0.0 THEN 1 ELSE 0 END) / count(*) AS share
+FROM ({INBOX_PREDICTIONS_SQL}) GROUP BY mailbox_id"""
+_HELD_OUT_SCORES = f"""
+    SELECT line_id, label, prediction FROM ({_scored_mail_sql(
+        "SELECT DISTINCT line_id, body, CASE WHEN folder = 'normal' THEN 1.0 ELSE 0.0 END AS label "
+        f"FROM mail_lines WHERE lang = 'en' AND folder IN ('normal', 'spam') AND {_HELD_OUT}",
+        "l.label,",
+        _TRAINED,
+    )})"""
+HELD_OUT_SPAM_COUNTS_SQL = f"""
+SELECT label, count(*) AS test_rows, CAST(sum(CASE WHEN prediction = label THEN 1 ELSE 0 END) AS BIGINT) AS correct
+FROM ({_HELD_OUT_SCORES}) GROUP BY label"""
+HELD_OUT_SPAM_QUALITY_SQL = f"""
+WITH s AS ({_HELD_OUT_SCORES}),
+k AS (SELECT unnest([0.0, 1.0]) AS c),
+agg AS (SELECT k.c, sum(CASE WHEN s.label = k.c AND s.prediction = k.c THEN 1 ELSE 0 END) AS tp,
+               sum(CASE WHEN s.prediction = k.c THEN 1 ELSE 0 END) AS predicted,
+               sum(CASE WHEN s.label = k.c THEN 1 ELSE 0 END) AS support
+        FROM k CROSS JOIN s GROUP BY k.c),
+pr AS (SELECT c, CASE WHEN predicted > 0 THEN tp / predicted END AS p, CASE WHEN support > 0 THEN tp / support END AS r,
+              support FROM agg)
+SELECT c AS label, p AS precision, r AS recall, CASE WHEN p + r > 0 THEN 2 * p * r / (p + r) END AS f1,
+       CAST(support AS BIGINT) AS support FROM pr"""
