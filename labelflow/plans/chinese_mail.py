@@ -26,8 +26,8 @@ from labelflow.operators.text import (
     segment_long,
 )
 from labelflow.plans import JobOutput
-from labelflow.plans.sql_text import java_split as _split, segmented_tokens as _segmented, token_lists as _token_lists
-from labelflow.plans.mail import ITERATIONS, REG, STEP, mail_lines
+from labelflow.plans.sql_text import java_split as _split, segmented_tokens as _segmented, token_bucket as _bucket, token_lists as _token_lists
+from labelflow.plans.mail import ITERATIONS, REG, STEP, descent_sql as _descent, final_weights_sql as _final_weights, mail_lines
 from labelflow.sources.tables import read_table
 
 NUM_FEATURES = DEFAULT_NUM_FEATURES
@@ -176,3 +176,29 @@ CHINESE_TOKEN_TABLE_SQL = f"""
 SELECT d.line_id, d.folder, l.tokens
 FROM ({_CLEANED_CHINESE_TEXT}) d
 JOIN ({_token_lists(_CLEANED_CHINESE_TEXT, _segmented(_CLEANED_CHINESE_TEXT, True))}) l USING (line_id)"""
+
+# The recruitment filter in SQL: recruitment lines (bullets deleted, label 1)
+# and every space fragment of normal lines (label 0) as documents, segmented
+# without stop words, hashed, and trained by the same logistic descent.
+_TRAINING_TEXT = f"""
+    SELECT CAST(line_id AS VARCHAR) || ':s' AS line_id, 1.0 AS y,
+           replace(coalesce(body, ''), chr(61618) || chr(9), '') AS text
+    FROM (SELECT DISTINCT line_id, body FROM mail_lines WHERE lang = 'zh' AND folder = 'spam')
+    UNION ALL
+    SELECT CAST(line_id AS VARCHAR) || ':' || CAST(generate_subscripts(f, 1) - 1 AS VARCHAR), 0.0, unnest(f)
+    FROM (SELECT line_id, {_split("coalesce(body, '')", ' ', ' ')} AS f
+          FROM (SELECT DISTINCT line_id, body FROM mail_lines WHERE lang = 'zh' AND folder = 'normal'))"""
+_TRAINING_COUNTS = f"""
+    SELECT t.line_id, d.y, {_bucket('t.tok')} AS bucket, count(*)::DOUBLE AS v
+    FROM ({_segmented(f"SELECT line_id, text FROM ({_TRAINING_TEXT})", True)}) t
+    JOIN ({_TRAINING_TEXT}) d USING (line_id)
+    GROUP BY ALL"""
+_INBOX_TEXT = "SELECT DISTINCT line_id, coalesce(body, '') AS text FROM mail_lines WHERE lang = 'zh' AND folder = 'inbox'"
+RECRUITMENT_VERDICTS_SQL = f"""
+WITH w AS ({_final_weights(_descent(f"SELECT line_id FROM ({_TRAINING_TEXT})", _TRAINING_COUNTS))}),
+c AS (SELECT line_id, {_bucket('tok')} AS bucket, count(*)::DOUBLE AS v
+      FROM ({_segmented(_INBOX_TEXT, True)}) GROUP BY ALL),
+m AS (SELECT c.line_id, sum(c.v * w.weight) AS margin FROM c JOIN w USING (bucket) GROUP BY c.line_id),
+p AS (SELECT d.line_id, CASE WHEN 1.0 / (1.0 + exp(-coalesce(m.margin, 0.0))) > 0.5 THEN 1.0 ELSE 0.0 END AS prediction
+      FROM ({_INBOX_TEXT}) d LEFT JOIN m USING (line_id))
+SELECT line_id, prediction, CASE WHEN prediction = 1.0 THEN 'recruitment' ELSE 'normal' END AS verdict FROM p"""

@@ -365,16 +365,16 @@ FROM p GROUP BY bucket HAVING count(*) >= 2"""
 # Logistic descent in SQL: weights are rows (bucket, w); each step joins them
 # with the training counts, takes each line's margin with a window, and sums
 # residual × count per bucket.  Empty lines count in n and add ln 2 to the loss.
-def _spam_descent_sql(train_filter: str = "true") -> str:
-    split = _split("coalesce(body, '')", " ", " ")
+def descent_sql(lab_sql: str, counts_sql: str) -> str:
+    """Logistic descent steps ``(t, bucket, w, loss)`` in SQL.
+
+    ``lab_sql`` gives the training documents (``line_id``); ``counts_sql``
+    their counts ``(line_id, y, bucket, v)``.
+    """
     return f"""
     WITH RECURSIVE
-    lab AS (SELECT DISTINCT line_id, CASE WHEN folder = 'normal' THEN 1.0 ELSE 0.0 END AS y, body
-            FROM mail_lines WHERE lang = 'en' AND folder IN ('normal', 'spam') AND {train_filter}),
-    x AS (SELECT line_id, y, bucket, count(*)::DOUBLE AS v
-          FROM (SELECT line_id, y, {_bucket('tok')} AS bucket
-                FROM (SELECT line_id, y, unnest({split}) AS tok FROM lab))
-          GROUP BY ALL),
+    lab AS ({lab_sql}),
+    x AS ({counts_sql}),
     n AS (SELECT count(*) AS n, count(*) - (SELECT count(DISTINCT line_id) FROM x) AS n_empty FROM lab),
     it(t, bucket, w, done, loss) AS (
         SELECT 0, CAST(range AS INTEGER), 0.0::DOUBLE, false, NULL::DOUBLE FROM range({NUM_FEATURES})
@@ -402,9 +402,22 @@ def _spam_descent_sql(train_filter: str = "true") -> str:
     SELECT t, bucket, w, loss FROM it"""
 
 
-def _final_weights_sql(train_filter: str = "true") -> str:
-    d = _spam_descent_sql(train_filter)
-    return f"SELECT bucket, w AS weight FROM ({d}) WHERE t = (SELECT max(t) FROM ({d})) AND w <> 0"
+def _spam_descent_sql(train_filter: str = "true") -> str:
+    split = _split("coalesce(body, '')", " ", " ")
+    lab = f"""
+        SELECT DISTINCT line_id, CASE WHEN folder = 'normal' THEN 1.0 ELSE 0.0 END AS y, body
+        FROM mail_lines WHERE lang = 'en' AND folder IN ('normal', 'spam') AND {train_filter}"""
+    counts = f"""
+        SELECT line_id, y, bucket, count(*)::DOUBLE AS v
+        FROM (SELECT line_id, y, {_bucket('tok')} AS bucket
+              FROM (SELECT line_id, y, unnest({split}) AS tok FROM ({lab})))
+        GROUP BY ALL"""
+    return descent_sql(lab, counts)
+
+
+def final_weights_sql(descent: str) -> str:
+    """Non-zero weights ``(bucket, weight)`` after the last step of ``descent``."""
+    return f"SELECT bucket, w AS weight FROM ({descent}) WHERE t = (SELECT max(t) FROM ({descent})) AND w <> 0"
 
 
 def _scored_mail_sql(lines_sql: str, keep: str, train_filter: str = "true") -> str:
@@ -416,7 +429,7 @@ def _scored_mail_sql(lines_sql: str, keep: str, train_filter: str = "true") -> s
           FROM (SELECT line_id, {_bucket('tok')} AS bucket FROM (SELECT line_id, unnest({split}) AS tok FROM l))
           GROUP BY ALL),
     m AS (SELECT c.line_id, sum(c.v * w.weight) AS margin
-          FROM c JOIN ({_final_weights_sql(train_filter)}) w USING (bucket) GROUP BY c.line_id)
+          FROM c JOIN ({final_weights_sql(_spam_descent_sql(train_filter))}) w USING (bucket) GROUP BY c.line_id)
     SELECT l.line_id, {keep} 1.0 / (1.0 + exp(-coalesce(m.margin, 0.0))) AS probability,
            CASE WHEN 1.0 / (1.0 + exp(-coalesce(m.margin, 0.0))) > 0.5 THEN 1.0 ELSE 0.0 END AS prediction
     FROM l LEFT JOIN m USING (line_id)"""
@@ -426,7 +439,7 @@ _INBOX_LINES = "SELECT DISTINCT line_id, mailbox_id, received_at, body FROM mail
 _HELD_OUT = f"{_split_unit_sql('line_id')} >= 0.8"
 _TRAINED = f"{_split_unit_sql('line_id')} < 0.8"
 
-SPAM_WEIGHTS_SQL = _final_weights_sql()
+SPAM_WEIGHTS_SQL = final_weights_sql(_spam_descent_sql())
 SPAM_LOSS_HISTORY_SQL = f"SELECT DISTINCT CAST(t AS INTEGER) AS iteration, loss FROM ({_spam_descent_sql()}) WHERE t >= 1"
 SPAM_PROBABILITIES_SQL = (
     "SELECT line_id, probability, prediction FROM ("
