@@ -22,7 +22,7 @@ from labelflow.operators.prepare import (
 )
 from labelflow.operators.text import filter_token_length_long, collect_tokens
 from labelflow.plans import JobOutput
-from labelflow.plans.sql_text import java_split as _split, segmented_tokens as _segmented, token_bucket as _bucket, token_lists as _token_lists
+from labelflow.plans.sql_text import java_split as _split, segmented_tokens as _segmented, split_unit as _unit, token_bucket as _bucket, token_lists as _token_lists
 from labelflow.plans.chinese_mail import prepared_tokens
 from labelflow.sources.parsers import parse_rated_reviews
 from labelflow.sources.tables import read_table
@@ -164,3 +164,30 @@ SELECT d.line_id, d.label,
        coalesce(list(b.bucket ORDER BY b.bucket) FILTER (WHERE b.bucket IS NOT NULL), []::INTEGER[]) AS buckets,
        coalesce(list(b.c ORDER BY b.bucket) FILTER (WHERE b.bucket IS NOT NULL), []::DOUBLE[]) AS counts
 FROM d LEFT JOIN b USING (line_id) GROUP BY d.line_id, d.label"""
+SENTIMENT_PREDICTIONS_SQL = f"""
+WITH docs AS (SELECT line_id, CAST(label AS DOUBLE) AS label,
+                     CASE WHEN {_unit('line_id')} < 0.8 THEN 'train' ELSE 'test' END AS side
+              FROM ({_BALANCED_TEXT})),
+w AS (SELECT c.line_id, d.label, d.side, c.bucket, c.v AS weight
+      FROM (SELECT line_id, {_bucket('tok')} AS bucket, count(*)::DOUBLE AS v
+            FROM ({_segmented(f"SELECT line_id, text FROM ({_BALANCED_TEXT})", True)}) GROUP BY ALL) c
+      JOIN docs d USING (line_id)),
+tr AS (SELECT * FROM docs WHERE side = 'train'),
+tot AS (SELECT count(*) AS n, count(DISTINCT label) AS k FROM tr),
+cls AS (SELECT label, count(*) AS n_c FROM tr GROUP BY label),
+s AS (SELECT label, bucket, sum(weight) AS s FROM w WHERE side = 'train' GROUP BY label, bucket),
+st AS (SELECT cls.label, coalesce(sum(s.s), 0.0) AS s_c FROM cls LEFT JOIN s USING (label) GROUP BY cls.label),
+model AS (SELECT cls.label, ln((cls.n_c + 1.0) / (tot.n + tot.k)) AS prior, ln(1.0 / (st.s_c + 25000.0)) AS unseen
+          FROM cls JOIN st USING (label) CROSS JOIN tot),
+theta AS (SELECT s.label AS c, s.bucket, ln((s.s + 1.0) / (st.s_c + 25000.0)) - model.unseen AS delta
+          FROM s JOIN st USING (label) JOIN model USING (label)),
+td AS (SELECT line_id, label FROM docs WHERE side = 'test'),
+x AS (SELECT line_id, sum(weight) AS total FROM w WHERE side = 'test' GROUP BY line_id),
+dd AS (SELECT w.line_id, theta.c, sum(w.weight * theta.delta) AS extra
+       FROM w JOIN theta ON w.bucket = theta.bucket WHERE w.side = 'test' GROUP BY w.line_id, theta.c),
+sc AS (SELECT td.line_id, td.label AS y, model.label AS c,
+              model.prior + coalesce(x.total, 0.0) * model.unseen + coalesce(dd.extra, 0.0) AS score
+       FROM td CROSS JOIN model LEFT JOIN x ON x.line_id = td.line_id
+       LEFT JOIN dd ON dd.line_id = td.line_id AND dd.c = model.label),
+r AS (SELECT *, row_number() OVER (PARTITION BY line_id ORDER BY score DESC, c ASC) AS rk FROM sc)
+SELECT line_id, y AS label, c AS prediction FROM r WHERE rk = 1"""
