@@ -32,22 +32,30 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/labelflow/{name}-{uuid.uuid4().hex[:12]}"
 
 
+# Target rows per partition of a re-partitioned checkpoint (narrow rows of a
+# few ids and numbers, so about 40 MB each).
+ROWS_PER_PARTITION = 1_000_000
+
+
 def materialize(df: DataFrame, partition_by: str | None = None, sort_by: list[str] | None = None) -> DataFrame:
     """Cut the lineage of ``df`` and keep it in memory for repeated passes.
 
     The rows are written once to the checkpoint folder, so a lost executor
     re-reads them instead of recomputing the whole plan, and then cached.
     A checkpoint forgets how rows were partitioned, so with ``partition_by``
-    the cached copy is hash-partitioned by that column (with an explicit
-    partition count, which later stages can rely on) and sorted by
+    the cached copy is hash-partitioned by that column and sorted by
     ``sort_by`` inside each partition: per-key windows and aggregations over
-    it then need neither an exchange nor a sort.
+    it then need neither an exchange nor a sort.  The partition count is
+    explicit, so later stages can rely on it: about ``ROWS_PER_PARTITION``
+    rows each, at most ``spark.sql.shuffle.partitions``, because iterative
+    jobs pay per-task overhead on every pass.
     """
     spark = df.sparkSession
     shared_dir(spark)
     out = df.checkpoint(eager=True)
     if partition_by:
-        n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        cap = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        n = min(cap, max(1, -(-out.count() // ROWS_PER_PARTITION)))
         out = out.repartition(n, F.col(partition_by))
         out = out.sortWithinPartitions(*(sort_by or [partition_by]))
     out = out.persist()
