@@ -231,3 +231,8 @@ def remove_repeated_passages(
     joined = rows.join(spans, _same(rows, spans), "left").select("row", F.coalesce("spans", none).alias("spans"))
     joined = joined.select("row", cut(F.col("row").getField(text_column), "spans").alias("cut"))
     return joined.select(*[F.col("row").getField(c).alias(c) for c in documents.columns if c != into], F.col("cut").alias(into))
+
+
+def as_text(kept: Column) -> Column:
+    """Kept bytes as a string, without what is left of characters that a cut went through."""
+    return F.arrow_udf(lambda kept: pa.array([None if k is None else k.decode("utf-8", "ignore") for k in kept.to_pylist()], pa.string()), "string")(kept)
