@@ -13,8 +13,8 @@ import numpy as np
 
 from labelflow.llm import flat
 
-#: Distinct pieces that one Python process remembers, about 50 MB.
-REMEMBERED = 1_000_000
+#: Distinct pieces that one Python process remembers, about 25 MB.
+REMEMBERED = 500_000
 
 
 def cut_at_spaces(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -56,7 +56,7 @@ class Memory:
             start = len(self.values) + np.cumsum(size) - size
             self.values = np.concatenate([self.values, np.fromiter((x for run in found for x in run), np.int32, int(size.sum()))])
             self.keys = np.concatenate([self.keys, keys[new]])
-            order = np.argsort(self.keys)
+            order = np.argsort(self.keys, kind="stable")  # two sorted runs
             self.keys = self.keys[order]
             self.start = np.concatenate([self.start, start])[order]
             self.size = np.concatenate([self.size, size])[order]

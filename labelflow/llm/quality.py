@@ -116,7 +116,7 @@ def _fit(table: pa.Table) -> pa.Table:
     good = table["good"].to_numpy().astype(float)
     lists = table["bucket"].combine_chunks()
     rows = np.repeat(np.arange(len(good)), lists.value_lengths().to_numpy())
-    buckets = lists.flatten().to_numpy()
+    buckets = lists.flatten().to_numpy().astype(np.int64)
     values = table["value"].combine_chunks().flatten().to_numpy().astype(float)
     held_out = np.arange(len(good)) % 5 == 4
     train = ~held_out[rows]
@@ -126,7 +126,7 @@ def _fit(table: pa.Table) -> pa.Table:
     return pa.table({"weights": [weights[:-1].astype(np.float32).tobytes()], "slope": [slope], "offset": [offset]})
 
 
-def fit_quality(documents: DataFrame, labels: DataFrame, sample: int = 4000, id_column: str = "doc_id", text_column: str = "text", label_column: str = "quality") -> QualityModel | None:
+def fit_quality(documents: DataFrame, labels: DataFrame, sample: int = 2000, id_column: str = "doc_id", text_column: str = "text", label_column: str = "quality") -> QualityModel | None:
     """Train on at most ``sample`` labelled documents, chosen by a hash of their id.
 
     Labels other than 0 and 1 are ignored.  Returns None unless both occur.
