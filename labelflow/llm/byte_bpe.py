@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labelflow.llm import flat
-from labelflow.llm.pieces import cut_at_spaces, remembered
+from labelflow.llm.pieces import PIECED_BYTES, cut_at_spaces, remembered
 
 #: Splits text into the words that merges stay inside of: contractions, letters, numbers, other signs, white space.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
@@ -144,7 +144,7 @@ def encode_texts(memory_name: str, make, text: pa.Array) -> pa.Array:
     """Ids of each text from the ids of its pieces."""
     memory = remembered(memory_name, make)
     parts = []
-    for batch in flat.chunks(iter([pa.RecordBatch.from_arrays([text], ["text"])]), "text"):
+    for batch in flat.chunks(iter([pa.RecordBatch.from_arrays([text], ["text"])]), "text", PIECED_BYTES):
         data, offsets = flat.utf8(batch.column("text"))
         starts, lengths = cut_at_spaces(data, offsets)
         ids, n = memory.look_up(data, starts, lengths)

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Most text bytes that are worked on at once; one longer text is worked on alone.
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 18
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _LOW_BYTES = np.array([(1 << (8 * n)) - 1 for n in range(8)] + [2**64 - 1], dtype=np.uint64)
@@ -29,13 +29,13 @@ def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def chunks(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about ``CHUNK_BYTES`` of text, whatever size Spark sends."""
+def chunks(batches: Iterator[pa.RecordBatch], text: str, size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``size`` bytes of text, whatever size Spark sends."""
     for batch in batches:
         _, offsets = utf8(batch.column(text))
         start = 0
         while start < batch.num_rows:
-            end = max(start + 1, int(np.searchsorted(offsets, offsets[start] + CHUNK_BYTES, side="right")) - 1)
+            end = max(start + 1, int(np.searchsorted(offsets, offsets[start] + size, side="right")) - 1)
             yield batch.slice(start, end - start)
             start = end
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import os
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -29,6 +30,7 @@ class TokenizerFile:
 
     def load(self) -> Tokenizer:
         """The tokenizer without truncation and padding."""
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
         tokenizer = Tokenizer.from_str(self.text)
         tokenizer.no_truncation()
         tokenizer.no_padding()

@@ -164,7 +164,7 @@ def _sort(length: int):
     return find
 
 
-def _cut(text: pa.Array, spans: pa.Array) -> pa.Array:
+def _cut(text: pa.Array, spans: pa.Array, whole_characters: bool) -> pa.Array:
     """What is left of each text without its spans."""
     data, offsets = flat.utf8(text)
     owner = np.repeat(np.arange(len(text)), np.diff(spans.offsets.to_numpy()))
@@ -173,6 +173,9 @@ def _cut(text: pa.Array, spans: pa.Array) -> pa.Array:
     np.add.at(change, start, 1)
     np.add.at(change, end, -1)
     gone = np.cumsum(change[:-1]) > 0
+    if whole_characters and gone.any():
+        letters = np.flatnonzero((data & 0xC0) != 0x80)
+        gone = np.repeat(np.logical_or.reduceat(gone, letters), np.diff(np.append(letters, len(data))))
     begins = gone.copy()
     begins[1:] &= ~gone[:-1]
     edges = offsets[(offsets > 0) & (offsets < len(data))]
@@ -188,12 +191,13 @@ def _same(left: DataFrame, right: DataFrame) -> Column:
 
 
 def remove_repeated_passages(
-    documents: DataFrame, length: int = 200, id_column: str = "doc_id", text_column: str = "text", into: str = "passages", per_group: int = STRETCHES_PER_GROUP
+    documents: DataFrame, length: int = 200, id_column: str = "doc_id", text_column: str = "text", into: str = "passages", per_group: int = STRETCHES_PER_GROUP, whole_characters: bool = False
 ) -> DataFrame:
     """The rows of ``documents`` with a struct ``into``: n_bytes, n_removed, n_spans and the kept bytes.
 
     A removed span is a maximal run of removed bytes.  Kept bytes are binary,
-    because a span may end inside a character.
+    because a span may end inside a character; with ``whole_characters`` such
+    characters go too and the rest can be cast to a string.
 
     * A null text counts as empty; texts shorter than ``length`` stay whole.
     * Rows may share an id or have none; a row that repeats id and text is one
@@ -227,12 +231,8 @@ def remove_repeated_passages(
 
     spans = copied.unionByName(sorted_).groupBy("id", "part").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     none = F.array().cast("array<struct<start:int,end:int>>")
-    cut = F.arrow_udf(_cut, _CUT)
+    cut = F.arrow_udf(lambda text, spans: _cut(text, spans, whole_characters), _CUT)
     joined = rows.join(spans, _same(rows, spans), "left").select("row", F.coalesce("spans", none).alias("spans"))
     joined = joined.select("row", cut(F.col("row").getField(text_column), "spans").alias("cut"))
     return joined.select(*[F.col("row").getField(c).alias(c) for c in documents.columns if c != into], F.col("cut").alias(into))
 
-
-def as_text(kept: Column) -> Column:
-    """Kept bytes as a string, without what is left of characters that a cut went through."""
-    return F.arrow_udf(lambda kept: pa.array([None if k is None else k.decode("utf-8", "ignore") for k in kept.to_pylist()], pa.string()), "string")(kept)

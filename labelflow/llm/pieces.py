@@ -15,6 +15,8 @@ from labelflow.llm import flat
 
 #: Distinct pieces that one Python process remembers, about 25 MB.
 REMEMBERED = 500_000
+#: Bytes of text that are cut into pieces and looked up at once.
+PIECED_BYTES = 1 << 20
 
 
 def cut_at_spaces(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

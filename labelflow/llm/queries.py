@@ -9,9 +9,7 @@ the folder that the environment variable ``TOKENIZER_DIR`` names.
 from __future__ import annotations
 
 import os
-import zlib
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -55,12 +53,8 @@ def packed_tokens(spark: SparkSession, tables: str) -> DataFrame:
     """Token ids of all documents, written to a packed token file and read back."""
     path = scratch_path(spark, "token-file")
     token_files.write_tokens(_table(spark, tables, "documents"), path, TokenizerFile.read(_tokenizer("byte_bpe_50k.json")), end_id=2)
-
-    def checksum(ids: pa.Array) -> pa.Array:
-        values, bounds = ids.values.to_numpy().astype("<u4"), ids.offsets.to_numpy()
-        return pa.array([zlib.crc32(values[a:b]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)], pa.int64())
-
-    return token_files.read_tokens(spark, path).select(F.col("id").alias("doc_id"), "start", F.size("ids").cast("long").alias("n_tokens"), F.arrow_udf(checksum, "long")("ids").alias("ids_crc32"))
+    tokens = token_files.read_tokens(spark, path, as_bytes=True)
+    return tokens.select(F.col("id").alias("doc_id"), "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
 
 
 def encoded_documents(spark: SparkSession, tables: str) -> DataFrame:
@@ -71,12 +65,14 @@ def encoded_documents(spark: SparkSession, tables: str) -> DataFrame:
 def encoding_digests(documents: DataFrame) -> DataFrame:
     """``doc_id``, number and digest of the token ids, and digest of the decoded text."""
     vocabulary = byte_bpe.load_vocabulary(_tokenizer("byte_bpe_50k.json"))
-    encoded = byte_bpe.encode_documents(documents.select("doc_id", "text"), vocabulary).select("doc_id", "token_ids")
+    ids = byte_bpe.encode(vocabulary, F.col("text"))
+    # Both columns in one step: Spark then runs one Python process per task, not two.
+    encoded = documents.select("doc_id", ids.alias("token_ids"), byte_bpe.decode(vocabulary, ids).alias("decoded"))
     return encoded.select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(byte_bpe.decode(vocabulary, F.col("token_ids")), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

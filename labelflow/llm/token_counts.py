@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from labelflow.llm import flat
 from labelflow.llm.library_tokens import TokenizerFile, count_by_word, count_whole
+from labelflow.llm.pieces import PIECED_BYTES
 
 _CACHE = "content binary, tokenizer string, n_tokens long"
 
@@ -49,7 +50,7 @@ def count_tokens(documents: DataFrame, file: TokenizerFile, cache: str, text_col
     count = count_by_word if by_word else count_whole
 
     def count_missing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in flat.chunks(batches, "text"):
+        for batch in flat.chunks(batches, "text", PIECED_BYTES):
             yield pa.RecordBatch.from_arrays([batch.column("content"), pa.array([file.digest] * batch.num_rows), pa.array(count(file, batch.column("text")))], ["content", "tokenizer", "n_tokens"])
 
     text = _content(F.col(f"`{text_column}`"), by_word)

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from labelflow.llm import flat
 from labelflow.llm.library_tokens import TokenizerFile, byte_level_ids
+from labelflow.llm.pieces import PIECED_BYTES
 
 
 def pack(ids: np.ndarray, bits: int) -> bytes:
@@ -45,7 +46,7 @@ def unpack(packed: bytes, bits: int, start: int, end: int) -> np.ndarray:
 def _blocks(file: TokenizerFile, bits: int, end_id: int):
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, before, number = TaskContext.get().partitionId(), 0, 0
-        for batch in flat.chunks(batches, "text"):
+        for batch in flat.chunks(batches, "text", PIECED_BYTES):
             ids, n = byte_level_ids(file, batch.column("text"))
             ends = np.cumsum(n + 1)
             out = np.full(int(ends[-1]), end_id, np.int64)
@@ -74,8 +75,11 @@ def write_tokens(documents: DataFrame, path: str, file: TokenizerFile, end_id: i
     rows.mapInArrow(_blocks(file, bits, end_id), f"part int, block long, before long, bits int, n_ids long, documents array<{kind}>, ends array<long>, packed binary").write.parquet(path)
 
 
-def read_tokens(spark: SparkSession, path: str) -> DataFrame:
-    """``id, start, ids`` of every document: its ids and how many ids lie before it in the whole file."""
+def read_tokens(spark: SparkSession, path: str, as_bytes: bool = False) -> DataFrame:
+    """``id, start, ids`` of every document: its ids and how many ids lie before it in the whole file.
+
+    With ``as_bytes`` the ids are binary, four bytes each with the lowest first.
+    """
     blocks = spark.read.parquet(path)
     kind = blocks.schema["documents"].dataType.elementType.simpleString()
     sizes = blocks.groupBy("part").agg(F.sum("n_ids").alias("n"))
@@ -88,13 +92,14 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
                 ends = batch.column("ends")[row].values.to_numpy()
                 ids = unpack(packed, bits, 0, int(ends[-1]))
                 bounds = np.concatenate([[0], ends])
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("documents")[row].values, pa.array(base + bounds[:-1]), pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(ids.astype(np.int32)))],
-                    ["id", "start", "ids"],
-                )
+                if as_bytes:
+                    lists = pa.Array.from_buffers(pa.binary(), len(ends), [None, pa.py_buffer((4 * bounds).astype(np.int32)), pa.py_buffer(ids.astype("<u4"))])
+                else:
+                    lists = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(ids.astype(np.int32)))
+                yield pa.RecordBatch.from_arrays([batch.column("documents")[row].values, pa.array(base + bounds[:-1]), lists], ["id", "start", "ids"])
 
     rows = blocks.join(bases, "part").select((F.col("base") + F.col("before")).alias("base"), "bits", "documents", "ends", "packed")
-    return rows.mapInArrow(read, f"id {kind}, start long, ids array<int>")
+    return rows.mapInArrow(read, f"id {kind}, start long, ids {'binary' if as_bytes else 'array<int>'}")
 
 
 def read_range(spark: SparkSession, path: str, start: int, end: int) -> list[int]:
