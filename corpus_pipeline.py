@@ -26,8 +26,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the passages of 200 bytes or more that occur elsewhere; parts of characters at the cuts go too."""
-    cut = passages.remove_repeated_passages(docs, into="cut passages").withColumn("text", F.when(F.col("text").isNotNull(), passages.as_text(F.col("cut passages.kept"))))
+    """Documents without the passages of 200 bytes or more that occur elsewhere."""
+    cut = passages.remove_repeated_passages(docs, into="cut passages", whole_characters=True)
+    cut = cut.withColumn("text", F.when(F.col("text").isNotNull(), F.col("`cut passages`.kept").cast("string")))
     return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).drop("cut passages").select(*docs.columns)
 
 
