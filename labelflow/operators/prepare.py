@@ -85,54 +85,43 @@ def balance_classes(
     cut_label,
     order_cols: Sequence[str],
     key: str,
-    bucket_rows: int = 1_000_000,
+    ranges: int = 4096,
 ) -> DataFrame:
     """Keep every ``keep_label`` row and the first n ``cut_label`` rows.
 
     n is the number of ``keep_label`` rows; the cut rows are ordered by
-    ``order_cols`` (which must end with the unique ``key``).  With fewer cut
-    rows than n all are kept.
-
-    The exact prefix is found without one task sorting the cut class: rows
-    are grouped into (leading order values, key range) buckets whose key
-    boundaries come from approximate quantiles; counts per bucket (a small
-    table) give each bucket its offset; rows are ranked inside their own
-    bucket only.  A hot leading value (one rating holding most rows) is
-    spread over many key ranges.
+    ``order_cols``, which end with ``key``, a unique integer without nulls.
+    With fewer cut rows than n all are kept.
+
+    No row moves: counts per leading order value show in which value the n-th
+    row lies.  Its key is then narrowed down by counting rows in ``ranges`` equal
+    ranges of keys at a time, and one filter does the cut.
     """
-    from pyspark.ml.feature import Bucketizer
-
-    keep = df.where(F.col(label_col) == F.lit(keep_label))
-    cut = df.where(F.col(label_col) == F.lit(cut_label))
-    n_keep = keep.count()
-    n_cut = cut.count()
-    if n_cut <= n_keep:
-        return df.where(F.col(label_col).isin([keep_label, cut_label]))
-    if n_keep == 0:
-        return keep
-    lead = list(order_cols[:-1])
-    n_buckets = max(1, -(-n_cut // bucket_rows))
-    if n_buckets > 1:
-        probs = [i / n_buckets for i in range(1, n_buckets)]
-        qs = cut.select(F.col(key).cast("double").alias("k")).approxQuantile("k", probs, 0.001 / n_buckets)
-        splits = sorted(set([float("-inf")] + [float(q) for q in qs] + [float("inf")]))
-        cut = Bucketizer(splits=splits, inputCol="_k", outputCol="_bucket").transform(
-            cut.withColumn("_k", F.col(key).cast("double"))
-        ).drop("_k")
-    else:
-        cut = cut.withColumn("_bucket", F.lit(0.0))
-    group = lead + ["_bucket"]
-    sizes = cut.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy(*group).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(*group, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    # Only buckets that start before the cut matter.
-    offsets = offsets.where(F.col("_offset") < F.lit(n_keep))
-    side = F.broadcast(offsets) if offsets.count() <= BROADCAST_ROWS else offsets
-    ranked = cut.join(side, group).withColumn(
-        "_rank", F.col("_offset") + F.row_number().over(Window.partitionBy(*group).orderBy(*order_cols))
-    )
-    kept = ranked.where(F.col("_rank") <= F.lit(n_keep)).select(*df.columns)
-    return keep.unionByName(kept)
+    label = F.col(label_col)
+    cut = df.where(label == F.lit(cut_label))
+    missing = df.where(label == F.lit(keep_label)).count()
+    if missing == 0:
+        return df.where(label == F.lit(keep_label))
+    lead = F.struct(F.lit(0).alias("_"), *order_cols[:-1])
+    sizes = cut.groupBy(lead.alias("lead")).count()
+    upto = F.sum("count").over(Window.orderBy("lead"))
+    last = sizes.select("lead", upto.alias("upto"), "count").where(F.col("upto") >= missing).orderBy("upto").first()
+    if last is None:
+        return df.where(label.isin([keep_label, cut_label]))
+    missing -= last["upto"] - last["count"]
+    border = F.struct(*[F.lit(v).alias(k) for k, v in last["lead"].asDict().items()])
+    inside = cut.where(lead == border)
+    low, high = inside.agg(F.min(key), F.max(key)).first()
+    while low < high:
+        step = -(-(high - low + 1) // max(ranges, 2))
+        part = F.expr(f"(`{key}` - {low}L) div {step}L")
+        counts = sorted(inside.where(F.col(key).between(low, high)).groupBy(part.alias("part")).count().collect())
+        for number, count in counts:
+            if count >= missing:
+                low, high = low + number * step, min(low + number * step + step - 1, high)
+                break
+            missing -= count
+    return df.where((label == F.lit(keep_label)) | ((label == F.lit(cut_label)) & ((lead < border) | ((lead == border) & (F.col(key) <= low)))))
 
 
 def preview(df: DataFrame, order_cols: Sequence[str], n: int = 20) -> DataFrame:

@@ -270,7 +270,7 @@ def score_inbox(spark: SparkSession, folder: str) -> DataFrame:
     return score_saved(spark, folder, path)
 
 
-MERGE_CUTOFF = "2026-04-01 00:00:00"
+MERGE_CUTOFF = "2026-04-01 00:00:00+00:00"
 
 
 def merge_into(spark: SparkSession, table_path: str, batch: DataFrame, key: str) -> str:
@@ -284,8 +284,9 @@ def merge_into(spark: SparkSession, table_path: str, batch: DataFrame, key: str)
     a no-op.  Returns the current version.
     """
     current = latest_version(spark, table_path)
+    # An interrupted merge leaves a folder without a success mark; its number is not used again.
+    path = f"{table_path}/v{max(_versions(spark, table_path), default=0) + 1}"
     if current is None:
-        path = f"{table_path}/v1"
         batch.write.mode("errorifexists").parquet(path)
         return path
     target = spark.read.parquet(current)
@@ -295,32 +296,33 @@ def merge_into(spark: SparkSession, table_path: str, batch: DataFrame, key: str)
     if changes.isEmpty():
         return current
     kept = target.join(batch.select(key), key, "left_anti")
-    merged = kept.unionByName(batch.select(*target.columns))
-    n = int(current.rsplit("/v", 1)[1]) + 1
-    path = f"{table_path}/v{n}"
-    merged.write.mode("errorifexists").parquet(path)
+    kept.unionByName(incoming).write.mode("errorifexists").parquet(path)
     return path
 
 
-def latest_version(spark: SparkSession, table_path: str) -> str | None:
-    """Path of the newest ``v<N>`` folder under ``table_path``, or None."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(table_path)
-    fs = p.getFileSystem(conf)
+def _versions(spark: SparkSession, table_path: str) -> dict[int, bool]:
+    """Number of each ``v<N>`` folder under ``table_path``, and whether its write has finished."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(p):
-        return None
-    versions = []
-    for status in fs.listStatus(p):
-        name = status.getPath().getName()
-        if name.startswith("v") and name[1:].isdigit():
-            versions.append(int(name[1:]))
-    return f"{table_path}/v{max(versions)}" if versions else None
+        return {}
+    folders = [status.getPath() for status in fs.listStatus(p)]
+    names = [(f.getName(), f) for f in folders]
+    return {int(n[1:]): fs.exists(f.suffix("/_SUCCESS")) for n, f in names if n.startswith("v") and n[1:].isdigit()}
+
+
+def latest_version(spark: SparkSession, table_path: str) -> str | None:
+    """Path of the newest finished ``v<N>`` folder under ``table_path``, or None."""
+    finished = [n for n, done in _versions(spark, table_path).items() if done]
+    return f"{table_path}/v{max(finished)}" if finished else None
 
 
 def merge_mail_predictions_job(spark: SparkSession, folder: str, table_path: str | None = None) -> JobOutput:
     model = train_spam_filter(labelled_mail(spark, folder))
     batch = inbox_predictions(spark, folder, model, ["line_id", "mailbox_id", "received_at", "body"])
+    scored = scratch_path(spark, "scored-inbox")
+    batch.write.parquet(scored)  # scored once for all merges
+    batch = spark.read.parquet(scored)
     table_path = table_path or scratch_path(spark, "mail-predictions")
     first = batch.where(F.col("received_at") < F.to_timestamp(F.lit(MERGE_CUTOFF)))
     v1 = merge_into(spark, table_path, first, "line_id")

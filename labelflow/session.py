@@ -46,18 +46,15 @@ def materialize(df: DataFrame, partition_by: str | None = None, sort_by: list[st
     the cached copy is hash-partitioned by that column and sorted by
     ``sort_by`` inside each partition: per-key windows and aggregations over
     it then need neither an exchange nor a sort.  The partition count is
-    explicit, so later stages can rely on it: one per core, more when that
-    leaves over ``ROWS_PER_PARTITION`` rows each, and at most
-    ``spark.sql.shuffle.partitions``, because iterative jobs pay per-task
-    overhead on every pass.
+    explicit, so later stages can rely on it: one per core, and more when that
+    leaves over ``ROWS_PER_PARTITION`` rows each.
     """
     spark = df.sparkSession
     shared_dir(spark)
     out = df.checkpoint(eager=True)
     if partition_by:
-        cap = int(spark.conf.get("spark.sql.shuffle.partitions"))
         cores = spark.sparkContext.defaultParallelism
-        n = min(cap, max(cores, -(-out.count() // ROWS_PER_PARTITION)))
+        n = max(cores, -(-out.count() // ROWS_PER_PARTITION))
         out = out.repartition(n, F.col(partition_by))
         out = out.sortWithinPartitions(*(sort_by or [partition_by]))
     out = out.persist()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import functions as F
 
 from labelflow.functions.hashing import hash_bucket, side_of, split_unit
@@ -69,3 +71,12 @@ def test_fold_and_trim(spark):
     r = df.select(fold_fullwidth("a"), java_trim("b")).first()
     assert r[0] == "QQ群A1"
     assert r[1] == "x"
+
+
+def test_long_runs_of_separators_split_in_linear_time(spark):
+    body = "a" + " " * 100_000 + "b" + " " * 100_000
+    df = spark.createDataFrame([(body,), ("a||b||",), ("||",), ("",)], "b string")
+    start = time.perf_counter()
+    sizes = [r[0] for r in df.select(F.size(java_split("b", " "))).collect()]
+    assert sizes == [100_001, 1, 1, 1] and time.perf_counter() - start < 20
+    assert [r[0] for r in df.where("length(b) < 9").select(java_split("b", r"\|\|")).collect()] == [["a", "b"], [], [""]]

@@ -22,3 +22,14 @@ def test_merge_updates_inserts_and_is_idempotent(spark, tmp_path):
     # A batch whose rows are all present already (a null included) is a no-op too.
     same = spark.createDataFrame([(3, None, 1.0)], SCHEMA)
     assert merge_into(spark, path, same, "line_id") == v2
+
+
+def test_unfinished_version_is_passed_over(spark, tmp_path):
+    path = str(tmp_path / "predictions")
+    merge_into(spark, path, spark.range(10).selectExpr("id as line_id", "1L as mailbox_id", "0D as prediction"), "line_id")
+    broken = tmp_path / "predictions" / "v2"
+    spark.createDataFrame([(99, 1, 1.0)], SCHEMA).write.parquet(str(broken))
+    (broken / "_SUCCESS").unlink()
+    current = merge_into(spark, path, spark.createDataFrame([(10, 1, 1.0)], SCHEMA), "line_id")
+    assert current.endswith("/v3") and latest_version(spark, path) == current
+    assert sorted(r["line_id"] for r in spark.read.parquet(current).collect()) == list(range(11))

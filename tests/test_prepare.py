@@ -21,13 +21,13 @@ def test_balance_keeps_harshest_negatives(spark):
     # More negatives than positives, odd ratings ('4', '5.0', ' 5') that are dropped.
     rows = [(i, ["5", "1", "2", "3", "3", "4", "5.0", " 5"][i % 8], "t") for i in range(200)]
     df = label_sentiment(_reviews(spark, rows))
-    for bucket_rows in (1_000_000, 3):
-        got = {r["line_id"] for r in balance_classes(df, "label", 0, 1, ["rating", "line_id"], "line_id", bucket_rows).collect()}
+    for ranges in (4096, 3):
+        got = {r["line_id"] for r in balance_classes(df, "label", 0, 1, ["rating", "line_id"], "line_id", ranges).collect()}
         assert got == _brute_balance(rows)
 
 
-def test_balance_with_hot_rating_and_buckets(spark):
-    # One rating holds most negative rows; buckets of 7 rows split it by id ranges.
+def test_balance_with_hot_rating(spark):
+    # One rating holds most negative rows; its cut-off id is found in 7 ranges at a time.
     rows = [(i, "5" if i % 5 == 0 else ("1" if i % 3 else "2"), "t") for i in range(500)]
     df = label_sentiment(_reviews(spark, rows))
     got = balance_classes(df, "label", 0, 1, ["rating", "line_id"], "line_id", 7).collect()
