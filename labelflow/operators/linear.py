@@ -35,6 +35,11 @@ class LinearModel:
     iterations: int = 0
     loss_history: list[float] = field(default_factory=list)
     threshold: float | None = None
+    kept: dict[int, np.ndarray] = field(default_factory=dict)
+
+    def weights_after(self, steps: int) -> np.ndarray:
+        """Weights after that many steps, or the last ones if training stopped before."""
+        return self.kept[steps] if steps in self.kept else self.weights
 
     @property
     def num_features(self) -> int:
@@ -125,6 +130,7 @@ def fit_logistic_gd(
     step: float = 1.0,
     reg: float = 0.01,
     tol: float = 0.001,
+    keep_steps: tuple[int, ...] = (),
 ) -> LinearModel:
     """Binary logistic regression with an L2 penalty, no intercept.
 
@@ -133,7 +139,8 @@ def fit_logistic_gd(
     and, when it carries it, ``label`` (otherwise labels are joined from
     ``rows``); null-bucket rows for empty documents are ignored, and they
     still count in the mean.  ``loss_history[t-1]`` is the mean log loss at the weights
-    before step t plus ``reg/2·‖w‖²``.
+    before step t plus ``reg/2·‖w‖²``.  The weights after each of ``keep_steps``
+    stay available through ``weights_after``.
     """
     spark = rows.sparkSession
     features = long.where(F.col("bucket").isNotNull())
@@ -152,6 +159,7 @@ def fit_logistic_gd(
     w = np.zeros(num_features)
     history: list[float] = []
     done = 0
+    kept: dict[int, np.ndarray] = {}
     if n == 0:
         train.unpersist()
         return LinearModel(w, 0.0, 0, history, 0.5)
@@ -185,10 +193,12 @@ def fit_logistic_gd(
         delta = new - w
         w = new
         done = t
+        if t in keep_steps:
+            kept[t] = w
         if t > 1 and _converged(delta, w, tol):
             break
     train.unpersist()
-    return LinearModel(w, 0.0, done, history, 0.5)
+    return LinearModel(w, 0.0, done, history, 0.5, kept)
 
 
 def sparse_margin(long: DataFrame, model: LinearModel, keys: tuple[str, ...] = ("id",)) -> DataFrame:
