@@ -9,6 +9,7 @@ with the number of classes, and groups per document.
 
 from __future__ import annotations
 
+import json
 import math
 from dataclasses import dataclass
 
@@ -110,12 +111,13 @@ def _wide_table(model: NaiveBayesModel) -> DataFrame:
     return model.theta.groupBy("bucket").agg(*cols)
 
 
-def predict_naive_bayes(long: DataFrame, model: NaiveBayesModel, keys: tuple[str, ...] = ("id",)) -> DataFrame:
+def predict_naive_bayes(long: DataFrame, model: NaiveBayesModel, keys: tuple[str, ...] = ("id",), digits: int | None = None) -> DataFrame:
     """Label of the highest log posterior for every document of ``long``.
 
     ``long`` is ``(id, bucket, value)``; a document with only a null-bucket
     row scores by its priors.  score_c = log_prior_c + Σ_j x_j·log_theta_cj,
-    with unseen pairs at log_unseen_c; ties go to the smallest label.  Output:
+    with unseen pairs at log_unseen_c; ties go to the smallest label, and with
+    ``digits`` scores that agree to so many decimals are ties.  Output:
     ``keys`` (by default ``id``; more per-document columns may ride along),
     ``prediction`` (the original label value).
     """
@@ -129,12 +131,8 @@ def predict_naive_bayes(long: DataFrame, model: NaiveBayesModel, keys: tuple[str
         F.sum(x * F.coalesce(F.col(f"_d{i}"), F.lit(0.0))).alias(f"_s{i}") for i in range(k)
     ]
     per_doc = joined.groupBy(*keys).agg(*aggs)
-    scores = F.array(
-        *[
-            F.lit(p) + F.col("_x") * F.lit(u) + F.col(f"_s{i}")
-            for i, (p, u) in enumerate(zip(model.log_prior, model.log_unseen))
-        ]
-    )
+    scores = [F.lit(p) + F.col("_x") * F.lit(u) + F.col(f"_s{i}") for i, (p, u) in enumerate(zip(model.log_prior, model.log_unseen))]
+    scores = F.array(*[s if digits is None else F.round(s, digits) for s in scores])
     labels = F.array(*[F.lit(float(c)) for c in model.labels])
     best = F.array_position(F.col("_scores"), F.array_max("_scores"))
     return per_doc.select(*keys, scores.alias("_scores")).select(
@@ -142,13 +140,16 @@ def predict_naive_bayes(long: DataFrame, model: NaiveBayesModel, keys: tuple[str
     )
 
 
-def model_from_tables(spark: SparkSession, theta: DataFrame, params: dict) -> NaiveBayesModel:
-    """Rebuild a model from its stored theta table and parameters."""
-    return NaiveBayesModel(
-        [float(x) for x in params["labels"]],
-        [float(x) for x in params["log_prior"]],
-        [float(x) for x in params["log_unseen"]],
-        theta,
-        int(params["num_features"]),
-        float(params["smoothing"]),
-    )
+def save_naive_bayes(model: NaiveBayesModel, path: str, **notes: float) -> None:
+    """Write the model's theta table and parameters, and any ``notes``, under ``path``."""
+    names = ("labels", "log_prior", "log_unseen", "num_features", "smoothing")
+    params = json.dumps({name: getattr(model, name) for name in names} | notes)
+    model.theta.write.mode("overwrite").parquet(f"{path}/theta")
+    model.theta.sparkSession.createDataFrame([(params,)], "params string").coalesce(1).write.mode("overwrite").json(f"{path}/params")
+
+
+def load_naive_bayes(spark: SparkSession, path: str) -> tuple[NaiveBayesModel, dict]:
+    """The model that :func:`save_naive_bayes` wrote, and its parameters with the notes."""
+    params = json.loads(spark.read.json(f"{path}/params").first()["params"])
+    theta = spark.read.parquet(f"{path}/theta")
+    return NaiveBayesModel(params["labels"], params["log_prior"], params["log_unseen"], theta, params["num_features"], params["smoothing"]), params

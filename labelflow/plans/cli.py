@@ -5,6 +5,11 @@
 The job's result is written as Parquet to ``OUT_DIR/result`` and each side
 table it reports (quarantined lines, model tables, metrics) to
 ``OUT_DIR/<name>``; existing output is overwritten, so a rerun replaces it.
+
+Some jobs store a model in one run and others score with it later:
+
+    python -m labelflow.plans.cli train_spam_filter --input IN_DIR --model MODEL_DIR
+    python -m labelflow.plans.cli score_inbox --input IN_DIR --model MODEL_DIR --output OUT_DIR
 """
 
 from __future__ import annotations
@@ -15,7 +20,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from labelflow.plans import JobOutput, chinese_mail, districts, ingest, mail, reviews, sparse, topics, vectors
+from labelflow.plans import JobOutput, chinese_mail, districts, ingest, mail, reviews, sparse, stored_models, topic_files, topics, vectors
 
 
 def _jobs() -> dict:
@@ -42,6 +47,20 @@ def _jobs() -> dict:
     }
 
 
+def _model_jobs() -> dict:
+    """Jobs that also take a model folder; training alone has no other output."""
+    return {
+        "train_spam_filter": mail.train_and_save,
+        "score_inbox": mail.score_saved,
+        "train_murder_rates": stored_models.train_murder_rates,
+        "fill_missing_murder_rates": stored_models.fill_murder_rates_with,
+        "train_sentiment": stored_models.train_sentiment,
+        "score_unlabelled_reviews": stored_models.score_reviews_with,
+        "compare_topic_models": stored_models.compare_topic_models_job,
+        "train_topics_from_files": topic_files.train_on_files,
+    }
+
+
 def write_output(out: JobOutput, path: str) -> None:
     """Store the result and every side table under ``path``."""
     partition_by = out.notes.get("partition_by")
@@ -57,15 +76,21 @@ def write_output(out: JobOutput, path: str) -> None:
 
 
 def main(argv: list[str] | None = None) -> int:
-    jobs = _jobs()
+    jobs, model_jobs = _jobs(), _model_jobs()
     parser = argparse.ArgumentParser(description="Run a labelflow batch job.")
-    parser.add_argument("job", choices=sorted(jobs))
-    parser.add_argument("--input", required=True, help="folder holding the input tables")
-    parser.add_argument("--output", required=True, help="folder to write the result and side tables to")
+    parser.add_argument("job", choices=sorted({*jobs, *model_jobs}))
+    parser.add_argument("--input", required=True, help="folder holding the input tables or text files")
+    parser.add_argument("--model", help="folder that a training job stores its model in and a scoring job reads it from")
+    parser.add_argument("--output", help="folder to write the result and side tables to; only training jobs go without")
     args = parser.parse_args(argv)
+    if args.job in model_jobs and not args.model:
+        parser.error(f"{args.job} needs --model")
+    if not args.output and not (args.job.startswith("train_") and args.job in model_jobs):
+        parser.error(f"{args.job} needs --output")
     spark = SparkSession.builder.appName(f"labelflow-{args.job}").getOrCreate()
-    out = jobs[args.job](spark, args.input)
-    write_output(out, args.output)
+    out = model_jobs[args.job](spark, args.input, args.model) if args.job in model_jobs else jobs[args.job](spark, args.input)
+    if out is not None and args.output:
+        write_output(out if isinstance(out, JobOutput) else JobOutput(out), args.output)
     return 0
 
 

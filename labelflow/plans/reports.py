@@ -60,7 +60,7 @@ def spam_filter_by_step_count(spark: SparkSession, folder: str) -> DataFrame:
 
 def topic_top_buckets(spark: SparkSession, folder: str) -> DataFrame:
     """The hash buckets with the highest weight in each topic, with their most frequent token."""
-    features = topics.TopicFeatures(spark, folder)
+    features = topics.TopicFeatures(topics.load_topic_corpus(spark, folder))
     model = topics.fit_topic_model(features)
     rank = F.row_number().over(Window.partitionBy("label").orderBy(F.desc(F.round("log_theta", 9)), "bucket"))
     top = model.theta.withColumn("rank", rank).where(F.col("rank") <= TOP_BUCKETS)

@@ -79,7 +79,7 @@ def balance_classes(spark: SparkSession, folder: str) -> DataFrame:
     return balanced_reviews(spark, folder).select("line_id", "rating", "label")
 
 
-def _review_tokens(spark: SparkSession, folder: str, reviews: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def review_tokens(spark: SparkSession, folder: str, reviews: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     toks = prepared_tokens(spark, folder, reviews.select("line_id", *keep, "text"), "line_id", "text", keep)
     return filter_token_length_long(toks, TOKEN_LENGTH)
 
@@ -87,12 +87,12 @@ def _review_tokens(spark: SparkSession, folder: str, reviews: DataFrame, keep: t
 def filter_token_length(spark: SparkSession, folder: str) -> DataFrame:
     """Segmented, stop-word-free review tokens of the configured exact length."""
     reviews = load_rated_reviews(spark, folder).repartition(F.col("line_id"))
-    return collect_tokens(_review_tokens(spark, folder, reviews), "line_id")
+    return collect_tokens(review_tokens(spark, folder, reviews), "line_id")
 
 
 def sentiment_features_job(spark: SparkSession, folder: str) -> JobOutput:
     kept = balanced_reviews(spark, folder).repartition(F.col("line_id"))
-    tokens = _review_tokens(spark, folder, kept, ("label",)).select("id", "label", "token")
+    tokens = review_tokens(spark, folder, kept, ("label",)).select("id", "label", "token")
     counts = hashing_tf_long(tokens, NUM_FEATURES, ("label",))
     return JobOutput(to_arrays(counts, "line_id", "buckets", "counts", keep=("label",)))
 
@@ -106,7 +106,7 @@ def sentiment_classifier_job(spark: SparkSession, folder: str) -> JobOutput:
     """Naive Bayes on the balanced review features, 80/20 split by line id."""
     kept = balanced_reviews(spark, folder).withColumn("label", F.col("label").cast("double"))
     kept = kept.repartition(F.col("line_id"))
-    tokens = _review_tokens(spark, folder, kept, ("label",)).select("id", "label", "token")
+    tokens = review_tokens(spark, folder, kept, ("label",)).select("id", "label", "token")
     counts = hashing_tf_long(tokens, NUM_FEATURES, ("label",))
     u = split_unit(F.col("id"), SEED)
     rows = kept.select(F.col("line_id").alias("id"), "label")

@@ -9,8 +9,6 @@ inside the line-id partitions; only per-bucket sums are exchanged.
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +16,7 @@ from labelflow.functions.hashing import DEFAULT_NUM_FEATURES, side_of, split_uni
 from labelflow.functions.text import java_split
 from labelflow.operators.features import apply_idf, fit_idf, hashing_tf, to_arrays
 from labelflow.operators.metrics import accuracy_by, confusion_counts
-from labelflow.operators.naive_bayes import NaiveBayesModel, fit_naive_bayes, model_from_tables, predict_naive_bayes
+from labelflow.operators.naive_bayes import NaiveBayesModel, fit_naive_bayes, load_naive_bayes, predict_naive_bayes, save_naive_bayes
 from labelflow.operators.text import tokenize
 from labelflow.plans import JobOutput
 from labelflow.plans.sql_text import WHITESPACE_CLASS as _WS, finite as _finite, java_split as _split, split_unit as _unit, token_bucket as _bucket
@@ -80,15 +78,12 @@ class TopicFeatures:
 
     Documents are checkpointed once, partitioned by line id; their label and
     side ride along in every per-document group-by, so counting, weighting,
-    fitting and scoring need no join back to the documents.
+    fitting and scoring need no join back to the documents.  ``docs`` has
+    ``line_id, label, text``; a line id may be any value that names one line.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        loaded = load_topic_corpus_job(spark, folder)
-        self.quarantine = loaded.tables["quarantine"]
-        self.docs = materialize(
-            _with_side(loaded.result).select("line_id", "label", "side", "text"), partition_by="line_id"
-        )
+    def __init__(self, docs: DataFrame):
+        self.docs = materialize(_with_side(docs).select("line_id", "label", "side", "text"), partition_by="line_id")
         counts = _term_counts(self.docs, ("label", "side"))
         self.num_train = self.docs.where(F.col("side") == "train").count()
         self.idf = materialize(fit_idf(counts.where(F.col("side") == "train"), self.num_train))
@@ -107,28 +102,30 @@ def fit_topic_model(feats: TopicFeatures) -> NaiveBayesModel:
     return fit_naive_bayes(feats.rows("train"), feats.long("train"), NUM_FEATURES, 1.0)
 
 
-def _score(feats: TopicFeatures, model: NaiveBayesModel) -> DataFrame:
+def score_topics(feats: TopicFeatures, model: NaiveBayesModel) -> DataFrame:
+    """``line_id, label, prediction`` of the test side."""
     pred = predict_naive_bayes(feats.long("test"), model, keys=("id", "label"))
     return pred.select(F.col("id").alias("line_id"), "label", "prediction")
 
 
 def fit_idf_table(spark: SparkSession, folder: str) -> DataFrame:
     """IDF per bucket from the training side, with the document count."""
-    return TopicFeatures(spark, folder).idf
+    return TopicFeatures(load_topic_corpus(spark, folder)).idf
 
 
 def apply_idf_table(spark: SparkSession, folder: str) -> DataFrame:
     """``line_id, bucket, tf, weight`` for every document, test included."""
-    feats = TopicFeatures(spark, folder)
+    feats = TopicFeatures(load_topic_corpus(spark, folder))
     return feats.weights.where(F.col("bucket").isNotNull()).select(
         F.col("id").alias("line_id"), "bucket", "tf", F.col("value").alias("weight")
     )
 
 
 def tfidf_features_job(spark: SparkSession, folder: str) -> JobOutput:
-    feats = TopicFeatures(spark, folder)
+    loaded = load_topic_corpus_job(spark, folder)
+    feats = TopicFeatures(loaded.result)
     table = to_arrays(feats.weights, "line_id", "buckets", "weights", keep=("label", "side"))
-    return JobOutput(table, {"idf": feats.idf, "quarantine": feats.quarantine})
+    return JobOutput(table, {**loaded.tables, "idf": feats.idf})
 
 
 def tfidf_features(spark: SparkSession, folder: str) -> DataFrame:
@@ -137,13 +134,10 @@ def tfidf_features(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def classify_topics_job(spark: SparkSession, folder: str) -> JobOutput:
-    feats = TopicFeatures(spark, folder)
-    model = fit_topic_model(feats)
-    scored = _score(feats, model)
-    return JobOutput(
-        scored,
-        {"quarantine": feats.quarantine, "idf": feats.idf, "per_topic": accuracy_by(scored, "label")},
-    )
+    loaded = load_topic_corpus_job(spark, folder)
+    feats = TopicFeatures(loaded.result)
+    scored = score_topics(feats, fit_topic_model(feats))
+    return JobOutput(scored, {**loaded.tables, "idf": feats.idf, "per_topic": accuracy_by(scored, "label")})
 
 
 def classify_topics(spark: SparkSession, folder: str) -> DataFrame:
@@ -163,31 +157,19 @@ def evaluate_topic_classifier(spark: SparkSession, folder: str) -> DataFrame:
 
 def save_topic_model(model: NaiveBayesModel, idf: DataFrame, num_docs: int, path: str) -> None:
     """Write the model's theta and IDF tables and its parameters under ``path``."""
-    spark = idf.sparkSession
-    params = {
-        "labels": model.labels,
-        "log_prior": model.log_prior,
-        "log_unseen": model.log_unseen,
-        "num_features": model.num_features,
-        "smoothing": model.smoothing,
-        "num_docs": int(num_docs),
-    }
-    model.theta.write.mode("overwrite").parquet(f"{path}/theta")
+    save_naive_bayes(model, path, num_docs=int(num_docs))
     idf.write.mode("overwrite").parquet(f"{path}/idf")
-    spark.createDataFrame([(json.dumps(params),)], "params string").coalesce(1).write.mode("overwrite").json(f"{path}/params")
 
 
 def load_topic_model(spark: SparkSession, path: str) -> tuple[NaiveBayesModel, DataFrame, int]:
     """Read back what :func:`save_topic_model` wrote."""
-    params = json.loads(spark.read.json(f"{path}/params").first()["params"])
-    theta = spark.read.parquet(f"{path}/theta")
-    idf = spark.read.parquet(f"{path}/idf")
-    return model_from_tables(spark, theta, params), idf, int(params["num_docs"])
+    model, params = load_naive_bayes(spark, path)
+    return model, spark.read.parquet(f"{path}/idf"), params["num_docs"]
 
 
 def save_and_load_model(spark: SparkSession, folder: str) -> DataFrame:
     """Fit, store, reload, then score the test lines with the reloaded model."""
-    feats = TopicFeatures(spark, folder)
+    feats = TopicFeatures(load_topic_corpus(spark, folder))
     model = fit_topic_model(feats)
     path = scratch_path(spark, "topic-model")
     save_topic_model(model, feats.idf, feats.num_train, path)

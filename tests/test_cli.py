@@ -22,3 +22,12 @@ def test_token_table_is_partitioned_by_folder(spark, data_root, tmp_path):
     assert main(["segment_mail_corpus", "--input", os.path.join(data_root, "sf0.001"), "--output", out]) == 0
     parts = sorted(p for p in os.listdir(f"{out}/result") if p.startswith("folder="))
     assert parts == ["folder=inbox", "folder=normal", "folder=spam"]
+
+
+def test_landing_mail_again_replaces_the_table(spark, data_root, tmp_path):
+    out, folder = str(tmp_path / "mail"), os.path.join(data_root, "sf0.001")
+    for _ in range(2):
+        assert main(["ingest_mail_lines", "--input", folder, "--output", out]) == 0
+    assert any(p.startswith("lang=") for p in os.listdir(f"{out}/result"))
+    landed = spark.read.parquet(f"{out}/result")
+    assert landed.count() == spark.read.parquet(f"{folder}/mail_lines.parquet").select("line_id").distinct().count()
