@@ -172,12 +172,12 @@ def filter_token_length_long(tokens: DataFrame, length: int = 0) -> DataFrame:
     return tokens.withColumn("token", F.when(F.length("token") == length, F.col("token")))
 
 
-def collect_tokens(tokens: DataFrame, id_col: str = "id", out: str = "tokens") -> DataFrame:
-    """Long tokens back to ``(id, tokens)`` in token order; no tokens gives []."""
+def collect_tokens(tokens: DataFrame, id_col: str = "id", out: str = "tokens", keep: tuple[str, ...] = ()) -> DataFrame:
+    """Long tokens back to ``(id, *keep, tokens)`` in token order; no tokens gives []."""
     item = F.when(
         F.col("token").isNotNull(), F.struct("ridx", "start", "neg_len", "token")
     )
-    return tokens.groupBy(F.col("id").alias(id_col)).agg(
+    return tokens.groupBy(F.col("id").alias(id_col), *keep).agg(
         F.transform(F.array_sort(F.collect_list(item)), lambda s: s["token"]).alias(out)
     )
 

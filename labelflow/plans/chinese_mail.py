@@ -92,8 +92,7 @@ def segment_mail_corpus_job(spark: SparkSession, folder: str) -> JobOutput:
     text = F.coalesce(F.col("body"), F.lit(""))
     text = F.when(F.col("folder") == "spam", delete_literal(text, BULLET_TAB)).otherwise(text)
     cleaned = lines.select("line_id", "folder", text.alias("text"))
-    tokens = collect_tokens(prepared_tokens(spark, folder, cleaned, "line_id", "text"), "line_id")
-    table = cleaned.select("line_id", "folder").join(tokens, "line_id")
+    table = collect_tokens(prepared_tokens(spark, folder, cleaned, "line_id", "text", ("folder",)), "line_id", keep=("folder",))
     return JobOutput(table, {}, {"partition_by": ["folder"]})
 
 

@@ -46,6 +46,12 @@ def test_per_document_steps_reuse_the_dedup_partitioning(spark, data_root):
     assert len(exchanges) == 1 and "hashpartitioning(line_id" in exchanges[0]
 
 
+def test_token_table_reads_and_shuffles_mail_once(spark, data_root):
+    plan = _plan(chinese_mail.segment_mail_corpus(spark, os.path.join(data_root, "sf0.001")), "simple")
+    assert plan.count("Exchange hashpartitioning(line_id") == 1
+    assert plan.count("mail_lines.parquet") == 1
+
+
 def test_line_numbers_survive_split_files(spark, tmp_path):
     # Many small splits of one file force one file across several tasks.
     rows = [("f1", i, f"line {i} " + "x" * (i % 50)) for i in range(1, 3001)]
