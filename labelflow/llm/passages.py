@@ -9,9 +9,9 @@ string of ``length`` bytes is represented by the short gram inside it whose hash
 is smallest.  Neighbouring strings mostly share that anchor and equal strings
 always do, so one small row per anchor finds the places that can repeat:
 
-1. Anchors are counted together with a hash of the whole stretch around them.
-   Stretches that occur twice are removed on the spot, and anchors that occur
-   once are done.
+1. Anchors are counted, with the smallest and largest hash of the whole stretch
+   around them.  Anchors that occur once are done, and those that always have the
+   same stretch around them are removed with it.
 2. For anchors inside different stretches, one stretch of each kind is fetched
    and all its strings are sorted as suffixes, comparing them by prefix hashes
    and binary search (``suffix_sort``); equal neighbours are checked byte by byte.
@@ -212,16 +212,22 @@ def remove_repeated_passages(
     long_texts = texts.where(F.octet_length("text") >= length)
     anchors = long_texts.mapInArrow(_anchors(length), _ANCHORS.format(id=kind))
 
-    kinds = anchors.groupBy("anchor", "stretch").agg(F.count("*").alias("copies"), F.min(F.struct("id", "part", "first", "n", "at")).alias("one"))
-    among = kinds.groupBy("anchor").agg(F.count("*").alias("kinds"), F.sum("copies").alias("total")).where("total > 1").drop("total")
-    stored = scratch_path(spark, "repeated-anchors")
-    kinds.join(among, "anchor").write.parquet(stored)
-    kinds = spark.read.parquet(stored)
-
-    copied = anchors.join(kinds.where("copies > 1").select("anchor", "stretch"), ["anchor", "stretch"]).select("id", "part", F.col("first").alias("start"), (F.col("first") + F.col("n") + (length - 1)).alias("end"))
-
-    mixed = kinds.where("kinds > 1")
-    groups = mixed.count() // per_group + 1
+    seen = anchors.groupBy("anchor").agg(F.count("*").alias("total"), F.min("stretch").alias("low"), F.max("stretch").alias("high"))
+    seen = seen.where("total > 1").select("anchor", (F.col("low") == F.col("high")).alias("alike"))
+    path = scratch_path(spark, "repeated-anchors")
+    anchors.join(seen, "anchor").write.parquet(path)
+    anchors = spark.read.parquet(path)
+
+    differing = anchors.where("not alike")
+    kinds = differing.groupBy("anchor", "stretch").agg(F.count("*").alias("copies"), F.min(F.struct("id", "part", "first", "n", "at")).alias("one"))
+    path = scratch_path(spark, "kinds-of-stretches")
+    kinds.write.parquet(path)
+    kinds = spark.read.parquet(path)
+    copied = anchors.where("alike").unionByName(differing.join(kinds.where("copies > 1").select("anchor", "stretch"), ["anchor", "stretch"]))
+    copied = copied.select("id", "part", F.col("first").alias("start"), (F.col("first") + F.col("n") + (length - 1)).alias("end"))
+
+    mixed = kinds.join(kinds.groupBy("anchor").agg(F.count("*").alias("kinds")), "anchor")
+    groups = kinds.count() // per_group + 1
     wanted = mixed.groupBy("one.id", "one.part").agg(
         F.collect_list(F.struct("anchor", "one.first", "one.n", "one.at", (F.col("copies") == 1).alias("open"), (F.col("kinds") > per_group).alias("crowded"))).alias("wanted")
     )
