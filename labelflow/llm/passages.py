@@ -214,6 +214,10 @@ def remove_repeated_passages(
 
     seen = anchors.groupBy("anchor").agg(F.count("*").alias("total"), F.min("stretch").alias("low"), F.max("stretch").alias("high"))
     seen = seen.where("total > 1").select("anchor", (F.col("low") == F.col("high")).alias("alike"))
+    # Stored, so that the join below starts from plain tables and Spark can split an anchor that many places share.
+    path = scratch_path(spark, "anchors-seen-twice")
+    seen.write.parquet(path)
+    seen = spark.read.parquet(path)
     path = scratch_path(spark, "repeated-anchors")
     anchors.join(seen, "anchor").write.parquet(path)
     anchors = spark.read.parquet(path)
