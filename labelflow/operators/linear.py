@@ -16,11 +16,12 @@ as a vector of at most ``num_features`` values and go out with each pass.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labelflow.session import materialize
@@ -122,6 +123,25 @@ def predict_linear(examples: DataFrame, model: LinearModel, features_col: str =
     return examples.withColumn(out, linear_margin(features_col, model.weights, model.intercept))
 
 
+def _logistic_sums(w: np.ndarray):
+    """Per partition, the gradient's sum for each bucket at weights ``w``; bucket ``len(w)`` has the log loss."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(len(w) + 1)
+        for batch in batches:
+            y, features = batch.column("y").to_numpy(), batch.column("features")
+            doc = np.repeat(np.arange(len(y)), features.value_lengths().to_numpy())
+            bucket, value = (x.to_numpy() for x in features.flatten().flatten())
+            margin = np.bincount(doc, value * w[bucket], len(y))
+            residual = np.exp(-np.logaddexp(0.0, -margin)) - y
+            sums[:-1] += np.bincount(bucket, value * residual[doc], len(w))
+            sums[-1] += np.sum(np.logaddexp(0.0, margin) - margin * y)
+        used = np.flatnonzero(sums)
+        yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(sums[used])], ["bucket", "total"])
+
+    return add
+
+
 def fit_logistic_gd(
     rows: DataFrame,
     long: DataFrame,
@@ -138,24 +158,20 @@ def fit_logistic_gd(
     ``long`` has the document's sparse features ``id``, ``bucket``, ``value``
     and, when it carries it, ``label`` (otherwise labels are joined from
     ``rows``); null-bucket rows for empty documents are ignored, and they
-    still count in the mean.  ``loss_history[t-1]`` is the mean log loss at the weights
+    still count in the mean.  Training keeps one row per document and sums a
+    partition's gradient with array operations.  ``loss_history[t-1]`` is the mean log loss at the weights
     before step t plus ``reg/2·‖w‖²``.  The weights after each of ``keep_steps``
     stay available through ``weights_after``.
     """
-    spark = rows.sparkSession
-    features = long.where(F.col("bucket").isNotNull())
+    features = long.where("bucket is not null and value is not null")
     if "label" in long.columns:
         labelled = features.withColumn("y", F.col("label").cast("double"))
     else:
         labelled = features.join(rows.select("id", F.col("label").cast("double").alias("y")), "id")
-    train = materialize(
-        labelled.select("id", F.col("bucket").cast("int").alias("bucket"), "value", "y"),
-        partition_by="id",
-        sort_by=["id", "bucket"],
-    )
+    entry = F.struct(F.col("bucket").cast("int").alias("bucket"), F.col("value").cast("double").alias("value"))
+    train = materialize(labelled.groupBy("id", "y").agg(F.array_sort(F.collect_list(entry)).alias("features")).select("y", "features"))
     n = rows.count()
-    with_features = train.select("id").distinct().count()
-    n_empty = n - with_features
+    n_empty = n - train.count()
     w = np.zeros(num_features)
     history: list[float] = []
     done = 0
@@ -163,29 +179,12 @@ def fit_logistic_gd(
     if n == 0:
         train.unpersist()
         return LinearModel(w, 0.0, 0, history, 0.5)
-    # Per step: margin of each document (window over its buckets), the
-    # residual times each count, summed per bucket; the log loss of each
-    # document is added once, on its first bucket row.
-    doc = Window.partitionBy("id").orderBy("bucket")
-    whole_doc = doc.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    margin = F.sum(F.col("value") * F.coalesce(F.col("weight"), F.lit(0.0))).over(whole_doc).alias("m")
-    first = (F.row_number().over(doc) == 1).alias("first")
-    resid = F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("m"))) - F.col("y")
-    loss = F.greatest(F.col("m"), F.lit(0.0)) - F.col("m") * F.col("y") + F.log1p(F.exp(-F.abs(F.col("m"))))
-    sums = [
-        F.sum(resid * F.col("value")).alias("g"),
-        F.sum(F.when(F.col("first"), loss).otherwise(F.lit(0.0))).alias("l"),
-    ]
     for t in range(1, iterations + 1):
-        weights = LinearModel(w).weights_frame(spark)
-        joined = train.join(F.broadcast(weights), "bucket", "left")
-        scored = joined.select("bucket", "value", "y", margin, first)
-        parts = scored.groupBy("bucket").agg(*sums).toArrow()
-        grad = np.zeros(num_features)
-        buckets = parts.column("bucket").to_numpy(zero_copy_only=False).astype("int64")
-        grad[buckets] = parts.column("g").to_numpy(zero_copy_only=False)
-        grad /= n
-        loss_sum = float(np.sum(parts.column("l").to_numpy(zero_copy_only=False))) + n_empty * math.log(2.0)
+        parts = train.mapInArrow(_logistic_sums(w), "bucket int, total double").groupBy("bucket").agg(F.sum("total").alias("total")).toArrow()
+        sums = np.zeros(num_features + 1)
+        sums[parts.column("bucket").to_numpy()] = parts.column("total").to_numpy()
+        grad = sums[:-1] / n
+        loss_sum = float(sums[-1]) + n_empty * math.log(2.0)
         history.append(loss_sum / n + 0.5 * reg * float(w @ w))
         eta = step / math.sqrt(t)
         new = (1.0 - eta * reg) * w - eta * grad
