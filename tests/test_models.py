@@ -8,6 +8,7 @@ import os
 import numpy as np
 import pytest
 
+from labelflow.operators.linear import fit_logistic_gd
 from labelflow.plans import chinese_mail, districts, mail, sparse, vectors
 from labelflow.streaming import mail_streams
 from tests import brute
@@ -286,3 +287,11 @@ def test_spam_filter_quality(spark, small):
         assert got[c]["support"] == sup
         assert got[c]["precision"] == (tp / pred if pred else None)
         assert got[c]["recall"] == (tp / sup if sup else None)
+
+
+def test_logistic_training_counts_documents_without_features(spark):
+    rows = spark.createDataFrame([(1, 1), (2, 0)], "id long, label int")
+    features = spark.createDataFrame([(1, 0, 2.0), (1, 1, None), (2, None, None)], "id long, bucket int, value double")
+    # At weight 0 the only gradient is (0.5 - 1) * 2, over two documents.
+    assert fit_logistic_gd(rows, features, 2, iterations=1).weights.tolist() == [0.5, 0.0]
+    assert fit_logistic_gd(rows, features.limit(0), 2, iterations=1).weights.tolist() == [0.0, 0.0]
