@@ -15,6 +15,9 @@ always do, so one small row per anchor finds the places that can repeat:
 2. For anchors inside different stretches, one stretch of each kind is fetched
    and all its strings are sorted as suffixes, comparing them by prefix hashes
    and binary search (``suffix_sort``); equal neighbours are checked byte by byte.
+   An anchor with very many kinds of stretches does not fit one task.  Its strings
+   are counted by two hashes first, two of each that recurs are sorted, and what
+   the sort confirms is joined back to all places of the string.
 3. The removed ranges go back to their texts.
 """
 
@@ -32,7 +35,7 @@ from labelflow.llm.suffix_sort import PrefixHashes, repeated
 from labelflow.session import scratch_path
 
 #: Stretches sorted together in one task.  An anchor with more kinds of
-#: stretches than this is dealt out string by string instead.
+#: stretches than this has its strings counted before two of each are sorted.
 STRETCHES_PER_GROUP = 8_000
 
 _ANCHORS = "anchor long, stretch long, id {id}, part int, first int, n int, at int"
@@ -91,39 +94,33 @@ def _anchors(length: int):
     return find
 
 
+def _wanted(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+    """Row of the text, anchor, first string, number of strings, distance to the anchor and openness of each wanted stretch."""
+    wanted = batch.column("wanted")
+    text = np.repeat(np.arange(batch.num_rows), np.diff(wanted.offsets.to_numpy()))
+    return text, *(x.to_numpy(zero_copy_only=False) for x in wanted.flatten().flatten())
+
+
 def _fetch(length: int, groups: int):
-    """Cut the wanted stretches out of their texts; those of crowded anchors string by string."""
+    """Cut the wanted stretches out of their texts."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in flat.chunks(batches, "text"):
             data, offsets = flat.utf8(batch.column("text"))
-            wanted = batch.column("wanted")
-            text = np.repeat(np.arange(batch.num_rows), np.diff(wanted.offsets.to_numpy()))
-            anchor, first, n, at, open_, crowded = (x.to_numpy(zero_copy_only=False) for x in wanted.flatten().flatten())
-            start = offsets[text] + first
-            bucket = anchor % groups
-            if crowded.any():
-                each = np.where(crowded, n, 1)
-                row = np.repeat(np.arange(len(n)), each)
-                step = np.arange(len(row)) - np.repeat(np.cumsum(each) - each, each)
-                text, anchor, open_, crowded = text[row], anchor[row], open_[row], crowded[row]
-                first, start, at = first[row] + step, start[row] + step, at[row] - step
-                n = np.where(crowded, 1, n[row])
-                own = flat.keys(data, start, np.full(len(start), length)).view(np.int64) % groups
-                bucket = np.where(crowded, own, bucket[row])
-            size = n + length - 1
+            text, anchor, first, n, at, open_ = _wanted(batch)
+            start, size = offsets[text] + first, n + length - 1
             for i in range(0, len(n), 10_000):
                 part = slice(i, i + 10_000)
                 ends = np.concatenate([[0], np.cumsum(size[part])]).astype(np.int32)
                 bytes_ = pa.Array.from_buffers(pa.binary(), len(ends) - 1, [None, pa.py_buffer(ends), pa.py_buffer(flat.gather(data, start[part], size[part]))])
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array(bucket[part]),
+                        pa.array(anchor[part] % groups),
                         pa.array(anchor[part]),
                         batch.column("id").take(pa.array(text[part])),
                         batch.column("part").take(pa.array(text[part])),
-                        pa.array(first[part].astype(np.int32)),
-                        pa.array(at[part].astype(np.int32)),
+                        pa.array(first[part]),
+                        pa.array(at[part]),
                         pa.array(open_[part]),
                         bytes_,
                     ],
@@ -133,6 +130,31 @@ def _fetch(length: int, groups: int):
     return cut
 
 
+def _strings(length: int):
+    """Every string of the wanted stretches as two independent hashes, without its bytes."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in flat.chunks(batches, "text"):
+            data, offsets = flat.utf8(batch.column("text"))
+            text, _, first, n, _, open_ = _wanted(batch)
+            row = np.repeat(np.arange(len(n)), n)
+            first = first[row] + np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n)
+            text, start = text[row], offsets[text[row]] + first
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(flat.keys(data, start, np.full(len(start), length)).view(np.int64)),
+                    pa.array(PrefixHashes(data).of(start, length).view(np.int64)),
+                    batch.column("id").take(pa.array(text)),
+                    batch.column("part").take(pa.array(text)),
+                    pa.array(first.astype(np.int32)),
+                    pa.array(open_[row]),
+                ],
+                ["string", "check", "id", "part", "first", "open"],
+            )
+
+    return find
+
+
 def _sort(length: int):
     """Ranges of the open stretches whose strings occur in another stretch as well."""
 
@@ -159,7 +181,7 @@ def _sort(length: int):
         first = table["first"].to_numpy()[row[hit]] + step[hit]
         rows = pa.array(row[hit])
         end = first + (last - hit) + length
-        return pa.table({"id": table["id"].take(rows), "part": table["part"].take(rows), "start": pa.array(first.astype(np.int32)), "end": pa.array(end.astype(np.int32))})
+        return pa.table({"anchor": table["anchor"].take(rows), "id": table["id"].take(rows), "part": table["part"].take(rows), "start": pa.array(first.astype(np.int32)), "end": pa.array(end.astype(np.int32))})
 
     return find
 
@@ -230,14 +252,41 @@ def remove_repeated_passages(
     copied = anchors.where("alike").unionByName(differing.join(kinds.where("copies > 1").select("anchor", "stretch"), ["anchor", "stretch"]))
     copied = copied.select("id", "part", F.col("first").alias("start"), (F.col("first") + F.col("n") + (length - 1)).alias("end"))
 
-    mixed = kinds.join(kinds.groupBy("anchor").agg(F.count("*").alias("kinds")), "anchor")
-    groups = kinds.count() // per_group + 1
-    wanted = mixed.groupBy("one.id", "one.part").agg(
-        F.collect_list(F.struct("anchor", "one.first", "one.n", "one.at", (F.col("copies") == 1).alias("open"), (F.col("kinds") > per_group).alias("crowded"))).alias("wanted")
-    )
-    stretches = long_texts.join(wanted, _same(long_texts, wanted)).select(long_texts["id"], long_texts["part"], "text", "wanted")
-    stretches = stretches.mapInArrow(_fetch(length, groups), f"bucket long, anchor long, id {kind}, part int, first int, at int, open boolean, bytes binary")
-    sorted_ = stretches.groupBy("bucket").applyInArrow(_sort(length), f"id {kind}, part int, start int, end int")
+    path = scratch_path(spark, "crowded-anchors")
+    kinds.groupBy("anchor").count().where(F.col("count") > per_group).select("anchor").write.parquet(path)
+    crowded = F.broadcast(spark.read.parquet(path))
+    stretch = F.struct("anchor", "one.first", "one.n", "one.at", (F.col("copies") == 1).alias("open"))
+    place = ["id", "part", "start", "end"]
+
+    def inside(wanted: DataFrame) -> DataFrame:
+        """The texts of the wanted stretches, each with a list of them."""
+        wanted = wanted.groupBy("id", "part").agg(F.collect_list("stretch").alias("wanted"))
+        return long_texts.join(wanted, _same(long_texts, wanted)).select(long_texts["id"], long_texts["part"], "text", "wanted")
+
+    def sort(wanted: DataFrame, groups: int) -> DataFrame:
+        stretches = inside(wanted).mapInArrow(_fetch(length, groups), f"bucket long, anchor long, id {kind}, part int, first int, at int, open boolean, bytes binary")
+        return stretches.groupBy("bucket").applyInArrow(_sort(length), f"anchor long, id {kind}, part int, start int, end int")
+
+    few = kinds.join(crowded, "anchor", "left_anti").select("one.id", "one.part", stretch.alias("stretch"))
+    sorted_ = sort(few, kinds.count() // per_group + 1).select(place)
+
+    if not crowded.isEmpty():
+        many = kinds.join(crowded, "anchor", "left_semi").select("one.id", "one.part", stretch.alias("stretch"))
+        path = scratch_path(spark, "crowded-strings")
+        inside(many).mapInArrow(_strings(length), f"string long, check long, id {kind}, part int, first int, open boolean").write.parquet(path)
+        strings = spark.read.parquet(path)
+        where = F.struct("id", "part", "first")
+        twice = strings.groupBy("string", "check").agg(F.count("*").alias("n"), F.min(where).alias("low"), F.max(where).alias("high")).where("n > 1")
+        path = scratch_path(spark, "recurring-strings")
+        twice.write.parquet(path)
+        twice = spark.read.parquet(path)
+        # Each of the two is a stretch of one string, and its hash stands for the anchor.
+        two = twice.select("string", F.explode(F.array("low", "high")).alias("one"))
+        one = F.struct(F.col("string").alias("anchor"), "one.first", F.lit(1).alias("n"), F.lit(0).alias("at"), F.lit(True).alias("open"))
+        equal = sort(two.select("one.id", "one.part", one.alias("stretch")), 2 * twice.count() // per_group + 1)
+        equal = twice.join(equal.select(F.col("anchor").alias("string")), "string", "left_semi").select("string", "check")
+        again = strings.where("open").join(equal, ["string", "check"])
+        sorted_ = sorted_.unionByName(again.select("id", "part", F.col("first").alias("start"), (F.col("first") + length).alias("end")))
 
     spans = copied.unionByName(sorted_).groupBy("id", "part").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     none = F.array().cast("array<struct<start:int,end:int>>")

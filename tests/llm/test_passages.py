@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import random
+import uuid
 from collections import Counter
 
 import numpy as np
 import pytest
+from labelflow.llm import passages
 from labelflow.llm.passages import remove_repeated_passages
 from labelflow.llm.suffix_sort import repeated
 
@@ -63,3 +65,25 @@ def test_suffixes_repeat_only_inside_their_group():
     strings = [(int(g), data[s : s + 9].tobytes()) for g, s in zip(groups, starts, strict=True)]
     seen = Counter(strings)
     assert repeated(data, starts, groups, 9).tolist() == [seen[s] > 1 for s in strings]
+
+
+def test_common_passage_is_sorted_in_small_groups(spark, monkeypatch, tmp_path):
+    # Made-up letters: one passage between texts that differ, as a licence or a cookie notice is.
+    pick = random.Random(8)
+    letters = lambda n: "".join(pick.choice("abcdefgh ") for _ in range(n))
+    passage = letters(60)
+    texts = [letters(40) + passage + letters(40) for _ in range(400)]
+    plain = passages._sort
+
+    def noted(length):
+        def find(table):
+            (tmp_path / f"{table.num_rows}-{uuid.uuid4().hex}").touch()
+            return plain(length)(table)
+
+        return find
+
+    monkeypatch.setattr(passages, "_sort", noted)
+    rows = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], SCHEMA)
+    got = remove_repeated_passages(rows, 24, per_group=20).collect()
+    assert {(r.doc_id, *r.passages[:3], bytes(r.passages.kept)) for r in got} == {(i, *e) for i, e in enumerate(expected(texts, 24))}
+    assert max(int(f.name.split("-")[0]) for f in tmp_path.iterdir()) < 200
