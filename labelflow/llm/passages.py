@@ -31,6 +31,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labelflow.llm import flat
+from labelflow.llm.identity import digest
 from labelflow.llm.suffix_sort import PrefixHashes, repeated
 from labelflow.session import scratch_path
 
@@ -38,7 +39,7 @@ from labelflow.session import scratch_path
 #: stretches than this has its strings counted before two of each are sorted.
 STRETCHES_PER_GROUP = 8_000
 
-_ANCHORS = "anchor long, stretch long, id {id}, part int, first int, n int, at int"
+_ANCHORS = "anchor long, stretch long, id long, part long, first int, n int, at int"
 _CUT = "n_bytes long, n_removed long, n_spans long, kept binary"
 
 
@@ -209,7 +210,7 @@ def _cut(text: pa.Array, spans: pa.Array, whole_characters: bool) -> pa.Array:
 
 
 def _same(left: DataFrame, right: DataFrame) -> Column:
-    return left["id"].eqNullSafe(right["id"]) & (left["part"] == right["part"])
+    return (left["id"] == right["id"]) & (left["part"] == right["part"])
 
 
 def remove_repeated_passages(
@@ -227,12 +228,13 @@ def remove_repeated_passages(
     * All columns come back as they were; one that is called ``into`` is replaced.
     """
     spark = documents.sparkSession
-    kind = documents.schema[id_column].dataType.simpleString()
     text = F.coalesce(F.col(f"`{text_column}`"), F.lit(""))
-    rows = documents.select(F.col(f"`{id_column}`").alias("id"), F.hash(text).alias("part"), F.struct("*").alias("row"))
-    texts = documents.select(F.col(f"`{id_column}`").alias("id"), F.hash(text).alias("part"), text.alias("text"))
+    # Both halves of one digest stand for a row, so that neither a missing nor a shared id mixes up two texts.
+    id_, part = digest(F.col(f"`{id_column}`"), text)
+    rows = documents.select(id_.alias("id"), part.alias("part"), F.struct("*").alias("row"))
+    texts = documents.select(id_.alias("id"), part.alias("part"), text.alias("text"))
     long_texts = texts.where(F.octet_length("text") >= length)
-    anchors = long_texts.mapInArrow(_anchors(length), _ANCHORS.format(id=kind))
+    anchors = long_texts.mapInArrow(_anchors(length), _ANCHORS)
 
     seen = anchors.groupBy("anchor").agg(F.count("*").alias("total"), F.min("stretch").alias("low"), F.max("stretch").alias("high"))
     seen = seen.where("total > 1").select("anchor", (F.col("low") == F.col("high")).alias("alike"))
@@ -264,8 +266,8 @@ def remove_repeated_passages(
         return long_texts.join(wanted, _same(long_texts, wanted)).select(long_texts["id"], long_texts["part"], "text", "wanted")
 
     def sort(wanted: DataFrame, groups: int) -> DataFrame:
-        stretches = inside(wanted).mapInArrow(_fetch(length, groups), f"bucket long, anchor long, id {kind}, part int, first int, at int, open boolean, bytes binary")
-        return stretches.groupBy("bucket").applyInArrow(_sort(length), f"anchor long, id {kind}, part int, start int, end int")
+        stretches = inside(wanted).mapInArrow(_fetch(length, groups), "bucket long, anchor long, id long, part long, first int, at int, open boolean, bytes binary")
+        return stretches.groupBy("bucket").applyInArrow(_sort(length), "anchor long, id long, part long, start int, end int")
 
     few = kinds.join(crowded, "anchor", "left_anti").select("one.id", "one.part", stretch.alias("stretch"))
     sorted_ = sort(few, kinds.count() // per_group + 1).select(place)
@@ -273,7 +275,7 @@ def remove_repeated_passages(
     if not crowded.isEmpty():
         many = kinds.join(crowded, "anchor", "left_semi").select("one.id", "one.part", stretch.alias("stretch"))
         path = scratch_path(spark, "crowded-strings")
-        inside(many).mapInArrow(_strings(length), f"string long, check long, id {kind}, part int, first int, open boolean").write.parquet(path)
+        inside(many).mapInArrow(_strings(length), "string long, check long, id long, part long, first int, open boolean").write.parquet(path)
         strings = spark.read.parquet(path)
         where = F.struct("id", "part", "first")
         twice = strings.groupBy("string", "check").agg(F.count("*").alias("n"), F.min(where).alias("low"), F.max(where).alias("high")).where("n > 1")

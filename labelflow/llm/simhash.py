@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from labelflow.llm import flat
 from labelflow.llm.components import components
 from labelflow.llm.gray_index import linked
+from labelflow.llm.identity import digest
 from labelflow.session import scratch_path
 
 #: Most fingerprints with a common part that one task compares.
@@ -127,9 +128,9 @@ def _grouped(documents: DataFrame, id_column: str, text_column: str, size: int,
     spark = documents.sparkSession
     text = F.coalesce(F.col(f"`{text_column}`"), F.lit(""))
     kind = documents.schema[id_column].dataType.simpleString()
-    rows = documents.select(F.col(f"`{id_column}`").alias("id"), F.hash(text).alias("part"), text.alias("text"))
+    rows = documents.select(F.col(f"`{id_column}`").alias("id"), F.struct(*digest(text)).alias("part"), text.alias("text"))
     path = scratch_path(spark, "fingerprints")
-    rows.mapInArrow(_fingerprints(size), f"id {kind}, part int, code long").write.parquet(path)
+    rows.mapInArrow(_fingerprints(size), f"id {kind}, part struct<col1:long,col2:long>, code long").write.parquet(path)
     rows = spark.read.parquet(path)
     codes = rows.groupBy("code").agg(F.min(F.struct(F.isnull("id").alias("unnamed"), "id", "part")).alias("one"))
     roots = components(links(codes, bits, share))
@@ -159,6 +160,6 @@ def drop_near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_c
     """
     found = _grouped(documents, id_column, text_column, size, bits, share)
     first = found.where(F.col("id").eqNullSafe(F.col("one.id")) & (F.col("part") == F.col("one.part"))).select("id", "part").distinct()
-    rows = documents.select(F.col(f"`{id_column}`").alias("id"), F.hash(F.coalesce(F.col(f"`{text_column}`"), F.lit(""))).alias("part"), F.struct("*").alias("row"))
+    rows = documents.select(F.col(f"`{id_column}`").alias("id"), F.struct(*digest(F.coalesce(F.col(f"`{text_column}`"), F.lit("")))).alias("part"), F.struct("*").alias("row"))
     kept = rows.join(first, rows["id"].eqNullSafe(first["id"]) & (rows["part"] == first["part"]), "left_semi")
     return kept.dropDuplicates(["id", "part"]).select("row.*")

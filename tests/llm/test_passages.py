@@ -54,6 +54,14 @@ def test_row_repeated_with_its_id_goes_whole(spark):
     assert sorted((r.doc_id, r.passages.n_removed) for r in got) == [(1, 60), (1, 60), (2, 0)]
 
 
+def test_passage_of_one_text_is_not_cut_out_of_another(spark):
+    # Made-up words; the first two texts have the same 32-bit hash and only the first shares a passage.
+    texts = ["06c2abb7 93f1f002 ceec1947 ee863a7c 2584c4a0 a2e4b5ee", "1d46a443 b0749417 6ef7614d 044cfd52 8b1af812 6a8537b9"]
+    texts.append(texts[0][10:45])
+    got = remove_repeated_passages(spark.createDataFrame([(None, t, None) for t in texts], SCHEMA), 24).collect()
+    assert {r.text: r.passages.n_removed for r in got} == dict(zip(texts, (35, 0, 35), strict=True))
+
+
 def test_empty_table(spark):
     assert remove_repeated_passages(spark.createDataFrame([], SCHEMA)).count() == 0
 

@@ -83,6 +83,13 @@ def test_rows_without_id_and_empty_table(spark):
     assert near_duplicate_groups(rows.limit(0)).count() == 0
 
 
+def test_different_texts_without_id_both_stay(spark):
+    # Made-up words; both texts have the same 32-bit hash.
+    texts = ["06c2abb7 93f1f002 ceec1947 ee863a7c 2584c4a0 a2e4b5ee", "1d46a443 b0749417 6ef7614d 044cfd52 8b1af812 6a8537b9"]
+    rows = spark.createDataFrame([(None, t) for t in texts], "doc_id long, text string")
+    assert sorted(r.text for r in drop_near_duplicates(rows).collect()) == texts
+
+
 def test_long_chain_is_one_component(spark):
     chain = spark.range(1, 60).selectExpr("id as a", "id + 1 as b").union(spark.createDataFrame([(100, 101)], "a long, b long"))
     got = {r.node: r.root for r in components(chain).collect()}
