@@ -11,10 +11,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def plain_host(host: Column) -> Column:
+    """A host in lower case without a leading ``www.`` and a final dot; null if nothing is left."""
+    return F.nullif(F.regexp_replace(F.lower(F.trim(host)), r"^www\.|\.$", ""), F.lit(""))
+
+
 def host_of(url: Column) -> Column:
     """Lower-case host of a URL without user, port, a leading ``www.`` and a final dot; null if there is none."""
-    host = F.regexp_extract(F.lower(F.trim(url)), r"^(?:[a-z][a-z0-9+.\-]*:)?//(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:]*)", 1)
-    return F.nullif(F.regexp_replace(host, r"^www\.|\.$", ""), F.lit(""))
+    return plain_host(F.regexp_extract(F.lower(F.trim(url)), r"^(?:[a-z][a-z0-9+.\-]*:)?//(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:]*)", 1))
 
 
 def parent_hosts(host: Column) -> Column:
@@ -30,14 +34,16 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     the entry is added, false where it is removed.  An interval includes its
     start and not its end; an entry that was never removed has a null end.  Of
     several entries of one moment a removal wins.  Repeated additions continue
-    an interval, and entries with a null in any column are ignored.
+    an interval, and entries with a null in any column are ignored.  Domains are
+    written like the hosts of captures (``plain_host``), so that differently
+    written entries of one domain share its history.
     """
-    changes = entries.where("domain is not null and category is not null and listed_at is not null and active is not null")
+    changes = entries.withColumn("domain", plain_host(F.col("domain"))).where("domain is not null and category is not null and listed_at is not null and active is not null")
     changes = changes.groupBy("domain", "category", "listed_at").agg(F.min("active").alias("active"))
     order = Window.partitionBy("domain", "category").orderBy("listed_at")
     changed = changes.withColumn("before", F.lag("active", 1, False).over(order)).where("active <> before")
     spans = changed.withColumn("until", F.lead("listed_at").over(order)).where("active")
-    return spans.select(F.lower("domain").alias("domain"), "category", F.col("listed_at").alias("since"), "until")
+    return spans.select("domain", "category", F.col("listed_at").alias("since"), "until")
 
 
 def filter_captures(captures: DataFrame, entries: DataFrame, url_column: str = "url", time_column: str = "fetched_at", allow: str = "allow", into: str = "verdict") -> DataFrame:

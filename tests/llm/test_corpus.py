@@ -138,3 +138,11 @@ def test_captures_meet_the_list_of_their_day(spark):
     got = url_filters.filter_captures(captures, entries).collect()
     assert len(got) == len(asked) and all(r.verdict.blocked == r.blocked for r in got)
     assert url_filters.filter_captures(captures, entries.limit(0)).where("verdict.blocked").count() == 0
+
+
+def test_list_domains_are_written_like_hosts(spark):
+    day = lambda n: dt.datetime(2025, 1, n)
+    entries = [("www.Bad.example.", "adult", day(1), True), ("bad.example", "adult", day(10), False)]
+    entries = spark.createDataFrame(entries, "domain string, category string, listed_at timestamp, active boolean")
+    captures = spark.createDataFrame([("http://www.bad.example/", day(n)) for n in (5, 15)], "url string, fetched_at timestamp")
+    assert {r.fetched_at.day: r.verdict.blocked for r in url_filters.filter_captures(captures, entries).collect()} == {5: True, 15: False}
