@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from labelflow.llm import flat
@@ -112,15 +112,25 @@ def _calibrate(score: np.ndarray, good: np.ndarray) -> tuple[float, float]:
 
 
 def _fit(table: pa.Table) -> pa.Table:
+    """The model as one row, or no row unless both labels occur."""
     table = table.sort_by("place").combine_chunks()
     good = table["good"].to_numpy().astype(float)
+    if len(np.unique(good)) < 2:
+        return pa.table({"weights": pa.array([], pa.binary()), "slope": pa.array([], pa.float64()), "offset": pa.array([], pa.float64())})
     lists = table["bucket"].combine_chunks()
     rows = np.repeat(np.arange(len(good)), lists.value_lengths().to_numpy())
     buckets = lists.flatten().to_numpy().astype(np.int64)
     values = table["value"].combine_chunks().flatten().to_numpy().astype(float)
     held_out = np.arange(len(good)) % 5 == 4
-    train = ~held_out[rows]
-    weights = _descend((np.cumsum(~held_out) - 1)[rows[train]], buckets[train], values[train], good[~held_out])
+    of_label = [np.flatnonzero(good == label) for label in (0, 1)]
+    # Training and calibration both need both labels; the only row of a label serves for both.
+    for own in of_label:
+        held_out[own[-1]] |= not held_out[own].any()
+    trained = ~held_out
+    for own in of_label:
+        trained[own[0]] |= not trained[own].any()
+    train = trained[rows]
+    weights = _descend((np.cumsum(trained) - 1)[rows[train]], buckets[train], values[train], good[trained])
     score = np.bincount(rows, values * weights[buckets], len(good))
     slope, offset = _calibrate(score[held_out], good[held_out])
     return pa.table({"weights": [weights[:-1].astype(np.float32).tobytes()], "slope": [slope], "offset": [offset]})
@@ -129,11 +139,18 @@ def _fit(table: pa.Table) -> pa.Table:
 def fit_quality(documents: DataFrame, labels: DataFrame, sample: int = 2000, id_column: str = "doc_id", text_column: str = "text", label_column: str = "quality") -> QualityModel | None:
     """Train on at most ``sample`` labelled documents, chosen by a hash of their id.
 
-    Labels other than 0 and 1 are ignored.  Returns None unless both occur.
+    Labels other than 0 and 1 are ignored.  The rarer label gets a twentieth of
+    the sample at least, if it has as many rows.  Returns None unless both labels
+    occur among the documents of the sample.
     Only the finished weights, half a megabyte, come to the Spark driver.
     """
     known = labels.select(F.col(f"`{id_column}`").alias("id"), F.col(f"`{label_column}`").cast("int").alias("good")).where("id is not null and good in (0, 1)")
-    chosen = known.withColumn("place", F.xxhash64("id")).orderBy("place", "id", "good").limit(sample)
+    known = known.withColumn("place", F.xxhash64("id"))
+    first = lambda rows, n: rows.orderBy("place", "id").limit(n)
+    each = [first(known.where(F.col("good") == label), sample) for label in (0, 1)]
+    rank = F.row_number().over(Window.partitionBy("good").orderBy("place", "id"))
+    chosen = each[0].unionByName(each[1]).withColumn("later", rank > max(1, sample // 20))
+    chosen = chosen.orderBy("later", "place", "id", "good").limit(sample).drop("later")
     texts = documents.select(F.col(f"`{id_column}`").alias("id"), F.col(f"`{text_column}`").alias("text"))
     rows = texts.join(F.broadcast(chosen), "id").select("good", "place", "text")
     rows = rows.mapInArrow(_frequencies, "good int, place long, bucket array<int>, value array<float>")

@@ -128,6 +128,22 @@ def test_quality_counts_and_held_out_rows(spark):
     assert quality.judge_quality(docs.limit(0), None).count() == 0
 
 
+def test_quality_needs_both_labels_and_finds_a_rare_one(spark):
+    # Made-up prose and made-up junk.
+    pick = random.Random(6)
+    word = lambda: "".join(pick.choice("aeinrst") for _ in range(pick.randrange(2, 8)))
+    texts = [" ".join(word() if i % 100 == 0 else word().upper() + "!!" for _ in range(80)) for i in range(600)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 100 == 0)) for i in range(600)], "doc_id long, quality int")
+    assert quality.fit_quality(docs, labels.where("quality = 0")) is None
+    assert quality.fit_quality(docs.where("doc_id % 100 > 0"), labels) is None
+    # The sample by id alone holds no good row.
+    assert labels.orderBy(F.xxhash64("doc_id")).limit(40).where("quality = 1").count() == 0
+    model = quality.fit_quality(docs, labels, sample=40)
+    got = {r.doc_id: r.quality.probability for r in quality.judge_quality(docs, model).collect()}
+    assert min(p for i, p in got.items() if i % 100 == 0) > max(p for i, p in got.items() if i % 100)
+
+
 def test_captures_meet_the_list_of_their_day(spark):
     day = lambda n: dt.datetime(2025, 1, n)
     entries = [("bad.example", "adult", day(5), True), ("bad.example", "adult", day(10), False), ("bad.example", "adult", day(12), True), ("ok.bad.example", "allow", day(1), True), (None, "adult", day(1), True)]
