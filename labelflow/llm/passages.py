@@ -277,10 +277,16 @@ def remove_repeated_passages(
         path = scratch_path(spark, "crowded-strings")
         inside(many).mapInArrow(_strings(length), "string long, check long, id long, part long, first int, open boolean").write.parquet(path)
         strings = spark.read.parquet(path)
-        where = F.struct("id", "part", "first")
-        twice = strings.groupBy("string", "check").agg(F.count("*").alias("n"), F.min(where).alias("low"), F.max(where).alias("high")).where("n > 1")
+        # Counted without their places first, because most strings of such an anchor occur once.
         path = scratch_path(spark, "recurring-strings")
-        twice.write.parquet(path)
+        strings.groupBy("string", "check").count().where("count > 1").select("string", "check").write.parquet(path)
+        recurring = spark.read.parquet(path)
+        path = scratch_path(spark, "recurring-places")
+        strings.join(recurring, ["string", "check"]).write.parquet(path)
+        strings = spark.read.parquet(path)
+        where = F.struct("id", "part", "first")
+        path = scratch_path(spark, "two-of-each-string")
+        strings.groupBy("string", "check").agg(F.min(where).alias("low"), F.max(where).alias("high")).write.parquet(path)
         twice = spark.read.parquet(path)
         # Each of the two is a stretch of one string, and its hash stands for the anchor.
         two = twice.select("string", F.explode(F.array("low", "high")).alias("one"))
