@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from labelflow.llm import byte_bpe, chat_format, passages, quality, simhash, source_mix, token_counts, token_files, topk_search
+from labelflow.llm import byte_bpe, chat_format, collocations, passages, quality, simhash, source_mix, token_counts, token_files, topk_search, toxicity
 from labelflow.llm.library_tokens import TokenizerFile
 from labelflow.session import scratch_path
 
@@ -116,3 +116,17 @@ def counted_tokens(spark: SparkSession, tables: str) -> DataFrame:
     documents = _table(spark, tables, "documents").select("doc_id", "text", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"))
     counted = token_counts.count_tokens(documents, TokenizerFile.read(_tokenizer("word_bpe_49k.json")), scratch_path(spark, "token-counts"), by_word=True)
     return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > 2048).alias("over_limit"))
+
+
+def toxic_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Toxicity score of every document, learned from four fifths of the labels; the rest are marked as held out."""
+    documents = _table(spark, tables, "documents").select("doc_id", "text")
+    held_out = lambda: F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    model = toxicity.fit_toxicity(documents, _table(spark, tables, "labels").where(~held_out()))
+    scored = toxicity.score_toxicity(documents, model, into="score")
+    return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def collocations_by_language(spark: SparkSession, tables: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words keep together most."""
+    return collocations.find_collocations(_table(spark, tables, "documents").select("lang", "text"), min_count=100, longest=5, limit=2000)
