@@ -41,12 +41,26 @@ def text_part(text: Column) -> Column:
     return F.array(F.struct(F.lit("text").alias("kind"), text.alias("text"), F.lit(None).cast("string").alias("ref"), F.lit(None).cast("int").alias("units")))
 
 
-def _by_kind(part: Column, of_text: Column, of_attachment: int) -> Column:
-    """The value for a part's kind; parts of an unknown or null kind count as text."""
-    out = F.when(F.lit(False), of_text)
-    for kind, values in ATTACHMENTS.items():
-        out = out.when(part["kind"] == kind, F.lit(values[of_attachment]))
-    return out.otherwise(of_text)
+def _of_attachment(part: Column, value: int) -> Column:
+    """The placeholder (0) or tokens per unit (1) of a part's kind; null for text, which unknown and null kinds count as."""
+    return F.coalesce(*[F.when(part["kind"] == kind, F.lit(values[value])) for kind, values in ATTACHMENTS.items()])
+
+
+def _flatten(parts: Column) -> Column:
+    """A content list as one text.
+
+    Neighbouring texts are joined before they are escaped, because a control
+    string may begin in one of them and end in the next.
+    """
+    nothing = F.struct(F.lit("").alias("done"), F.lit("").alias("text"))
+
+    def visit(seen: Column, part: Column) -> Column:
+        placeholder = _of_attachment(part, 0)
+        after_text = F.struct(seen["done"].alias("done"), F.concat(seen["text"], F.coalesce(part["text"], F.lit(""))).alias("text"))
+        after_attachment = F.struct(F.concat(seen["done"], escape(seen["text"]), placeholder).alias("done"), F.lit("").alias("text"))
+        return F.when(placeholder.isNull(), after_text).otherwise(after_attachment)
+
+    return F.aggregate(parts, nothing, visit, lambda seen: F.concat(seen["done"], escape(seen["text"])))
 
 
 def format_chats(messages: DataFrame, conversation: str = "conv_id", turn: str = "turn", role: str = "role", parts: str = "parts", learn_from: str = "assistant") -> DataFrame:
@@ -68,8 +82,8 @@ def format_chats(messages: DataFrame, conversation: str = "conv_id", turn: str =
         F.col(f"`{conversation}`").alias("conversation"),
         F.col(f"`{turn}`").alias("turn"),
         F.coalesce(F.col(f"`{role}`"), F.lit("")).alias("role"),
-        F.array_join(F.transform(content, lambda p: _by_kind(p, escape(p["text"]), 0)), "").alias("content"),
-        F.transform(attached, lambda p: F.struct(p["kind"].alias("kind"), p["ref"].alias("ref"), (F.coalesce(p["units"], F.lit(1)) * _by_kind(p, F.lit(0), 1)).cast("long").alias("tokens"))).alias("attached"),
+        _flatten(content).alias("content"),
+        F.transform(attached, lambda p: F.struct(p["kind"].alias("kind"), p["ref"].alias("ref"), (F.coalesce(p["units"], F.lit(1)) * _of_attachment(p, 1)).cast("long").alias("tokens"))).alias("attached"),
     )
     rows = rows.withColumn("head", F.concat(F.lit(START), escape(F.col("role")), F.lit(TEXT)))
     size = F.length("head") + F.length("content") + len(END)
