@@ -16,8 +16,6 @@ from pyspark.sql import functions as F
 
 QUERY_BLOCK = 8_192
 VECTOR_BLOCK = 32_768
-#: Vectors that are scored at once, so that the scores stay in the processor's cache.
-_VECTORS = 8_192
 
 
 def sparse_terms(values: Column, scale: int) -> Column:
@@ -30,45 +28,48 @@ def sparse_terms(values: Column, scale: int) -> Column:
     return F.when(whole, F.filter(terms, lambda t: t["weight"] != 0))
 
 
-def _dense(ids: pa.Array, vectors: pa.Array, terms: np.ndarray | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Ids ascending, the terms, and one row of weights per term."""
-    rows = np.repeat(np.arange(len(ids)), vectors.value_lengths().to_numpy())
+def _postings(ids: pa.Array, vectors: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Ids ascending; terms ascending and where the postings of each begin; row and weight of each posting.
+
+    A term that a vector lists twice has the sum of both weights.
+    """
+    row = np.repeat(np.arange(len(ids)), vectors.value_lengths().to_numpy())
     term, weight = (x.to_numpy() for x in vectors.flatten().flatten())
-    if terms is None:
-        terms = np.unique(term)
     ids = ids.to_numpy()
     order = np.argsort(ids, kind="stable")
     place = np.empty(len(ids), np.int64)
     place[order] = np.arange(len(ids))
-    at = np.minimum(np.searchsorted(terms, term), max(len(terms) - 1, 0))
-    known = terms[at] == term if len(terms) else np.zeros(len(term), bool)
-    out = np.zeros((len(terms), len(ids)), np.int64)
-    np.add.at(out, (at[known], place[rows[known]]), weight[known])
-    return ids[order], terms, out
+    row, ids = place[row], ids[order]
+    order = np.lexsort((row, term))
+    row, term, weight = row[order], term[order], weight[order]
+    new = np.ones(len(row), bool)
+    new[1:] = (row[1:] != row[:-1]) | (term[1:] != term[:-1])
+    new = np.flatnonzero(new)
+    row, term, weight = row[new], term[new], np.add.reduceat(weight, new) if len(new) else weight
+    terms, begin = np.unique(term, return_index=True)
+    return ids, terms, np.append(begin, len(term)), row, weight
 
 
 def _score(k: int):
     def score(queries: pa.Table, vectors: pa.Table) -> pa.Table:
         found: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
         if queries.num_rows and vectors.num_rows:
-            query_id, terms, wanted = _dense(queries["id"].combine_chunks(), queries["vector"].combine_chunks(), None)
-            vector_id, _, postings = _dense(vectors["id"].combine_chunks(), vectors["vector"].combine_chunks(), terms)
-            for v in range(0, len(vector_id), _VECTORS):
-                ids, block = vector_id[v : v + _VECTORS], postings[:, v : v + _VECTORS]
-                product = np.empty(len(ids), np.int64)
-                for q in range(len(query_id)):
-                    scores = np.zeros(len(ids), np.int64)
-                    for term in np.flatnonzero(wanted[:, q]):
-                        np.multiply(block[term], wanted[term, q], out=product)
-                        scores += product
-                    own = ids != query_id[q]
-                    scores, others = scores[own], ids[own]
-                    if len(scores) > k:
-                        # All at or above the k-th score; ids ascend, so a stable sort leaves ties to the smaller.
-                        best = np.flatnonzero(scores >= np.partition(scores, len(scores) - k)[len(scores) - k])
-                        scores, others = scores[best], others[best]
-                    best = np.argsort(-scores, kind="stable")[:k]
-                    found.append((np.full(len(best), query_id[q]), others[best], scores[best]))
+            vector_id, terms, begin, row, weight = _postings(vectors["id"].combine_chunks(), vectors["vector"].combine_chunks())
+            wanted = queries["vector"].combine_chunks()
+            for query_id, terms_of_query in zip(queries["id"].to_pylist(), wanted, strict=True):
+                scores = np.zeros(len(vector_id), np.int64)
+                asked, factor = (x.to_numpy() for x in terms_of_query.values.flatten())
+                known = np.isin(asked, terms)
+                for t, f in zip(np.searchsorted(terms, asked[known]).tolist(), factor[known].tolist(), strict=True):
+                    scores[row[begin[t] : begin[t + 1]]] += f * weight[begin[t] : begin[t + 1]]
+                own = vector_id != query_id
+                scores, others = scores[own], vector_id[own]
+                if len(scores) > k:
+                    # All at or above the k-th score; ids ascend, so a stable sort leaves ties to the smaller.
+                    best = np.flatnonzero(scores >= np.partition(scores, len(scores) - k)[len(scores) - k])
+                    scores, others = scores[best], others[best]
+                best = np.argsort(-scores, kind="stable")[:k]
+                found.append((np.full(len(best), query_id), others[best], scores[best]))
         columns = [np.concatenate(x) for x in zip(*found, strict=True)] if found else [np.zeros(0, np.int64)] * 3
         return pa.table(dict(zip(("query_id", "vec_id", "score"), columns, strict=True)))
 
