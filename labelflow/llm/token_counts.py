@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from labelflow.llm import flat
 from labelflow.llm.library_tokens import TokenizerFile, count_by_word, count_whole
 from labelflow.llm.pieces import PIECED_BYTES
+from labelflow.session import scratch_path
 
 _CACHE = "content binary, tokenizer string, n_tokens long"
 
@@ -56,10 +57,14 @@ def count_tokens(documents: DataFrame, file: TokenizerFile, cache: str, text_col
     text = _content(F.col(f"`{text_column}`"), by_word)
     digest = F.unhex(F.sha2(text, 256))
     known = read_cache(spark, cache).where(F.col("tokenizer") == file.digest)
-    missing = documents.select(digest.alias("content"), text.alias("text")).join(known, "content", "left_anti").dropDuplicates(["content"])
+    # Repeated texts go first, so that no task receives all copies of one.
+    distinct = documents.select(digest.alias("content"), text.alias("text")).dropDuplicates(["content"])
+    missing = distinct.join(known, "content", "left_anti")
     missing.mapInArrow(count_missing, _CACHE).write.mode("append").parquet(cache)
 
-    # Two runs at once may both have added a text.
-    known = read_cache(spark, cache).where(F.col("tokenizer") == file.digest).groupBy("content").agg(F.min("n_tokens").alias("n_tokens"))
+    # Two runs at once may both have added a text.  Stored, so that Spark can split the copies of one text in the join.
+    path = scratch_path(spark, "known-counts")
+    read_cache(spark, cache).where(F.col("tokenizer") == file.digest).groupBy("content").agg(F.min("n_tokens").alias("n_tokens")).write.parquet(path)
+    known = spark.read.parquet(path)
     rows = documents.select(F.struct("*").alias("row"), digest.alias("content")).join(known, "content", "left")
     return rows.select(*[F.col("row").getField(c).alias(c) for c in documents.columns if c != into], F.col("n_tokens").alias(into))

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from labelflow.session import scratch_path
+
 
 def plain_host(host: Column) -> Column:
     """A host in lower case without a leading ``www.`` and a final dot; null if nothing is left."""
@@ -58,11 +60,14 @@ def filter_captures(captures: DataFrame, entries: DataFrame, url_column: str = "
     Hosts and times are judged once however many captures share them, so a
     host with a third of all captures costs one row per distinct time and task.
     The list's history of one domain travels as one array, so a domain's hosts
-    meet it in a plain equality join.
+    meet it in a plain equality join.  Histories are stored before it: between
+    plain tables Spark can split a domain such as ``com`` over many tasks.
     """
     moment = F.col(f"`{time_column}`")
     host = host_of(F.col(f"`{url_column}`"))
-    spans = validity_intervals(entries).groupBy("domain").agg(F.collect_list(F.struct("category", "since", "until")).alias("history"))
+    path = scratch_path(captures.sparkSession, "list-histories")
+    validity_intervals(entries).groupBy("domain").agg(F.collect_list(F.struct("category", "since", "until")).alias("history")).write.parquet(path)
+    spans = captures.sparkSession.read.parquet(path)
     asked = captures.select(host.alias("host"), moment.alias("moment")).where("host is not null and moment is not null").distinct()
     asked = asked.select("host", "moment", F.explode(parent_hosts(F.col("host"))).alias("domain"))
     held = F.filter("history", lambda s: (s["since"] <= F.col("moment")) & (s["until"].isNull() | (s["until"] > F.col("moment"))))
