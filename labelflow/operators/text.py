@@ -20,6 +20,9 @@ BULLET_TAB = "\uf0b2\t"
 # Maximal runs of Han characters or of lower-case ASCII letters and digits.
 RUN_PATTERN = r"(\p{IsHan}+|[a-z0-9]+)"
 
+# Characters ahead of a position that are compared without going back to the text.
+LOOK_AHEAD = 8
+
 # A dictionary with more rows than this is joined by shuffle, not broadcast.
 BROADCAST_ROWS = 2_000_000
 
@@ -79,6 +82,16 @@ def _maybe_broadcast(df: DataFrame, rows: int) -> DataFrame:
     return F.broadcast(df) if rows <= BROADCAST_ROWS else df
 
 
+def _by_beginning(dictionary: DataFrame) -> DataFrame:
+    """Dictionary words of two or more characters under their first two: ``head, words``.
+
+    Each word comes with its first ``LOOK_AHEAD`` characters and its length.
+    """
+    word = F.struct("word", F.left("word", F.lit(LOOK_AHEAD)).alias("first"), F.length("word").alias("n"))
+    longer = dictionary.where(F.length("word") > 1)
+    return longer.groupBy(F.substring("word", 1, 2).alias("_head")).agg(F.collect_list(word).alias("_words"))
+
+
 def segment_long(
     docs: DataFrame, id_col: str, text_col: str, dictionary: DataFrame, keep: tuple[str, ...] = ()
 ) -> DataFrame:
@@ -91,62 +104,46 @@ def segment_long(
     Han character that no found word covers is a token on its own.  Tokens
     order by start position, longer first; repeats stay.
 
-    Candidate substrings are bounded by the longest dictionary word, looked
-    up with one (size-checked) broadcast join, and coverage is a running
-    maximum over each run, so no step compares a run with itself pairwise.
+    The dictionary is kept as the top of a prefix tree: words hang under their
+    first two characters.  One pass over a run gives the characters ahead of
+    every position, a (size-checked) broadcast join finds the words that begin
+    like that, and only those are compared, so the work depends neither on the
+    longest word nor on the square of a run's length.  Coverage is a running
+    maximum over each run.
     ``dictionary`` is the output of :func:`prepare_dictionary`.  Output
     columns: ``id``, the ``keep`` columns, ``ridx``, ``start``, ``neg_len``,
     ``token`` (null for a document without tokens).
     """
-    stats = dictionary.agg(F.count(F.lit(1)).alias("n"), F.max(F.length("word")).alias("longest")).first()
-    n_words, longest = int(stats["n"]), int(stats["longest"] or 1)
-    words = _maybe_broadcast(dictionary.select(F.col("word").alias("_sub"), F.lit(True).alias("_hit")), n_words)
+    n_words = dictionary.count()
+    words = _maybe_broadcast(_by_beginning(dictionary), n_words)
+    singles = dictionary.where(F.length("word") == 1).select(F.col("word").alias("_char"), F.lit(True).alias("_single"))
+    singles = _maybe_broadcast(singles, n_words)
 
     runs = F.regexp_extract_all(fold_text(F.col(text_col)), F.lit(RUN_PATTERN), 1)
-    exploded = docs.select(
-        F.col(id_col).alias("id"), *keep, F.posexplode_outer(runs).alias("ridx", "run")
-    )
-    n = F.length("run")
-    han_candidates = F.flatten(
-        F.transform(
-            F.sequence(F.lit(0), n - 1),
-            lambda s: F.transform(
-                F.sequence(F.lit(1), F.least(F.lit(longest), n - s)),
-                lambda ln: F.struct(s.alias("s"), ln.alias("l"), F.substring("run", s + 1, ln).alias("sub")),
-            ),
-        )
-    )
-    whole = F.array(F.struct(F.lit(0).alias("s"), n.alias("l"), F.col("run").alias("sub")))
+    exploded = docs.select(F.col(id_col).alias("id"), *keep, F.posexplode_outer(runs).alias("ridx", "run"))
     is_han = F.col("run").rlike(r"^\p{IsHan}")
-    cands = exploded.select(
-        "id",
-        *keep,
-        "ridx",
-        is_han.alias("han"),
-        F.explode_outer(F.when(is_han, han_candidates).otherwise(whole)).alias("c"),
-    ).select("id", *keep, "ridx", "han", F.col("c.s").alias("start"), F.col("c.l").alias("len"), F.col("c.sub").alias("_sub"))
-    looked = cands.join(words, "_sub", "left")
-    matched = F.when(F.col("han"), F.coalesce(F.col("_hit"), F.lit(False))).otherwise(F.col("_sub").isNotNull())
-    looked = looked.withColumn("_word", matched)
-    # Keep found words, single-character candidates and document placeholders.
-    looked = looked.where(F.col("_word") | (F.col("len") == 1) | F.col("_sub").isNull())
-    frame = (
-        Window.partitionBy("id", "ridx")
-        .orderBy(F.col("start").asc(), F.col("len").desc())
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    reach = F.max(F.when(F.col("_word"), F.col("start") + F.col("len"))).over(frame)
-    looked = looked.withColumn("_reach", reach)
-    uncovered = F.col("han") & (F.col("len") == 1) & (F.coalesce(F.col("_reach"), F.lit(-1)) <= F.col("start"))
-    emit = F.col("_word") | uncovered
-    return looked.where(emit | F.col("_sub").isNull()).select(
-        "id",
-        *keep,
-        F.col("ridx").cast("int").alias("ridx"),
-        "start",
-        (-F.col("len")).alias("neg_len"),
-        F.when(emit, F.col("_sub")).alias("token"),
+    ahead = F.regexp_extract_all("run", F.lit(f"(?=(.{{1,{LOOK_AHEAD}}}))."), 1)
+    places = exploded.select(
+        "id", *keep, "ridx", "run", is_han.alias("han"), F.posexplode_outer(F.when(is_han, ahead).otherwise(F.array("run"))).alias("start", "ahead")
     )
+    places = places.withColumn("_head", F.when(F.col("han"), F.substring("ahead", 1, 2))).withColumn("_char", F.when(F.col("han"), F.substring("ahead", 1, 1)))
+    looked = places.join(words, "_head", "left").join(singles, "_char", "left")
+
+    def stands_here(w):
+        rest = F.substring(F.col("run"), F.col("start") + 1, w["n"]) == w["word"]
+        return F.col("ahead").startswith(w["first"]) & ((w["n"] <= LOOK_AHEAD) | rest)
+
+    found = F.transform(F.filter("_words", stands_here), lambda w: F.struct((-w["n"]).alias("neg_len"), w["word"].alias("token")))
+    looked = looked.select("id", *keep, "ridx", "start", "han", F.when(F.col("han"), F.col("_char")).otherwise(F.col("ahead")).alias("own"), "_single", found.alias("found"))
+    # A null neg_len, where nothing was found, leaves the reach null.
+    reach = F.col("start") - F.array_min("found")["neg_len"]
+    frame = Window.partitionBy("id", "ridx").orderBy("start").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    looked = looked.withColumn("_reach", F.max(reach).over(frame))
+    alone = ~F.col("han") | F.coalesce("_single", F.lit(False)) | F.col("_reach").isNull() | (F.col("_reach") <= F.col("start"))
+    own = F.array(F.struct((-F.length("own")).alias("neg_len"), F.col("own").alias("token")))
+    none = F.array().cast("array<struct<neg_len:int,token:string>>")
+    tokens = F.concat(F.coalesce("found", none), F.when(alone, own).otherwise(none))
+    return looked.select("id", *keep, F.col("ridx").cast("int").alias("ridx"), "start", F.inline(tokens))
 
 
 def remove_stopwords_long(tokens: DataFrame, stoplist: DataFrame) -> DataFrame:
