@@ -2,9 +2,9 @@
 
 Fitting is two grouped sums (rows per class, feature mass per class and
 bucket), pre-aggregated in every task; only per-class constants reach the
-driver.  Scoring joins each document's buckets with a wide table holding one
-row per bucket and one column per class, so the number of rows does not grow
-with the number of classes, and groups per document.
+driver.  Scoring joins each document's buckets with one row per bucket that
+lists the classes which have seen it, and sums per document and class, so
+neither the plan nor the work per bucket grows with classes that lack it.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Wide scoring tables with more cells (buckets x classes) than this are
+# Scoring tables with more cells (buckets x classes) than this are
 # joined by shuffle instead of broadcast.
 BROADCAST_CELLS = 20_000_000
 
@@ -101,43 +101,52 @@ def fit_naive_bayes(
     return NaiveBayesModel(labels, log_prior, log_unseen, materialize(theta), int(num_features), lam)
 
 
-def _wide_table(model: NaiveBayesModel) -> DataFrame:
-    cols = [
-        F.coalesce(
-            F.max(F.when(F.col("label") == F.lit(c), F.col("log_theta") - F.lit(u))), F.lit(0.0)
-        ).alias(f"_d{k}")
-        for k, (c, u) in enumerate(zip(model.labels, model.log_unseen))
-    ]
-    return model.theta.groupBy("bucket").agg(*cols)
+def _numbers(values: list[float]):
+    """One constant array, so that the plan does not grow with the number of classes."""
+    return F.split(F.lit(" ".join(map(repr, values))), " ").cast("array<double>")
 
 
 def predict_naive_bayes(long: DataFrame, model: NaiveBayesModel, keys: tuple[str, ...] = ("id",), digits: int | None = None) -> DataFrame:
     """Label of the highest log posterior for every document of ``long``.
 
-    ``long`` is ``(id, bucket, value)``; a document with only a null-bucket
-    row scores by its priors.  score_c = log_prior_c + Σ_j x_j·log_theta_cj,
-    with unseen pairs at log_unseen_c; ties go to the smallest label, and with
-    ``digits`` scores that agree to so many decimals are ties.  Output:
-    ``keys`` (by default ``id``; more per-document columns may ride along),
-    ``prediction`` (the original label value).
+    ``long`` is ``(id, bucket, value)`` with values of 0 or more; a document with
+    only a null-bucket row scores by its priors.  score_c = log_prior_c +
+    Σ_j x_j·log_theta_cj, with unseen pairs at log_unseen_c; ties go to the
+    smallest label, and with ``digits`` scores that agree to so many decimals are
+    ties.  Output: ``keys`` (by default ``id``; more per-document columns may
+    ride along), ``prediction`` (the original label value).
+
+    Every bucket lists the classes that have seen it and what each gains over an
+    unseen bucket.  A gain is never negative, so the best class is either the best
+    among those with gains, or the best when all buckets are taken as unseen.
     """
-    wide = _wide_table(model)
-    k = len(model.labels)
-    cells = model.num_features * k
-    side = F.broadcast(wide) if cells <= BROADCAST_CELLS else wide
-    joined = long.join(side, "bucket", "left")
+    spark = model.theta.sparkSession
+    classes = spark.createDataFrame(
+        [(float(c), i, p, u) for i, (c, p, u) in enumerate(zip(model.labels, model.log_prior, model.log_unseen))],
+        "label double, c int, prior double, unseen double",
+    )
+    gain = F.struct("c", "prior", "unseen", (F.col("log_theta") - F.col("unseen")).alias("gain"))
+    side = model.theta.join(F.broadcast(classes), "label").groupBy("bucket").agg(F.collect_list(gain).alias("_gains"))
+    if model.num_features * len(model.labels) <= BROADCAST_CELLS:
+        side = F.broadcast(side)
+    # One more entry, without a class, adds up the values themselves.
+    kind = "array<struct<c:int,prior:double,unseen:double,gain:double>>"
+    of_none = F.array(F.struct(F.lit(None), F.lit(None), F.lit(None), F.lit(1.0))).cast(kind)
+    gains = F.concat(of_none, F.coalesce("_gains", F.array().cast(kind)))
     x = F.coalesce(F.col("value"), F.lit(0.0))
-    aggs = [F.sum(x).alias("_x")] + [
-        F.sum(x * F.coalesce(F.col(f"_d{i}"), F.lit(0.0))).alias(f"_s{i}") for i in range(k)
-    ]
-    per_doc = joined.groupBy(*keys).agg(*aggs)
-    scores = [F.lit(p) + F.col("_x") * F.lit(u) + F.col(f"_s{i}") for i, (p, u) in enumerate(zip(model.log_prior, model.log_unseen))]
-    scores = F.array(*[s if digits is None else F.round(s, digits) for s in scores])
-    labels = F.array(*[F.lit(float(c)) for c in model.labels])
-    best = F.array_position(F.col("_scores"), F.array_max("_scores"))
-    return per_doc.select(*keys, scores.alias("_scores")).select(
-        *keys, F.element_at(labels, best.cast("int")).alias("prediction")
+    rows = long.join(side, "bucket", "left").select(*keys, x.alias("_x"), F.inline(gains).alias("c", "prior", "unseen", "gain"))
+    sums = rows.groupBy(*keys, "c", "prior", "unseen").agg(F.sum(F.col("_x") * F.col("gain")).alias("s"))
+    per_doc = sums.groupBy(*keys).agg(
+        F.max(F.when(F.col("c").isNull(), F.col("s"))).alias("_x"),
+        F.collect_list(F.when(F.col("c").isNotNull(), F.struct("c", "prior", "unseen", "s"))).alias("_seen"),
     )
+    rounded = lambda score: score if digits is None else F.round(score, digits)
+    scored = F.transform("_seen", lambda t: F.struct(rounded(t["prior"] + F.col("_x") * t["unseen"] + t["s"]).alias("score"), (-t["c"]).alias("c")))
+    plain = F.zip_with(_numbers(model.log_prior), _numbers(model.log_unseen), lambda p, u: rounded(p + F.col("_x") * u))
+    per_doc = per_doc.select(*keys, F.array_max(scored).alias("_best"), plain.alias("_plain"))
+    first = F.array_position("_plain", F.array_max("_plain")).cast("int")
+    best = F.greatest("_best", F.struct(F.array_max("_plain").alias("score"), (1 - first).alias("c")))
+    return per_doc.select(*keys, F.element_at(_numbers(model.labels), 1 - best["c"]).alias("prediction"))
 
 
 def save_naive_bayes(model: NaiveBayesModel, path: str, **notes: float) -> None:

@@ -15,6 +15,7 @@ from labelflow.operators.features import dense_to_long
 from labelflow.operators.linear import LinearModel, fit_linear_gd, predict_linear
 from labelflow.operators.metrics import accuracy, regression_metrics, residuals as add_residuals, round_half_up
 from labelflow.operators.naive_bayes import fit_naive_bayes, predict_naive_bayes
+from labelflow.operators.prepare import preview
 from labelflow.plans import JobOutput
 from labelflow.plans.sql_text import finite as _finite, java_split as _split, no_nulls as _no_nulls, split_unit as _unit
 from labelflow.sources.parsers import parse_vector_lines
@@ -109,7 +110,7 @@ def prediction_accuracy(spark: SparkSession, folder: str) -> DataFrame:
 
 def preview_predictions(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
     """The first ``n`` held-out predictions in line order (a top-n report)."""
-    return classify_vectors(spark, folder).orderBy("line_id").limit(n)
+    return preview(classify_vectors(spark, folder), ["line_id"], n)
 
 
 def _least_squares(spark: SparkSession, folder: str) -> tuple[DataFrame, LinearModel]:
