@@ -13,8 +13,10 @@ import numpy as np
 
 from labelflow.llm import flat
 
-#: Distinct pieces that one Python process remembers, about 25 MB.
-REMEMBERED = 500_000
+#: A Python process remembers up to ``2**PLACE_BITS`` pieces, 16 MB.
+PLACE_BITS = 20
+#: Numbers kept for them before those of replaced pieces are dropped, 32 MB.
+MOST_NUMBERS = 1 << 23
 #: Bytes of text that are cut into pieces and looked up at once.
 PIECED_BYTES = 1 << 20
 
@@ -36,34 +38,40 @@ def cut_at_spaces(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np
 
 
 class Memory:
-    """Numbers that belong to byte strings, each string's in one run."""
+    """Numbers that belong to byte strings, each string's in one run.
+
+    The leading bits of a string's hash are its place.  A new string takes the
+    place of an older one there, so common strings soon come back and the memory
+    never has to be sorted or emptied.
+    """
 
     def __init__(self, find: Callable[[list[bytes]], list[list[int]]]):
         self.find = find
-        self._forget()
-
-    def _forget(self) -> None:
-        self.keys, self.start, self.size, self.values = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int32)
+        self.keys, self.start, self.size = (np.zeros(1 << PLACE_BITS, kind) for kind in (np.uint64, np.int32, np.int32))
+        self.values = np.zeros(0, np.int32)
 
     def look_up(self, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The numbers of all strings in a row, and how many each has."""
-        keys, first, back = np.unique(flat.keys(data, starts, lengths), return_index=True, return_inverse=True)
-        if len(self.keys) > REMEMBERED:
-            self._forget()
-        new = ~np.isin(keys, self.keys, assume_unique=True)
-        if new.any():
-            view = data.tobytes()
-            found = self.find([view[a : a + n] for a, n in zip(starts[first[new]].tolist(), lengths[first[new]].tolist(), strict=True)])
-            size = np.fromiter(map(len, found), np.int64, len(found))
-            start = len(self.values) + np.cumsum(size) - size
-            self.values = np.concatenate([self.values, np.fromiter((x for run in found for x in run), np.int32, int(size.sum()))])
-            self.keys = np.concatenate([self.keys, keys[new]])
-            order = np.argsort(self.keys, kind="stable")  # two sorted runs
-            self.keys = self.keys[order]
-            self.start = np.concatenate([self.start, start])[order]
-            self.size = np.concatenate([self.size, size])[order]
-        row = np.searchsorted(self.keys, keys)[back]
-        return flat.gather(self.values, self.start[row], self.size[row]), self.size[row]
+        if len(self.values) > MOST_NUMBERS:  # only those still in place are kept
+            self.values = flat.gather(self.values, self.start.astype(np.int64), self.size)
+            self.start = (np.cumsum(self.size, dtype=np.int64) - self.size).astype(np.int32)
+        keys = flat.keys(data, starts, lengths)
+        place = (keys >> np.uint64(64 - PLACE_BITS)).astype(np.int64)
+        start, size = self.start[place], self.size[place]
+        missing = np.flatnonzero(self.keys[place] != keys)
+        if len(missing):
+            new, first, back = np.unique(keys[missing], return_index=True, return_inverse=True)
+            first, view = missing[first], data.tobytes()
+            found = self.find([view[a : a + n] for a, n in zip(starts[first].tolist(), lengths[first].tolist(), strict=True)])
+            new_size = np.fromiter(map(len, found), np.int32, len(found))
+            new_start = (len(self.values) + np.cumsum(new_size) - new_size).astype(np.int32)
+            self.values = np.concatenate([self.values, np.fromiter((x for run in found for x in run), np.int32, int(new_size.sum()))])
+            start[missing], size[missing] = new_start[back], new_size[back]
+            # Of new strings that share a place, the last one stays in all three arrays.
+            place = (new >> np.uint64(64 - PLACE_BITS)).astype(np.int64)
+            last = np.append(place[1:] != place[:-1], True)
+            self.keys[place[last]], self.start[place[last]], self.size[place[last]] = new[last], new_start[last], new_size[last]
+        return flat.gather(self.values, start, size), size
 
 
 _memories: dict[str, Memory] = {}

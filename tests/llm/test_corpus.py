@@ -8,7 +8,7 @@ import random
 
 import numpy as np
 import pytest
-from labelflow.llm import byte_bpe, chat_format, quality, source_mix, token_counts, token_files, topk_search, url_filters
+from labelflow.llm import byte_bpe, chat_format, pieces, quality, source_mix, token_counts, token_files, topk_search, url_filters
 from labelflow.llm.library_tokens import TokenizerFile
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -111,6 +111,44 @@ def test_chats_keep_control_strings_and_attachments(spark):
     assert chat_format.format_chats(messages.limit(0)).count() == 0
 
 
+def test_control_strings_split_over_text_parts(spark):
+    # Made-up chats: every control string cut in two at every place, alone and around attachments.
+    marks = ["<|start|>", "<|text|>", "<|end|>", "<|image|>", "<|audio|>", "<|document|>", "</s>", "[/INST]", r"<\|end|>"]
+    halves = [(m[:i], m[i:]) for m in marks for i in range(len(m) + 1)]
+    of_text = lambda t: ("text", t, None, None)
+    attached = [("audio", None, "a.wav", 3), ("document", None, "d.pdf", None)]
+    rows = [(i, 1, "assistant", [of_text("a " + a), of_text(b + " b"), attached[i % 2], of_text(a), of_text(None), of_text(b)]) for i, (a, b) in enumerate(halves)]
+    chats = chat_format.format_chats(spark.createDataFrame(rows, f"conv_id long, turn int, role string, parts array<{chat_format.PART}>"))
+    back = chats.select("*", chat_format.read_turns(F.col("formatted")).alias("turns"), chat_format.read_loss(F.col("formatted"), F.col("loss")).alias("spoken"))
+    for r in back.collect():
+        a, b = halves[r.conv_id]
+        said = f"a {a}{b} b" + ("<|audio|>", "<|document|>")[r.conv_id % 2] + a + b
+        assert [tuple(t) for t in r.turns] == [("assistant", said)] and r.spoken == said
+        assert r.formatted.count("<|end|>") == 1 and r.attachment_tokens == (75, 1024)[r.conv_id % 2]
+
+
+def test_search_with_many_rare_terms(spark):
+    pick = random.Random(4)
+    vectors = [{pick.randrange(10**9): 1 for _ in range(50)} | {pick.randrange(40): pick.randrange(1, 9) for _ in range(6)} for _ in range(2000)]
+    table = spark.createDataFrame([(i, list(v.items())) for i, v in enumerate(vectors)], "id long, vector array<struct<term:int,weight:long>>")
+    got = topk_search.top_k(table.where("id % 500 = 0"), table, 3).collect()
+    for q in range(0, 2000, 500):
+        best = sorted((-sum(w * v.get(t, 0) for t, w in vectors[q].items()), i) for i, v in enumerate(vectors) if i != q)[:3]
+        assert [(r.vec_id, -r.score) for r in sorted(got, key=lambda r: r["rank"]) if r.query_id == q] == [(i, s) for s, i in best]
+
+
+def test_memory_of_pieces_outlives_replacement(monkeypatch):
+    monkeypatch.setattr(pieces, "PLACE_BITS", 6)
+    monkeypatch.setattr(pieces, "MOST_NUMBERS", 300)
+    pick = random.Random(2)
+    memory = pieces.Memory(lambda strings: [list(s) for s in strings])
+    for _ in range(50):
+        strings = [bytes(pick.randrange(3) for _ in range(pick.randrange(1, 6))) for _ in range(40)]
+        ends = np.cumsum([len(s) for s in strings])
+        numbers, sizes = memory.look_up(np.frombuffer(b"".join(strings), np.uint8), ends - np.diff(ends, prepend=0), np.diff(ends, prepend=0))
+        assert numbers.tolist() == list(b"".join(strings)) and sizes.tolist() == [len(s) for s in strings]
+
+
 def test_quality_counts_and_held_out_rows(spark):
     pick = random.Random(3)
     # Made-up prose and made-up junk with signs and capitals.
