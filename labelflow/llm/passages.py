@@ -209,6 +209,13 @@ def _cut(text: pa.Array, spans: pa.Array, whole_characters: bool) -> pa.Array:
     return pa.StructArray.from_arrays([pa.array(np.diff(offsets)), pa.array(removed), pa.array(flat.row_sums(begins, offsets)), kept], ["n_bytes", "n_removed", "n_spans", "kept"])
 
 
+def _cut_all(text: pa.Array, spans: pa.Array, whole_characters: bool) -> pa.Array:
+    """``_cut`` for a few texts at a time, since it needs some 30 bytes for each byte of text."""
+    few = flat.chunks(iter([pa.RecordBatch.from_arrays([text, spans], ["text", "spans"])]), "text")
+    parts = [_cut(b.column("text"), b.column("spans"), whole_characters) for b in few]
+    return pa.concat_arrays(parts) if parts else _cut(text, spans, whole_characters)
+
+
 def _same(left: DataFrame, right: DataFrame) -> Column:
     return (left["id"] == right["id"]) & (left["part"] == right["part"])
 
@@ -296,9 +303,9 @@ def remove_repeated_passages(
         again = strings.where("open").join(equal, ["string", "check"])
         sorted_ = sorted_.unionByName(again.select("id", "part", F.col("first").alias("start"), (F.col("first") + length).alias("end")))
 
-    spans = copied.unionByName(sorted_).groupBy("id", "part").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    spans = copied.unionByName(sorted_).groupBy("id", "part").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     none = F.array().cast("array<struct<start:int,end:int>>")
-    cut = F.arrow_udf(lambda text, spans: _cut(text, spans, whole_characters), _CUT)
+    cut = F.arrow_udf(lambda text, spans: _cut_all(text, spans, whole_characters), _CUT)
     joined = rows.join(spans, _same(rows, spans), "left").select("row", F.coalesce("spans", none).alias("spans"))
     joined = joined.select("row", cut(F.col("row").getField(text_column), "spans").alias("cut"))
     return joined.select(*[F.col("row").getField(c).alias(c) for c in documents.columns if c != into], F.col("cut").alias(into))

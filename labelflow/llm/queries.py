@@ -62,8 +62,8 @@ def encoded_documents(spark: SparkSession, tables: str) -> DataFrame:
     return encoding_digests(_table(spark, tables, "documents"))
 
 
-def encoding_digests(documents: DataFrame) -> DataFrame:
-    """``doc_id``, number and digest of the token ids, and digest of the decoded text."""
+def encoding_digests(documents: DataFrame, with_ids: bool = False) -> DataFrame:
+    """``doc_id``, number and digest of the token ids, and digest of the decoded text; the ids too if wanted."""
     vocabulary = byte_bpe.load_vocabulary(_tokenizer("byte_bpe_50k.json"))
     ids = byte_bpe.encode(vocabulary, F.col("text"))
     # Both columns in one step: Spark then runs one Python process per task, not two.
@@ -73,6 +73,7 @@ def encoding_digests(documents: DataFrame) -> DataFrame:
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
+        *(["token_ids"] if with_ids else []),
     )
 
 
