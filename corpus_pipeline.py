@@ -3,6 +3,10 @@
 ``run`` applies the steps to the ``documents`` table of a folder.  Each step is
 written as Parquet to the shared checkpoint folder before the next one reads it,
 so a lost executor repeats part of one step only.
+
+All steps take null and empty texts, repeated rows, rows without id or source and
+an empty table.  The quality rules drop texts of under 50 words, null and empty
+ones among them; later steps keep a text that the passage step has emptied.
 """
 
 from __future__ import annotations
@@ -29,7 +33,9 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the passages of 200 bytes or more that occur elsewhere."""
     cut = passages.remove_repeated_passages(docs, into="cut passages", whole_characters=True)
     cut = cut.withColumn("text", F.when(F.col("text").isNotNull(), F.col("`cut passages`.kept").cast("string")))
-    return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).drop("cut passages").select(*docs.columns)
+    if "n_chars" in docs.columns:
+        cut = cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return cut.select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,8 +44,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Number and digest of each document's token ids, and digest of the text they decode to."""
-    return queries.encoding_digests(docs)
+    """Each document's token ids with their number and digest, and the digest of the text they decode to."""
+    return queries.encoding_digests(docs, with_ids=True)
 
 
 STAGES = [
