@@ -27,6 +27,8 @@ from labelflow.session import scratch_path
 
 #: Bits of each bitmap of frequent words or pairs: 8 MB.
 _BITMAP_BITS = 26
+#: Text that is worked on at once.
+_CHUNK_BYTES = 1 << 19
 #: Bits of one row of ``bitmap_construct_agg``.
 _ROW_BITS = 32768
 
@@ -61,20 +63,24 @@ def _frequent(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
 
 
 def _counted(find: Callable[[_Words], tuple[np.ndarray, np.ndarray]]):
-    """Count what ``find`` returns (hashes, and the text of each) by language within each batch."""
+    """Count what ``find`` returns (hashes, and the text of each) by language within each batch.
+
+    Half of a hash is enough for the bitmaps and costs less to shuffle.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in flat.chunks(batches, "text", 1 << 20):
+        for batch in flat.chunks(batches, "text", _CHUNK_BYTES):
             keys, text = find(_Words(batch))
             keys, first, n = np.unique(keys, return_index=True, return_counts=True)
-            yield pa.RecordBatch.from_arrays([batch.column("lang").take(pa.array(text[first])), pa.array(keys.view(np.int64)), pa.array(n)], ["lang", "key", "n"])
+            half = (keys >> np.uint64(32)).astype(np.uint32).view(np.int32)
+            yield pa.RecordBatch.from_arrays([batch.column("lang").take(pa.array(text[first])), pa.array(half), pa.array(n)], ["lang", "key", "n"])
 
     return count
 
 
 def _bitmap(keys: DataFrame) -> np.ndarray:
     """A bitmap with the leading bits of every ``key`` set; its size does not depend on the data."""
-    place = F.shiftrightunsigned("key", 64 - _BITMAP_BITS) + 1
+    place = F.shiftrightunsigned("key", 32 - _BITMAP_BITS) + 1
     rows = keys.groupBy(F.bitmap_bucket_number(place).alias("row")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
     bitmap = np.zeros((1 << _BITMAP_BITS) // 8, np.uint8)
     for r in rows.collect():
@@ -84,7 +90,7 @@ def _bitmap(keys: DataFrame) -> np.ndarray:
 
 def _longest_runs(words: np.ndarray, pairs: np.ndarray, longest: int):
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in flat.chunks(batches, "text", 1 << 20):
+        for batch in flat.chunks(batches, "text", _CHUNK_BYTES):
             w = _Words(batch)
             if not len(w.starts):
                 continue
@@ -130,9 +136,12 @@ def count_phrases(texts: DataFrame, min_count: int, longest: int = 5) -> tuple[D
         rows.write.parquet(path)
         return spark.read.parquet(path)
 
-    kind = "lang string, key long, n long"
-    counts = stored(texts.mapInArrow(_counted(lambda w: (w.keys, w.text)), kind).groupBy("lang", "key").agg(F.sum("n").alias("n")), "word-counts")
-    words = _bitmap(counts.where(F.col("n") >= min_count))
+    kind = "lang string, key int, n long"
+    counts = texts.mapInArrow(_counted(lambda w: (w.keys, w.text)), kind).groupBy("lang", "key").agg(F.sum("n").alias("n"))
+    # Rarer words only add to the size of their language: all of them share one row without key.
+    frequent = F.when(F.col("n") >= min_count, F.col("key"))
+    counts = stored(counts.groupBy("lang", frequent.alias("key")).agg(F.sum("n").alias("n")), "word-counts")
+    words = _bitmap(counts.where("key is not null"))
 
     def frequent_pairs(w: _Words) -> tuple[np.ndarray, np.ndarray]:
         kept = _frequent(words, w.keys)
