@@ -98,7 +98,8 @@ def read_tokens(spark: SparkSession, path: str, as_bytes: bool = False) -> DataF
                     lists = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(ids.astype(np.int32)))
                 yield pa.RecordBatch.from_arrays([batch.column("documents")[row].values, pa.array(base + bounds[:-1]), lists], ["id", "start", "ids"])
 
-    rows = blocks.join(bases, "part").select((F.col("base") + F.col("before")).alias("base"), "bits", "documents", "ends", "packed")
+    # One row per written file.
+    rows = blocks.join(F.broadcast(bases), "part").select((F.col("base") + F.col("before")).alias("base"), "bits", "documents", "ends", "packed")
     return rows.mapInArrow(read, f"id {kind}, start long, ids {'binary' if as_bytes else 'array<int>'}")
 
 
