@@ -15,7 +15,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from labelflow.operators.linear import LinearModel
@@ -24,7 +25,11 @@ from labelflow.plans.mail import labelled_mail, score_lines, train_spam_filter
 from labelflow.session import scratch_path
 
 WATERMARK = "5 days"
-WINDOW = "1 hour"
+HOUR = 3600
+# From a window's end until the end of the hour of a line five days past it.
+OPEN_FOR = "121 hours"
+WINDOW_KEYS = ["closes", "folder", "lang"]
+WINDOW_SCHEMA = "closes timestamp, folder string, lang string, messages long"
 
 
 @dataclass
@@ -85,63 +90,105 @@ def ingest_mail_stream(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(paths.output).select(*MAIL_COLUMNS)
 
 
+def _closing_time(received: Column) -> Column:
+    """End of the UTC hour that ``received`` lies in."""
+    return F.timestamp_seconds((F.floor(F.unix_seconds(received) / HOUR) + 1) * HOUR)
+
+
 def volume_stream(stream: DataFrame, paths: StreamPaths) -> dict | None:
-    """Distinct lines per hour, folder and language; each window written once final."""
-    counts = (
-        deduplicated(stream.select("line_id", "folder", "lang", "received_at"))
-        .groupBy(F.window("received_at", WINDOW).alias("w"), "folder", "lang")
+    """Count distinct lines per hour, folder and language; a window is emitted once final.
+
+    The watermark runs on the windows' ends, so a line counts as long as its
+    window is open: until the newest line is five days past the window's end.
+    Spark drops lines that come later.  Every micro-batch therefore also stores
+    which windows its lines belong to, and :func:`correct_windows` finds the late
+    ones there.  A batch writes its own folder, so that a batch repeated after a
+    failure replaces its rows.
+    """
+    lines = stream.select("line_id", "folder", "lang", _closing_time(F.col("received_at")).alias("closes"))
+    emitted = (
+        lines.withWatermark("closes", OPEN_FOR)
+        .dropDuplicates(["line_id", "closes"])
+        .groupBy("closes", "folder", "lang")
         .agg(F.count(F.lit(1)).alias("messages"))
-        .select(F.col("w.start").alias("window_start"), "folder", "lang", "messages")
     )
-    writer = (
-        counts.writeStream.format("parquet")
-        .option("checkpointLocation", paths.checkpoint)
-        .option("path", paths.output)
-        .outputMode("append")
-    )
-    return _run(writer)
+    seen = lines.select(F.lit(False).alias("final"), *WINDOW_KEYS, F.lit(1).cast("long").alias("messages"))
+    both = emitted.select(F.lit(True).alias("final"), *WINDOW_KEYS, "messages").unionByName(seen)
 
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        windows = batch.groupBy("final", *WINDOW_KEYS).agg(F.sum("messages").alias("messages"))
+        windows.write.mode("overwrite").parquet(f"{paths.output}/batches/batch={batch_id}")
 
-def open_windows(spark: SparkSession, source: DataFrame, emitted: DataFrame, watermark: str | None) -> DataFrame:
-    """Counts of the windows a finished stream still holds open.
+    return _run(both.writeStream.foreachBatch(write_batch).option("checkpointLocation", paths.checkpoint))
+
+
+def _stored_windows(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """Windows per micro-batch: emitted ones (``final``), and those that the batch's lines belong to."""
+    return spark.read.schema(f"final boolean, {WINDOW_SCHEMA}, batch long").parquet(f"{paths.output}/batches")
 
-    In append mode a window is written once the watermark passes its end;
-    when the input ends, the newest windows are still open.  They are counted
-    from the source rows newer than one window before the final watermark
-    (a pushed-down range filter), minus windows already written.
-    """
-    rows = source.select("line_id", "folder", "lang", "received_at")
-    if watermark:
-        cutoff = F.to_timestamp(F.lit(watermark)) - F.expr(f"INTERVAL {WINDOW}")
-        rows = rows.where(F.col("received_at") > cutoff)
-    counts = (
-        rows.groupBy(F.window("received_at", WINDOW).alias("w"), "folder", "lang")
-        .agg(F.count_distinct("line_id").alias("messages"))
-        .select(F.col("w.start").alias("window_start"), "folder", "lang", "messages")
-    )
-    return counts.join(emitted.select("window_start", "folder", "lang"), ["window_start", "folder", "lang"], "left_anti")
 
+def _corrections(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    schema = f"{WINDOW_SCHEMA}, batch long"
+    try:
+        return spark.read.schema(schema).parquet(f"{paths.output}/corrected")
+    except AnalysisException:  # nothing corrected so far
+        return spark.createDataFrame([], schema)
 
-VOLUME_SCHEMA = "window_start timestamp, folder string, lang string, messages long"
 
+def _recount(source: DataFrame, windows: DataFrame) -> DataFrame:
+    """Distinct lines of ``windows``, read from the part of ``source`` that they span."""
+    ends = F.unix_seconds("closes")
+    low, high = windows.agg(F.min(ends), F.max(ends)).first()
+    received = F.col("received_at")
+    inside = F.lit(False) if low is None else (received >= F.timestamp_seconds(F.lit(low - HOUR))) & (received < F.timestamp_seconds(F.lit(high)))
+    lines = source.where(inside).select("line_id", "folder", "lang", _closing_time(received).alias("closes"))
+    return lines.join(windows, WINDOW_KEYS, "left_semi").groupBy(*WINDOW_KEYS).agg(F.count_distinct("line_id").alias("messages"))
 
-def final_volume(spark: SparkSession, landing: str, pattern: str, paths: StreamPaths, progress: dict | None) -> DataFrame:
-    """Written windows plus the windows still open when the input ended."""
-    watermark = None
-    if progress and progress.get("eventTime"):
-        watermark = progress["eventTime"].get("watermark")
-    emitted = spark.read.schema(VOLUME_SCHEMA).parquet(paths.output)
-    source = spark.read.option("pathGlobFilter", pattern).parquet(landing)
-    return emitted.unionByName(open_windows(spark, source, emitted, watermark))
+
+def correct_windows(source: DataFrame, paths: StreamPaths) -> None:
+    """Count windows again that got lines after they were final, and store the new counts.
+
+    Only batches since the last correction are looked at.  ``source`` holds all
+    lines that have arrived.
+    """
+    spark = source.sparkSession
+    stored = _stored_windows(spark, paths)
+    newest = stored.where("not final").groupBy("batch").agg(F.max("closes").alias("newest"))
+    # One row per micro-batch: the newest window that earlier batches had seen.
+    earlier = Window.orderBy("batch").rowsBetween(Window.unboundedPreceding, -1)
+    newest = newest.select("batch", F.max("newest").over(earlier).alias("newest"))
+    last = stored.agg(F.max("batch")).first()[0]
+    done = _corrections(spark, paths).agg(F.max("batch")).first()[0]
+    late = stored.where("not final").where(F.col("batch") > F.lit(-1 if done is None else done)).join(newest, "batch")
+    late = late.where(F.col("closes") <= F.col("newest") - F.expr(f"INTERVAL {OPEN_FOR}")).select(*WINDOW_KEYS).distinct()
+    if not late.isEmpty():
+        _recount(source, late).write.mode("overwrite").parquet(f"{paths.output}/corrected/batch={last}")
+
+
+def final_volume(source: DataFrame, paths: StreamPaths) -> DataFrame:
+    """``window_start, folder, lang, messages`` once the input has ended.
+
+    These are the emitted windows, the corrected ones in place of their earlier
+    rows, and the windows still open, counted from ``source``.
+    """
+    spark = source.sparkSession
+    stored = _stored_windows(spark, paths)
+    written = stored.where("final").select(*WINDOW_KEYS, "messages", F.struct("batch", F.lit(0).alias("corrected")).alias("version"))
+    corrected = _corrections(spark, paths).select(*WINDOW_KEYS, "messages", F.struct("batch", F.lit(1).alias("corrected")).alias("version"))
+    closed = written.unionByName(corrected).groupBy(*WINDOW_KEYS).agg(F.max_by("messages", "version").alias("messages"))
+    still_open = stored.where("not final").select(*WINDOW_KEYS).distinct().join(closed, WINDOW_KEYS, "left_anti")
+    start = F.col("closes") - F.expr("INTERVAL 1 HOUR")
+    return closed.unionByName(_recount(source, still_open)).select(start.alias("window_start"), "folder", "lang", "messages")
 
 
 def mail_volume_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly mail volume per folder and language over the whole stream."""
     paths = StreamPaths.fresh(spark, "mail-volume")
-    progress = None
+    source = spark.read.option("pathGlobFilter", "mail_lines.parquet").parquet(folder)
     for _ in range(2):
-        progress = volume_stream(mail_stream(spark, folder, "mail_lines.parquet"), paths) or progress
-    return final_volume(spark, folder, "mail_lines.parquet", paths, progress)
+        volume_stream(mail_stream(spark, folder, "mail_lines.parquet"), paths)
+        correct_windows(source, paths)
+    return final_volume(source, paths)
 
 
 def score_stream(stream: DataFrame, model: LinearModel, paths: StreamPaths) -> dict | None:

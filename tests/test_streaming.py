@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from labelflow.plans.ingest import HOURLY_MAIL_VOLUME_SQL
 from labelflow.streaming.mail_streams import (
     StreamPaths,
+    correct_windows,
     final_volume,
     ingest_stream,
     mail_stream,
@@ -53,7 +56,42 @@ def test_volume_stream_matches_batch_counts(spark, data_root):
     landing = _land(data_root, 5)
     base = tempfile.mkdtemp(prefix="stream-")
     paths = StreamPaths(f"{base}/ck", f"{base}/out")
-    progress = volume_stream(mail_stream(spark, landing, "part-*.parquet", max_files=2), paths)
-    progress = volume_stream(mail_stream(spark, landing, "part-*.parquet", max_files=2), paths) or progress
-    result = final_volume(spark, landing, "part-*.parquet", paths, progress)
-    assert_same(result, duck(os.path.join(data_root, "sf0.01")), HOURLY_MAIL_VOLUME_SQL, ["window_start", "folder", "lang"])
+    source = spark.read.parquet(landing)
+    for _ in range(2):
+        volume_stream(mail_stream(spark, landing, "part-*.parquet", max_files=2), paths)
+        correct_windows(source, paths)
+    assert_same(final_volume(source, paths), duck(os.path.join(data_root, "sf0.01")), HOURLY_MAIL_VOLUME_SQL, ["window_start", "folder", "lang"])
+
+
+def test_late_mail_corrects_emitted_windows(spark, tmp_path):
+    base = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    schema = "line_id long, folder string, lang string, received_at timestamp"
+    landing, paths = str(tmp_path / "landing"), StreamPaths(str(tmp_path / "ck"), str(tmp_path / "out"))
+    landed, results = [], []
+    # (line id, hours after the first of March), one file per list; a None ends a run.
+    arrivals = [
+        [(1, 0.5), (2, 0.9), (3, 30)],
+        [(4, 200)],  # hours 0 and 30 become final
+        None,
+        [(5, 0.2), (1, 0.5), (6, 10.0)],  # a late line, a late copy, a late window of its own
+        None,
+        None,  # a restart without news
+        [(7, 79.5), (8, 80.0), (9, 0.0), (10, 400)],  # hour 79 is five days behind hour 200, hour 80 is not
+        [(2, 0.9), (11, 200.5)],
+        None,
+    ]
+    for rows in arrivals:
+        if rows is not None:
+            landed += rows
+            moments = [(i, "inbox", "en", base + dt.timedelta(hours=h)) for i, h in rows]
+            spark.createDataFrame(moments, schema).coalesce(1).write.mode("append").parquet(landing)
+            continue
+        source = spark.read.schema(schema).parquet(landing)
+        volume_stream(mail_stream(spark, landing, max_files=1), paths)
+        correct_windows(source, paths)
+        seconds = F.unix_seconds("window_start") - int(base.timestamp())
+        results.append({(r["s"] // 3600, r["messages"]) for r in final_volume(source, paths).select(seconds.alias("s"), "messages").collect()})
+        assert results[-1] == {(h, len({i for i, x in landed if int(x) == h})) for h in {int(x) for _, x in landed}}
+    assert (0, 3) in results[1] and (10, 1) in results[1] and results[1] == results[2] and (0, 4) in results[3]
+    emitted = spark.read.parquet(f"{paths.output}/batches").where("final")
+    assert emitted.groupBy("closes").count().where("count > 1").isEmpty()
