@@ -113,10 +113,10 @@ def apply_idf(long: DataFrame, idf: DataFrame, num_docs: int) -> DataFrame:
     )
 
 
-def dense_to_long(df: DataFrame, id_col: str, features_col: str) -> DataFrame:
+def dense_to_long(df: DataFrame, id_col: str, features_col: str, keep: Sequence[str] = ()) -> DataFrame:
     """Dense ``array<double>`` features to the long table, zeros included."""
     return df.select(
-        F.col(id_col).alias("id"), F.posexplode(features_col).alias("bucket", "value")
+        F.col(id_col).alias("id"), *keep, F.posexplode(features_col).alias("bucket", "value")
     ).withColumn("bucket", F.col("bucket").cast("int"))
 
 

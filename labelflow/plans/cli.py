@@ -20,7 +20,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from labelflow.plans import JobOutput, chinese_mail, districts, ingest, mail, reviews, sparse, stored_models, topic_files, topics, vectors
+from labelflow.plans import JobOutput, chinese_mail, districts, file_jobs, ingest, mail, reviews, sparse, stored_models, topic_files, topics, vectors
 
 
 def _jobs() -> dict:
@@ -47,6 +47,11 @@ def _jobs() -> dict:
     }
 
 
+def _filter_spam_below(spark: SparkSession, path: str, model_path: str) -> JobOutput:
+    """The spam filter on the text files in ``path``'s folders ``normal``, ``spam`` and ``inbox``."""
+    return file_jobs.filter_spam_in_files(spark, *[f"{path}/{name}" for name in ("normal", "spam", "inbox")], model_path)
+
+
 def _model_jobs() -> dict:
     """Jobs that also take a model folder; training alone has no other output."""
     return {
@@ -58,6 +63,12 @@ def _model_jobs() -> dict:
         "score_unlabelled_reviews": stored_models.score_reviews_with,
         "compare_topic_models": stored_models.compare_topic_models_job,
         "train_topics_from_files": topic_files.train_on_files,
+        "train_topics": stored_models.train_topics,
+        "complete_news_topics": stored_models.complete_topics_with,
+        "train_sparse_classes": stored_models.train_sparse_classes,
+        "score_sparse_examples": stored_models.score_sparse_with,
+        "train_vectors_from_files": file_jobs.classify_vectors_in_files,
+        "filter_spam_in_files": _filter_spam_below,
     }
 
 

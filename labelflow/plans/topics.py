@@ -29,13 +29,14 @@ TRAIN_SHARE = 0.8
 NUM_FEATURES = DEFAULT_NUM_FEATURES
 
 
-def _lines(spark: SparkSession, folder: str) -> DataFrame:
+def news_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """``line_id, line`` of the news lines, each id once."""
     return once_per_key(read_table(spark, folder, "topic_lines", ["line_id", "line"]))
 
 
 def load_topic_corpus_job(spark: SparkSession, folder: str) -> JobOutput:
     """Numeric label and text per line; bad categories are quarantined."""
-    valid, rejected = parse_topic_lines(_lines(spark, folder))
+    valid, rejected = parse_topic_lines(news_lines(spark, folder))
     return JobOutput(valid, {"quarantine": rejected})
 
 
@@ -47,13 +48,13 @@ def load_topic_corpus(spark: SparkSession, folder: str) -> DataFrame:
 def split_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Train or test side of every news line, 80/20 keyed by line id, seed 11."""
     side = side_of(split_unit(F.col("line_id"), SEED), [TRAIN_SHARE, 1 - TRAIN_SHARE], ["train", "test"])
-    return _lines(spark, folder).select("line_id", side.alias("side"))
+    return news_lines(spark, folder).select("line_id", side.alias("side"))
 
 
 def tokenize_text(spark: SparkSession, folder: str) -> DataFrame:
     """Lower-cased white-space tokens of the text field of every line."""
     fields = java_split(F.col("line"), ",")
-    texts = _lines(spark, folder).select("line_id", F.get(fields, 1).alias("text")).where(F.col("text").isNotNull())
+    texts = news_lines(spark, folder).select("line_id", F.get(fields, 1).alias("text")).where(F.col("text").isNotNull())
     return tokenize(texts, "text").select("line_id", "tokens")
 
 
@@ -62,7 +63,7 @@ def _with_side(docs: DataFrame) -> DataFrame:
     return docs.withColumn("side", side)
 
 
-def _term_counts(docs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def term_counts(docs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Long term counts ``(id, *keep, bucket, value)`` of the documents' text."""
     return hashing_tf(tokenize(docs, "text").select("line_id", *keep, "tokens"), "line_id", "tokens", NUM_FEATURES, keep)
 
@@ -70,7 +71,7 @@ def _term_counts(docs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 def to_examples(spark: SparkSession, folder: str) -> DataFrame:
     """Training examples: numeric label and hashed term counts per line."""
     docs = load_topic_corpus(spark, folder)
-    return to_arrays(_term_counts(docs, ("label",)), "line_id", "buckets", "counts", keep=("label",))
+    return to_arrays(term_counts(docs, ("label",)), "line_id", "buckets", "counts", keep=("label",))
 
 
 class TopicFeatures:
@@ -84,7 +85,7 @@ class TopicFeatures:
 
     def __init__(self, docs: DataFrame):
         self.docs = materialize(_with_side(docs).select("line_id", "label", "side", "text"), partition_by="line_id")
-        counts = _term_counts(self.docs, ("label", "side"))
+        counts = term_counts(self.docs, ("label", "side"))
         self.num_train = self.docs.where(F.col("side") == "train").count()
         self.idf = materialize(fit_idf(counts.where(F.col("side") == "train"), self.num_train))
         self.weights = apply_idf(counts, self.idf, self.num_train)
@@ -174,7 +175,7 @@ def save_and_load_model(spark: SparkSession, folder: str) -> DataFrame:
     path = scratch_path(spark, "topic-model")
     save_topic_model(model, feats.idf, feats.num_train, path)
     loaded, idf, m = load_topic_model(spark, path)
-    counts = _term_counts(feats.docs.where(F.col("side") == "test"))
+    counts = term_counts(feats.docs.where(F.col("side") == "test"))
     weighted = apply_idf(counts, idf, m)
     pred = predict_naive_bayes(weighted, loaded)
     return pred.select(F.col("id").alias("line_id"), "prediction")
