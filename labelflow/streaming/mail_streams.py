@@ -46,12 +46,16 @@ class StreamPaths:
 
 
 def mail_stream(spark: SparkSession, landing: str, pattern: str = "*.parquet", max_files: int | None = None) -> DataFrame:
-    """Mail lines arriving as Parquet files in ``landing`` (matching ``pattern``)."""
-    schema = spark.read.option("pathGlobFilter", pattern).parquet(landing).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    """Mail lines arriving as Parquet in ``landing``, in files or folders of files named like ``pattern``.
+
+    The braces make every name a pattern, because a stream takes a single file
+    only by a pattern.
+    """
+    path = f"{landing.rstrip('/')}/{{{pattern}}}"
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", int(max_files))
-    return reader.parquet(landing)
+    return reader.parquet(path)
 
 
 def deduplicated(stream: DataFrame) -> DataFrame:

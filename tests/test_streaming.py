@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import shutil
 import tempfile
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from labelflow.plans.ingest import HOURLY_MAIL_VOLUME_SQL
@@ -14,6 +16,7 @@ from labelflow.streaming.mail_streams import (
     StreamPaths,
     correct_windows,
     final_volume,
+    ingest_mail_stream,
     ingest_stream,
     mail_stream,
     volume_stream,
@@ -95,3 +98,21 @@ def test_late_mail_corrects_emitted_windows(spark, tmp_path):
     assert (0, 3) in results[1] and (10, 1) in results[1] and results[1] == results[2] and (0, 4) in results[3]
     emitted = spark.read.parquet(f"{paths.output}/batches").where("final")
     assert emitted.groupBy("closes").count().where("count > 1").isEmpty()
+
+
+@pytest.mark.parametrize("parts", [None, 3])
+def test_streams_take_a_table_in_one_file_or_in_a_folder(spark, tmp_path, parts):
+    moment = dt.datetime(2026, 3, 1, 12, 30, tzinfo=dt.timezone.utc)
+    # Messages made up for the test.
+    texts = [("normal", "see you soon"), ("spam", "win a prize"), ("inbox", "see you"), ("inbox", "a prize")]
+    lines = [(i, 1, folder, "en", "f", i, body, moment) for i, (folder, body) in enumerate(texts)]
+    schema = "line_id long, mailbox_id long, folder string, lang string, file_name string, line_no int, body string, received_at timestamp"
+    spark.createDataFrame(lines, schema).repartition(parts or 1).write.parquet(str(tmp_path / "written"))
+    table = tmp_path / "tables" / "mail_lines.parquet"
+    if parts:
+        shutil.copytree(tmp_path / "written", table)
+    else:
+        table.parent.mkdir()
+        shutil.copy(next((tmp_path / "written").glob("part-*")), table)
+    folder = str(table.parent)
+    assert sorted(r["line_id"] for r in ingest_mail_stream(spark, folder).collect()) == [0, 1, 2, 3]
