@@ -23,6 +23,7 @@ from labelflow.operators.linear import LinearModel
 from labelflow.plans.ingest import MAIL_COLUMNS, MAIL_PARTITIONS
 from labelflow.plans.mail import labelled_mail, score_lines, train_spam_filter
 from labelflow.session import scratch_path
+from labelflow.sources.tables import read_table
 
 WATERMARK = "5 days"
 HOUR = 3600
@@ -188,7 +189,7 @@ def final_volume(source: DataFrame, paths: StreamPaths) -> DataFrame:
 def mail_volume_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly mail volume per folder and language over the whole stream."""
     paths = StreamPaths.fresh(spark, "mail-volume")
-    source = spark.read.option("pathGlobFilter", "mail_lines.parquet").parquet(folder)
+    source = read_table(spark, folder, "mail_lines")
     for _ in range(2):
         volume_stream(mail_stream(spark, folder, "mail_lines.parquet"), paths)
         correct_windows(source, paths)

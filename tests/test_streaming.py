@@ -19,6 +19,7 @@ from labelflow.streaming.mail_streams import (
     ingest_mail_stream,
     ingest_stream,
     mail_stream,
+    mail_volume_stream,
     volume_stream,
 )
 from tests.compare import assert_same, duck
@@ -116,3 +117,4 @@ def test_streams_take_a_table_in_one_file_or_in_a_folder(spark, tmp_path, parts)
         shutil.copy(next((tmp_path / "written").glob("part-*")), table)
     folder = str(table.parent)
     assert sorted(r["line_id"] for r in ingest_mail_stream(spark, folder).collect()) == [0, 1, 2, 3]
+    assert {(r["folder"], r["messages"]) for r in mail_volume_stream(spark, folder).collect()} == {("normal", 1), ("spam", 1), ("inbox", 2)}
