@@ -20,6 +20,7 @@ from labelflow.streaming.mail_streams import (
     ingest_stream,
     mail_stream,
     mail_volume_stream,
+    score_mail_stream,
     volume_stream,
 )
 from tests.compare import assert_same, duck
@@ -118,3 +119,4 @@ def test_streams_take_a_table_in_one_file_or_in_a_folder(spark, tmp_path, parts)
     folder = str(table.parent)
     assert sorted(r["line_id"] for r in ingest_mail_stream(spark, folder).collect()) == [0, 1, 2, 3]
     assert {(r["folder"], r["messages"]) for r in mail_volume_stream(spark, folder).collect()} == {("normal", 1), ("spam", 1), ("inbox", 2)}
+    assert {(r["line_id"], r["prediction"]) for r in score_mail_stream(spark, folder).collect()} == {(2, 1.0), (3, 0.0)}
