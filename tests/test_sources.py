@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 
 from labelflow.sources.parsers import parse_vector_lines
-from labelflow.sources.text_files import read_lines
+from labelflow.sources.text_files import read_lines, write_text_files
 
 
 def test_read_plain_text_files_with_line_numbers(spark, tmp_path):
@@ -44,3 +44,14 @@ def test_dense_dialects_and_quarantine(spark):
     reasons = {r["line_id"]: r["reason"] for r in rejected.collect()}
     assert set(reasons) == {3, 4, 5, 7, 9, 10}
     assert reasons[9] == "unknown dataset" and reasons[3] == "field count"
+
+
+def test_file_names_survive_the_round_trip(spark, tmp_path):
+    names = ["mbox/1/a b.txt", "50%+1=2", "%41", "Büro 文", "it's #1", None]
+    rows = [(name, i, text) for name in names for i, text in enumerate(["first", "", "dernière é"], 1)]
+    path = str(tmp_path / "files")
+    write_text_files(spark.createDataFrame(rows, "name string, n int, text string"), path, "name", "text", ["n"])
+    assert set(map(tuple, read_lines(spark, path, "name").collect())) == set(rows)
+    # Spark reads the same partitions, and its search for them is not needed.
+    assert {r["name"] for r in spark.read.schema("value string, name string").text(path).collect()} == set(names)
+    assert not list((tmp_path / "files").glob("name=*/.*.crc"))  # not written by Spark's slower writer
