@@ -13,18 +13,41 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labelflow.functions.hashing import DEFAULT_NUM_FEATURES, hash_bucket
 
 
+def _bucket_counts(buckets: Column) -> Column:
+    """``array<struct<bucket, value>>``, ascending: how often each bucket is in the array ``buckets``.
+
+    Each ``transform`` over a one-element array gives its element a name, so
+    that it is computed once.
+    """
+
+    def count_runs(b: Column) -> Column:
+        is_start = lambda i: (i == 0) | ~F.get(b, i).eqNullSafe(F.get(b, i - 1))
+        starts = F.filter(F.sequence(F.lit(0), F.size(b) - 1), is_start)
+
+        def measure(start: Column) -> Column:
+            length = lambda p, k: (F.coalesce(F.get(start, k + 1), F.size(b)) - p).cast("double")
+            run = lambda p, k: F.struct(F.get(b, p).alias("bucket"), F.when(F.get(b, p).isNotNull(), length(p, k)).alias("value"))
+            return F.transform(start, run)
+
+        return F.get(F.transform(F.array(starts), measure), 0)
+
+    nothing = F.array().cast("array<struct<bucket:int,value:double>>")
+    return F.when(F.size(buckets) == 0, nothing).otherwise(F.get(F.transform(F.array(F.sort_array(buckets)), count_runs), 0))
+
+
 def hashing_tf(
     df: DataFrame,
     id_col: str,
     tokens_col: str,
     num_features: int = DEFAULT_NUM_FEATURES,
     keep: Sequence[str] = (),
+    vectors: bool = False,
 ) -> DataFrame:
     """Raw term counts per hash bucket, from an array column of tokens.
 
@@ -32,10 +55,17 @@ def hashing_tf(
     ``keep`` columns (per-document attributes such as a label, carried so no
     join is needed later), ``bucket``, ``value`` (count as double); a document
     with no tokens (an empty or null array) keeps one row with null bucket
-    and value.
+    and value.  With ``vectors`` there is one row per document instead, with the
+    array ``features`` of bucket and value, ascending by bucket.
+
+    Counting happens inside a document's array of buckets, so a task holds
+    four bytes per token rather than a table row.
     """
-    exploded = df.select(F.col(id_col).alias("id"), *keep, F.explode_outer(tokens_col).alias("token"))
-    return hashing_tf_long(exploded, num_features, keep)
+    buckets = F.transform(tokens_col, lambda t: F.when(t.isNotNull(), hash_bucket(t, num_features)))
+    documents = df.select(F.col(id_col).alias("id"), *keep, buckets.alias("buckets"))
+    documents = documents.groupBy("id", *keep).agg(F.flatten(F.collect_list("buckets")).alias("buckets"))
+    counted = documents.select("id", *keep, _bucket_counts(F.col("buckets")).alias("features"))
+    return counted if vectors else counted.select("id", *keep, F.inline_outer("features"))
 
 
 def hashing_tf_long(tokens: DataFrame, num_features: int = DEFAULT_NUM_FEATURES, keep: Sequence[str] = ()) -> DataFrame:
@@ -56,18 +86,20 @@ def to_arrays(
     value_name: str = "counts",
     keep: Sequence[str] = (),
 ) -> DataFrame:
-    """Long sparse rows to ``(id, *keep, <idx_name> ascending, <value_name>)`` arrays."""
-    item = F.when(F.col("bucket").isNotNull(), F.struct("bucket", "value"))
-    pairs = F.array_sort(F.collect_list(item))
-    return (
-        long.groupBy(F.col("id").alias(id_col), *keep)
-        .agg(pairs.alias("_p"))
-        .select(
-            id_col,
-            *keep,
-            F.transform("_p", lambda p: p["bucket"]).alias(idx_name),
-            F.transform("_p", lambda p: p["value"]).alias(value_name),
-        )
+    """Long sparse rows to ``(id, *keep, <idx_name> ascending, <value_name>)`` arrays.
+
+    Rows that are vectors already (see :func:`hashing_tf`) need no grouping.
+    """
+    if "features" in long.columns:
+        rows = long.select(F.col("id").alias(id_col), *keep, F.filter("features", lambda p: p["bucket"].isNotNull()).alias("_p"))
+    else:
+        item = F.when(F.col("bucket").isNotNull(), F.struct("bucket", "value"))
+        rows = long.groupBy(F.col("id").alias(id_col), *keep).agg(F.array_sort(F.collect_list(item)).alias("_p"))
+    return rows.select(
+        id_col,
+        *keep,
+        F.transform("_p", lambda p: p["bucket"]).alias(idx_name),
+        F.transform("_p", lambda p: p["value"]).alias(value_name),
     )
 
 

@@ -54,10 +54,10 @@ def english_tokens(body) -> F.Column:
     return java_split(F.coalesce(body, F.lit("")), " ")
 
 
-def mail_counts(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Long term counts ``(id, *keep, bucket, value)`` of English mail bodies."""
+def mail_counts(lines: DataFrame, keep: tuple[str, ...] = (), vectors: bool = False) -> DataFrame:
+    """Term counts of English mail bodies: long ``(id, *keep, bucket, value)``, or ``(id, *keep, features)``."""
     tokens = lines.select("line_id", *keep, english_tokens(F.col("body")).alias("tokens"))
-    return hashing_tf(tokens, "line_id", "tokens", NUM_FEATURES, keep)
+    return hashing_tf(tokens, "line_id", "tokens", NUM_FEATURES, keep, vectors)
 
 
 def labelled_mail(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,7 +87,7 @@ def score_lines(lines: DataFrame, model: LinearModel) -> DataFrame:
 def hashing_tf_query(spark: SparkSession, folder: str) -> DataFrame:
     """Raw term counts over 25000 buckets per English line."""
     lines = mail_lines(spark, folder, "en", columns=["line_id", "body"])
-    return to_arrays(mail_counts(lines), "line_id", "buckets", "counts")
+    return to_arrays(mail_counts(lines, vectors=True), "line_id", "buckets", "counts")
 
 
 def split_tokens(spark: SparkSession, folder: str) -> DataFrame:

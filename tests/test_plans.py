@@ -82,3 +82,11 @@ def test_hot_replayed_key_is_collapsed_before_the_shuffle(spark):
     below = plan.split("Exchange hashpartitioning(line_id")[1]
     assert "partial_first" in below
     assert df.count() == 1001
+
+
+def test_tokens_are_counted_inside_their_document(spark, tmp_path):
+    lines = [(1, "en", "normal", "a b a"), (1, "en", "normal", "a b a"), (2, "en", "inbox", None), (3, "en", "spam", "  ")]
+    spark.createDataFrame(lines, "line_id long, lang string, folder string, body string").write.parquet(str(tmp_path / "mail_lines.parquet"))
+    counted = mail.hashing_tf_query(spark, str(tmp_path))
+    assert "Generate" not in _plan(counted, "simple")  # no table row per token
+    assert {r["line_id"]: sorted(r["counts"]) for r in counted.collect()} == {1: [1.0, 2.0], 2: [1.0], 3: []}
