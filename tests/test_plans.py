@@ -90,3 +90,6 @@ def test_tokens_are_counted_inside_their_document(spark, tmp_path):
     counted = mail.hashing_tf_query(spark, str(tmp_path))
     assert "Generate" not in _plan(counted, "simple")  # no table row per token
     assert {r["line_id"]: sorted(r["counts"]) for r in counted.collect()} == {1: [1.0, 2.0], 2: [1.0], 3: []}
+    long = mail.mail_counts(mail.mail_lines(spark, str(tmp_path), "en", columns=["line_id", "body"]))
+    assert "explode" not in _plan(long, "simple")
+    assert sorted((r["id"], r["value"] or 0.0) for r in long.collect()) == [(1, 1.0), (1, 2.0), (2, 1.0), (3, 0.0)]
