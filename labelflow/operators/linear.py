@@ -123,15 +123,26 @@ def predict_linear(examples: DataFrame, model: LinearModel, features_col: str =
     return examples.withColumn(out, linear_margin(features_col, model.weights, model.intercept))
 
 
+_PACKED = "y binary, sizes binary, buckets binary, counts binary"
+
+
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Documents ``(y, features)``, thousands to a row, as the bytes of four arrays that each step reads as they are."""
+    for batch in batches:
+        features = batch.column("features")
+        bucket, value = (x.to_numpy() for x in features.flatten().flatten())
+        arrays = batch.column("y").to_numpy(), features.value_lengths().to_numpy(), bucket, value
+        yield pa.RecordBatch.from_arrays([pa.array([x.tobytes()], pa.binary()) for x in arrays], ["y", "sizes", "buckets", "counts"])
+
+
 def _logistic_sums(w: np.ndarray):
     """Per partition, the gradient's sum for each bucket at weights ``w``; bucket ``len(w)`` has the log loss."""
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros(len(w) + 1)
-        for batch in batches:
-            y, features = batch.column("y").to_numpy(), batch.column("features")
-            doc = np.repeat(np.arange(len(y)), features.value_lengths().to_numpy())
-            bucket, value = (x.to_numpy() for x in features.flatten().flatten())
+        for packed in (row for batch in batches for row in zip(*batch.columns)):
+            y, sizes, bucket, value = (np.frombuffer(x.as_buffer(), t) for x, t in zip(packed, ("f8", "i4", "i4", "f8")))
+            doc = np.repeat(np.arange(len(y)), sizes)
             margin = np.bincount(doc, value * w[bucket], len(y))
             residual = np.exp(-np.logaddexp(0.0, -margin)) - y
             sums[:-1] += np.bincount(bucket, value * residual[doc], len(w))
@@ -158,20 +169,27 @@ def fit_logistic_gd(
     ``long`` has the document's sparse features ``id``, ``bucket``, ``value``
     and, when it carries it, ``label`` (otherwise labels are joined from
     ``rows``); null-bucket rows for empty documents are ignored, and they
-    still count in the mean.  Training keeps one row per document and sums a
-    partition's gradient with array operations.  ``loss_history[t-1]`` is the mean log loss at the weights
+    still count in the mean.  ``long`` may also have one row per document with
+    ``id``, ``label`` and the array ``features`` of bucket and value.  Training
+    keeps the documents as packed arrays and sums a partition's gradient with
+    array operations.  ``loss_history[t-1]`` is the mean log loss at the weights
     before step t plus ``reg/2·‖w‖²``.  The weights after each of ``keep_steps``
     stay available through ``weights_after``.
     """
-    features = long.where("bucket is not null and value is not null")
-    if "label" in long.columns:
-        labelled = features.withColumn("y", F.col("label").cast("double"))
+    if "features" in long.columns:
+        known = F.filter("features", lambda x: x["bucket"].isNotNull() & x["value"].isNotNull())
+        documents = long.select(F.col("label").cast("double").alias("y"), known.alias("features")).where(F.size("features") > 0)
     else:
-        labelled = features.join(rows.select("id", F.col("label").cast("double").alias("y")), "id")
-    entry = F.struct(F.col("bucket").cast("int").alias("bucket"), F.col("value").cast("double").alias("value"))
-    train = materialize(labelled.groupBy("id", "y").agg(F.array_sort(F.collect_list(entry)).alias("features")).select("y", "features"))
+        features = long.where("bucket is not null and value is not null")
+        if "label" in long.columns:
+            labelled = features.withColumn("y", F.col("label").cast("double"))
+        else:
+            labelled = features.join(rows.select("id", F.col("label").cast("double").alias("y")), "id")
+        entry = F.struct(F.col("bucket").cast("int").alias("bucket"), F.col("value").cast("double").alias("value"))
+        documents = labelled.groupBy("id", "y").agg(F.array_sort(F.collect_list(entry)).alias("features")).select("y", "features")
+    train = materialize(documents.mapInArrow(_pack, _PACKED))
     n = rows.count()
-    n_empty = n - train.count()
+    n_empty = n - (train.agg(F.sum(F.octet_length("y"))).first()[0] or 0) // 8
     w = np.zeros(num_features)
     history: list[float] = []
     done = 0

@@ -70,7 +70,7 @@ def labelled_mail(spark: SparkSession, folder: str) -> DataFrame:
 def train_spam_filter(labelled: DataFrame, keep_steps: tuple[int, ...] = ()) -> LinearModel:
     """Logistic descent on the hashed counts of ``labelled`` lines."""
     rows = labelled.select(F.col("line_id").alias("id"), "label")
-    return fit_logistic_gd(rows, mail_counts(labelled, ("label",)), NUM_FEATURES, ITERATIONS, STEP, REG, keep_steps=keep_steps)
+    return fit_logistic_gd(rows, mail_counts(labelled, ("label",), vectors=True), NUM_FEATURES, ITERATIONS, STEP, REG, keep_steps=keep_steps)
 
 
 def score_lines(lines: DataFrame, model: LinearModel) -> DataFrame:

@@ -295,3 +295,14 @@ def test_logistic_training_counts_documents_without_features(spark):
     # At weight 0 the only gradient is (0.5 - 1) * 2, over two documents.
     assert fit_logistic_gd(rows, features, 2, iterations=1).weights.tolist() == [0.5, 0.0]
     assert fit_logistic_gd(rows, features.limit(0), 2, iterations=1).weights.tolist() == [0.0, 0.0]
+
+
+def test_logistic_training_takes_vectors(spark):
+    rows = spark.createDataFrame([(1, 1.0), (2, 0.0), (3, 1.0)], "id long, label double")
+    vectors = spark.createDataFrame(
+        [(1, 1.0, [(0, 2.0), (1, 1.0)]), (2, 0.0, [(1, 3.0)]), (3, 1.0, [])],
+        "id long, label double, features array<struct<bucket:int,value:double>>",
+    )
+    long = vectors.selectExpr("id", "label", "inline_outer(features)")
+    packed, grouped = (fit_logistic_gd(rows, x, 2, iterations=5) for x in (vectors, long))
+    assert packed.weights.tolist() == grouped.weights.tolist() and packed.loss_history == grouped.loss_history
