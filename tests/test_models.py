@@ -6,8 +6,10 @@ import math
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from labelflow.operators import linear
 from labelflow.operators.linear import fit_logistic_gd
 from labelflow.plans import chinese_mail, districts, mail, sparse, vectors
 from labelflow.streaming import mail_streams
@@ -306,3 +308,21 @@ def test_logistic_training_takes_vectors(spark):
     long = vectors.selectExpr("id", "label", "inline_outer(features)")
     packed, grouped = (fit_logistic_gd(rows, x, 2, iterations=5) for x in (vectors, long))
     assert packed.weights.tolist() == grouped.weights.tolist() and packed.loss_history == grouped.loss_history
+
+
+def test_training_documents_are_packed_small_and_exact():
+    documents = [[(7, 1.0), (24_999, 255.0)], [(3, 2.0)]] * 3_000
+    wide = [[(70_000, 256.0), (5, 0.5)], [(65_535, -1.0)]]
+
+    def packed(rows):
+        kind = pa.list_(pa.struct([("bucket", pa.int32()), ("value", pa.float64())]))
+        features = pa.array([[{"bucket": b, "value": v} for b, v in row] for row in rows], kind)
+        batch = pa.RecordBatch.from_arrays([pa.array([i % 2.0 for i in range(len(rows))]), features], ["y", "features"])
+        return [row for out in linear._pack([batch]) for row in zip(*out.columns)]
+
+    for rows in (documents, wide):
+        arrays = [linear._unpack(row) for row in packed(rows)]
+        y, sizes, bucket, value = (np.concatenate(x) for x in zip(*arrays))
+        assert y.tolist() == [i % 2.0 for i in range(len(rows))] and sizes.tolist() == [len(row) for row in rows]
+        assert list(zip(bucket.tolist(), value.tolist())) == [entry for row in rows for entry in row]
+    assert sum(len(row[2].as_py()) + len(row[3].as_py()) for row in packed(documents)) == 3 * 9_000
