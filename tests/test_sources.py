@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from labelflow.sources import text_files
 from labelflow.sources.parsers import parse_vector_lines
 from labelflow.sources.text_files import read_lines, write_text_files
 
@@ -55,3 +56,20 @@ def test_file_names_survive_the_round_trip(spark, tmp_path):
     # Spark reads the same partitions, and its search for them is not needed.
     assert {r["name"] for r in spark.read.schema("value string, name string").text(path).collect()} == set(names)
     assert not list((tmp_path / "files").glob("name=*/.*.crc"))  # not written by Spark's slower writer
+
+
+def test_many_folders_are_listed_by_few_tasks(spark, tmp_path):
+    context = spark.sparkContext
+    most = text_files._READS_PER_CORE * context.defaultParallelism
+    for i in range(most + 50):
+        (tmp_path / f"name={i}").mkdir()
+        (tmp_path / f"name={i}" / "part-0.txt").write_text(f"{i}\n")
+    context.setJobGroup("many-folders", "")
+    try:
+        found = {(r["name"], r["line_no"], r["text"]) for r in text_files.read_lines(spark, str(tmp_path), "name").collect()}
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert found == {(str(i), 1, str(i)) for i in range(most + 50)}
+    tracker = context.statusTracker()
+    stages = [s for job in tracker.getJobIdsForGroup("many-folders") for s in tracker.getJobInfo(job).stageIds]
+    assert 0 < max(info.numTasks for s in stages if (info := tracker.getStageInfo(s))) <= most
