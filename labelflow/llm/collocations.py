@@ -6,16 +6,16 @@ begins at every word is counted.  How often a shorter phrase occurs follows from
 the flow through its node: the weights of the edges that leave it plus the
 places where a piece of text ends with it.
 
-Phrases are wanted from a least number of occurrences on.  Neither a rarer word
-nor a rarer pair of neighbours can be part of one, so texts are cut at both
-before any run is written out.  Which words and pairs are frequent is told by
-bitmaps of fixed size.  A chance collision in them leaves a rare pair in the
-graph, where its exact count removes it.
+Phrases are wanted from a least number of occurrences on.  No rarer word, pair or
+triple of neighbours can be part of one, so texts are cut at all three before any
+run is written out.  Each is only counted where the shorter ones in it are
+frequent, which bitmaps of fixed size tell.  A chance collision in them leaves a
+rare run in the graph, where its exact count removes it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +25,10 @@ from pyspark.sql import functions as F
 from labelflow.llm import flat
 from labelflow.session import scratch_path
 
-#: Bits of each bitmap of frequent words or pairs: 8 MB.
+#: Bits of each bitmap of frequent words, pairs or triples: 8 MB.
 _BITMAP_BITS = 26
+#: Words of the longest runs that have a bitmap; few rare runs are made of frequent triples only.
+_LONGEST_CUT = 3
 #: Text that is worked on at once.
 _CHUNK_BYTES = 1 << 19
 #: Bits of one row of ``bitmap_construct_agg``.
@@ -52,9 +54,41 @@ class _Words:
         breaks = np.cumsum(self.data == ord("\n"))[self.starts]
         self.linked = (self.text[1:] == self.text[:-1]) & (breaks[1:] == breaks[:-1])
 
-    def pairs(self) -> np.ndarray:
-        """A hash of each word and the next one."""
-        return flat.mix(self.keys[:-1] + flat.mix(self.keys[1:]))
+    def runs(self, at: np.ndarray, sizes: np.ndarray | int) -> np.ndarray:
+        """A hash of each run of ``sizes`` words that begins at the places ``at``."""
+        keys, sizes = self.keys[at], np.broadcast_to(sizes, len(at))
+        for step in range(1, sizes.max(initial=1)):
+            more = np.flatnonzero(sizes > step)
+            keys[more] = flat.mix(keys[more] + flat.mix(self.keys[at[more] + step]))
+        return keys
+
+    def uncut(self, bitmaps: list[np.ndarray], longest: int) -> np.ndarray:
+        """How many words, up to ``longest``, stand together from each place on; 0 at a rare word.
+
+        ``bitmaps`` tell the frequent words, pairs and so on; a longer run needs all of those in it.
+        """
+        sizes, at = np.zeros(len(self.keys), np.int64), np.arange(len(self.keys))
+        for size in range(1, longest + 1):
+            if size > 1:
+                at = at[:-1][np.diff(at) == 1]
+            if size == 2:
+                at = at[self.linked[at]]
+            if size <= len(bitmaps):
+                at = at[_frequent(bitmaps[size - 1], self.runs(at, size))]
+            sizes[at] = size
+        return sizes
+
+    def phrases(self, at: np.ndarray, sizes: np.ndarray) -> pa.Array:
+        """The text of each run, with single spaces between its words."""
+        last = np.cumsum(sizes)
+        word = np.repeat(at - last + sizes, sizes) + np.arange(sizes.sum())
+        length = self.ends[word] - self.starts[word] + 1
+        text = flat.gather(np.append(self.data, np.uint8(32)), self.starts[word], length)
+        end = np.cumsum(length)
+        text[end - 1] = 32
+        text = np.delete(text, end[last - 1] - 1)
+        offsets = np.append(0, end[last - 1] - np.arange(1, len(at) + 1))
+        return pa.LargeStringArray.from_buffers(len(at), pa.py_buffer(offsets), pa.py_buffer(text)).cast(pa.string())
 
 
 def _frequent(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
@@ -62,18 +96,29 @@ def _frequent(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return bitmap[slot >> 3] >> (slot & 7).astype(np.uint8) & 1 > 0
 
 
-def _counted(find: Callable[[_Words], tuple[np.ndarray, np.ndarray]]):
-    """Count what ``find`` returns (hashes, and the text of each) by language within each batch.
+def _half(keys: np.ndarray) -> np.ndarray:
+    """Half of each hash: enough for the bitmaps, and less to shuffle."""
+    return (keys >> np.uint64(32)).astype(np.uint32).view(np.int32)
 
-    Half of a hash is enough for the bitmaps and costs less to shuffle.
-    """
+
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Count words by language within each batch."""
+    for batch in flat.chunks(batches, "text", _CHUNK_BYTES):
+        w = _Words(batch)
+        keys, first, n = np.unique(w.keys, return_index=True, return_counts=True)
+        yield pa.RecordBatch.from_arrays([batch.column("lang").take(pa.array(w.text[first])), pa.array(_half(keys)), pa.array(n)], ["lang", "key", "n"])
+
+
+def _count_runs(bitmaps: list[np.ndarray]):
+    """Count the runs of one word more than ``bitmaps`` tell of, where all shorter runs in them are frequent."""
+    size = len(bitmaps) + 1
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in flat.chunks(batches, "text", _CHUNK_BYTES):
-            keys, text = find(_Words(batch))
-            keys, first, n = np.unique(keys, return_index=True, return_counts=True)
-            half = (keys >> np.uint64(32)).astype(np.uint32).view(np.int32)
-            yield pa.RecordBatch.from_arrays([batch.column("lang").take(pa.array(text[first])), pa.array(half), pa.array(n)], ["lang", "key", "n"])
+            w = _Words(batch)
+            at = np.flatnonzero(w.uncut(bitmaps, size) == size)
+            keys, n = np.unique(_half(w.runs(at, size)), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(n)], ["key", "n"])
 
     return count
 
@@ -88,35 +133,16 @@ def _bitmap(keys: DataFrame) -> np.ndarray:
     return bitmap
 
 
-def _longest_runs(words: np.ndarray, pairs: np.ndarray, longest: int):
+def _longest_runs(bitmaps: list[np.ndarray], longest: int):
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in flat.chunks(batches, "text", _CHUNK_BYTES):
             w = _Words(batch)
-            if not len(w.starts):
-                continue
-            kept = _frequent(words, w.keys)
-            joined = np.append(w.linked & kept[1:] & kept[:-1], False)
-            joined[:-1] &= _frequent(pairs, w.pairs())
-            # How many words follow each one without a cut, up to the longest run.
-            size = np.ones(len(joined), np.int64)
-            reach = joined.copy()
-            for step in range(1, longest):
-                size += reach
-                reach[:-step] &= joined[step:]
-                reach[-step:] = False
-            # All words again with single spaces between them, so that each run is one stretch of bytes.
-            length = w.ends - w.starts
-            bytes_ = flat.gather(np.append(w.data, np.uint8(32)), w.starts, length + 1)
-            start = np.cumsum(length + 1) - length - 1
-            bytes_[start + length] = 32
-            first = np.flatnonzero(kept)
-            run = start[first]
-            run_length = start[first + size[first] - 1] + length[first + size[first] - 1] - run
-            _, one, n = np.unique(flat.mix(flat.keys(bytes_, run, run_length) + w.lang[first]), return_index=True, return_counts=True)
-            text = flat.gather(bytes_, run[one], run_length[one])
-            phrase = pa.LargeStringArray.from_buffers(len(one), pa.py_buffer(np.concatenate([[0], np.cumsum(run_length[one])])), pa.py_buffer(text))
+            sizes = w.uncut(bitmaps, longest)
+            first = np.flatnonzero(sizes)
+            _, one, n = np.unique(w.runs(first, sizes[first]), return_index=True, return_counts=True)
+            first = first[one]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("lang").take(pa.array(w.text[first[one]])), phrase.cast(pa.string()), pa.array(size[first[one]].astype(np.int32)), pa.array(n)], ["lang", "phrase", "size", "n"]
+                [batch.column("lang").take(pa.array(w.text[first])), w.phrases(first, sizes[first]), pa.array(sizes[first].astype(np.int32)), pa.array(n)], ["lang", "phrase", "size", "n"]
             )
 
     return write
@@ -136,20 +162,15 @@ def count_phrases(texts: DataFrame, min_count: int, longest: int = 5) -> tuple[D
         rows.write.parquet(path)
         return spark.read.parquet(path)
 
-    kind = "lang string, key int, n long"
-    counts = texts.mapInArrow(_counted(lambda w: (w.keys, w.text)), kind).groupBy("lang", "key").agg(F.sum("n").alias("n"))
+    counts = texts.mapInArrow(_count_words, "lang string, key int, n long").groupBy("lang", "key").agg(F.sum("n").alias("n"))
     # Rarer words only add to the size of their language: all of them share one row without key.
     frequent = F.when(F.col("n") >= min_count, F.col("key"))
     counts = stored(counts.groupBy("lang", frequent.alias("key")).agg(F.sum("n").alias("n")), "word-counts")
-    words = _bitmap(counts.where("key is not null"))
-
-    def frequent_pairs(w: _Words) -> tuple[np.ndarray, np.ndarray]:
-        kept = _frequent(words, w.keys)
-        side_by_side = np.flatnonzero(w.linked & kept[1:] & kept[:-1])
-        return w.pairs()[side_by_side], w.text[side_by_side]
-
-    pairs = _bitmap(texts.mapInArrow(_counted(frequent_pairs), kind).groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count))
-    edges = texts.mapInArrow(_longest_runs(words, pairs, longest), "lang string, phrase string, size int, n long")
+    bitmaps = [_bitmap(counts.where("key is not null"))]
+    for _ in range(2, min(longest, _LONGEST_CUT) + 1):
+        runs = texts.mapInArrow(_count_runs([*bitmaps]), "key int, n long").groupBy("key").agg(F.sum("n").alias("n"))
+        bitmaps.append(_bitmap(runs.where(F.col("n") >= min_count)))
+    edges = texts.mapInArrow(_longest_runs(bitmaps, longest), "lang string, phrase string, size int, n long")
     edges = stored(edges.groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n")), "phrase-edges")
 
     flow, found = edges.where(F.col("size") == longest), []

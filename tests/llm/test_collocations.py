@@ -7,6 +7,7 @@ import re
 from collections import Counter, defaultdict
 
 from labelflow.llm import collocations
+from labelflow.session import scratch_path
 
 CAPITALS = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
@@ -70,3 +71,14 @@ def test_languages_with_similar_names_are_kept_apart(spark):
     rows = [(lang, f"x{a} y{b} x{a} y{b}") for lang in names for a in "nst" for b in "rst"]
     table = spark.createDataFrame(rows, "lang string, text string")
     assert sorted(tuple(r) for r in collocations.find_collocations(table, 2, 5, 100).collect()) == plain_collocations(rows, 2, 5, 100)
+
+
+def test_runs_with_a_rare_triple_are_not_stored(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(collocations, "scratch_path", lambda spark, name: stored.append(scratch_path(spark, name)) or stored[-1])
+    # Every pair of the ten words comes often, every triple once, but for one line that repeats.
+    rows = [("en", f"{a} {b} {c}") for a in "abcdefghij" for b in "abcdefghij" for c in "abcdefghij"] + [("en", "k l m n o p")] * 9
+    found = collocations.find_collocations(spark.createDataFrame(rows, "lang string, text string"), 9, 5, 1000)
+    assert sorted(tuple(r) for r in found.collect()) == plain_collocations(rows, 9, 5, 1000)
+    edges = next(path for path in stored if "/phrase-edges-" in path)
+    assert {r.phrase for r in spark.read.parquet(edges).where("size > 2").collect()} == {"k l m n o", "l m n o p", "m n o p", "n o p"}
