load_libsvm_examples: read each sparse line fewer times and each pair once

Symptom: loading sparse examples took far more CPU for each GB than splitting and converting numbers needs.
Evidence: three stages of equal length each parsed the whole table: one to count the datasets, one for their widths, one for the result. Within a line, every pair was matched and converted once for its index and again for its value, each value being trimmed and cast several times.
Fix: the widths, one row for each dataset, are stored when first computed. A line is split once, and one pattern decides over a pair before its two numbers are converted; reasons are worked out for bad lines only.
Effect: at 1 GB of input CPU 668 -> 281 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.19 GB, longest task 21 -> 10 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 3068 -> 870 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.69 -> 1.14 GB, longest task 61 -> 24 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 686 -> 272 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.19 GB, longest task 24 -> 10 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from labelflow.functions.numbers import parse_finite
+from labelflow.functions.numbers import DECIMAL_PATTERN, parse_finite
 from labelflow.functions.text import java_split, java_trim
+from labelflow.session import materialize
 
 # Dense example dialects per dataset: (field separator, feature separator,
 # number of features).  'classes' and 'scaled' are 'y,x1 x2 ...'; 'prices'
@@ -26,6 +27,11 @@ VECTOR_DIALECTS = {
 }
 
 
+# A sparse 'i:v' piece: an integer, and a decimal that characters up to U+0020 may surround.
+INDEX_PATTERN = r"^[+-]?[0-9]+:[^:]*$"
+PAIR_PATTERN = rf"^[+-]?[0-9]+:[\x00-\x20]*{DECIMAL_PATTERN.strip('^$')}[\x00-\x20]*$"
+
+
 def once_per_row(df: DataFrame, parsed) -> DataFrame:
     """Append the fields of the struct ``parsed``, evaluated once per row.
 
@@ -105,33 +111,26 @@ def parse_libsvm_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame, DataFram
     base = lines.select("line_id", "dataset", "line", t.alias("_t"))
     skip = (F.col("_t") == "") | F.col("_t").startswith("#")
     skipped = base.where(skip).select("line_id", "dataset", "line")
-    body = base.where(~skip)
     pieces = F.filter(F.split(F.col("_t"), " "), lambda p: p != "")
+    body = base.where(~skip).select("line_id", "dataset", "line", pieces.alias("_pieces"))
+    later = F.slice("_pieces", 2, F.greatest(F.size("_pieces") - 1, F.lit(0)))
+    index = lambda p: F.substring_index(p, ":", 1).try_cast("int")
+    # One pattern decides over a good piece; the cast ignores the same surrounding characters as the pattern.
     pairs = F.transform(
-        F.slice(pieces, 2, F.greatest(F.size(pieces) - 1, F.lit(0))),
-        lambda p: F.struct(
-            F.when(p.rlike(r"^[+-]?[0-9]+:[^:]*$"), F.substring_index(p, ":", 1).try_cast("int")).alias("i"),
-            F.when(p.rlike(r"^[^:]*:[^:]*$"), parse_finite(F.substring_index(p, ":", -1))).alias("v"),
-        ),
-    )
-    parsed = once_per_row(
-        body,
-        F.struct(
-            parse_finite(F.get(pieces, 0)).alias("label"),
-            F.transform(pairs, lambda s: s["i"]).alias("idx"),
-            F.transform(pairs, lambda s: s["v"]).alias("values"),
-        ),
+        later,
+        lambda p: F.when(p.rlike(PAIR_PATTERN), F.struct(index(p).alias("i"), F.substring_index(p, ":", -1).try_cast("double").alias("v"))),
     )
-    idx = F.col("idx")
+    parsed = once_per_row(body, F.struct(parse_finite(F.get("_pieces", 0)).alias("label"), pairs.alias("_pairs")))
     ascending = F.forall(
-        F.transform(idx, lambda x, k: (k == 0) | (x > F.get(idx, k - 1))),
+        F.transform("_pairs", lambda s, k: (k == 0) | (s["i"] > F.get("_pairs", k - 1)["i"])),
         lambda ok: ok,
     )
+    readable = F.forall("_pairs", lambda s: s["i"].isNotNull() & F.coalesce(F.abs(s["v"]) < float("inf"), F.lit(False)))
+    bad_index = F.exists(later, lambda p: F.when(p.rlike(INDEX_PATTERN), index(p)).isNull())
     reason = (
         F.when(F.col("label").isNull(), F.lit("bad label"))
-        .when(~F.forall(idx, lambda x: x.isNotNull()), F.lit("bad index"))
-        .when(~F.forall("values", lambda x: x.isNotNull()), F.lit("bad value"))
-        .when(~F.forall(idx, lambda x: x >= 1), F.lit("index below 1"))
+        .when(~readable, F.when(bad_index, F.lit("bad index")).otherwise(F.lit("bad value")))
+        .when(~F.forall("_pairs", lambda s: s["i"] >= 1), F.lit("index below 1"))
         .when(~ascending, F.lit("indices not ascending"))
     )
     parsed = once_per_row(parsed, F.struct(reason.alias("reason")))
@@ -139,8 +138,8 @@ def parse_libsvm_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame, DataFram
         "line_id",
         "dataset",
         "label",
-        F.transform(idx, lambda x: x - 1).alias("indices"),
-        "values",
+        F.transform("_pairs", lambda s: s["i"] - 1).alias("indices"),
+        F.col("_pairs.v").alias("values"),
     )
     rejected = parsed.where(F.col("reason").isNotNull()).select("line_id", "dataset", "line", "reason")
     return valid, rejected, skipped
@@ -151,11 +150,13 @@ def with_libsvm_width(valid: DataFrame) -> DataFrame:
 
     The per-dataset maximum is a small aggregate (one row per dataset) joined
     back by broadcast; a dataset holding most rows costs nothing extra since
-    the maximum is pre-aggregated in every task.
+    the maximum is pre-aggregated in every task.  It is stored, so that lines
+    are not parsed again for its size and for the join.
     """
     widths = valid.groupBy("dataset").agg(
         F.coalesce(F.max(F.array_max("indices")) + 1, F.lit(0)).cast("int").alias("width")
     )
+    widths = materialize(widths)
     side = F.broadcast(widths) if widths.count() <= BROADCAST_ROWS else widths
     return valid.join(side, "dataset").select(
         "line_id", "dataset", "label", "width", "indices", "values"

@@ -77,6 +77,28 @@ def test_sparse_lines_and_why_they_are_rejected(spark):
     assert got == {0: (1.0, 7, [0, 6], [2.5, -1.0]), 1: (3.0, 7, [], [])}
 
 
+def test_sparse_pieces_with_odd_numbers(spark):
+    """Made-up pieces: which texts count as an integer index and a finite decimal."""
+    pieces = {
+        "+1:+2.5": (0, 2.5), "01:.5": (0, 0.5), "1:\t5.\r": (0, 5.0), "1:1E+2": (0, 100.0), "2147483647:1": (2147483646, 1.0),
+        "2147483648:1": "bad index", ":1": "bad index", "1:2:3": "bad index", "1:2\t2:3": "bad index", "\t1:2": "bad index", "１:2": "bad index", "-1:2": "index below 1",
+        "1:": "bad value", "1:2d": "bad value", "1:0x1p3": "bad value", "1:1e999": "bad value", "1:nan": "bad value", "1:2\x85": "bad value", "1:x 2:3 y:4": "bad index",
+    }
+    rows = [(i, None if i % 2 else "a", f"0 {t} ") for i, t in enumerate(pieces)] + [(99, "a", None)]
+    valid, rejected, skipped = parse_libsvm_lines(spark.createDataFrame(rows, "line_id long, dataset string, line string"))
+    got = {r["line_id"]: (r["indices"][0], r["values"][0]) for r in valid.collect()} | {r["line_id"]: r["reason"] for r in rejected.collect()}
+    assert got == dict(enumerate(pieces.values())) and skipped.count() == 0
+
+
+def test_sparse_lines_are_parsed_once_for_the_result(spark):
+    rows = spark.createDataFrame([(1, "a", "0 1:2 4:1"), (2, "b", "0 2:1"), (3, None, "0 1:1")], "line_id long, dataset string, line string")
+    table = with_libsvm_width(parse_libsvm_lines(rows)[0])
+    assert {r["line_id"]: r["width"] for r in table.collect()} == {1: 4, 2: 2}
+    plan = table._jdf.queryExecution().optimizedPlan().toString()
+    # The widths are stored, and each line is split in one place.
+    assert plan.count("split(") == 1
+
+
 def test_district_features_in_order(spark, tmp_path):
     names = ["population", "income", "illiteracy", "life_exp", "murder", "hs_grad", "frost", "area"]
     rows = [(1, *range(1, 9)), (2, *range(1, 5), None, *range(6, 9)), (3, None, *range(2, 9))]
