@@ -23,6 +23,9 @@ RUN_PATTERN = r"(\p{IsHan}+|[a-z0-9]+)"
 # Characters ahead of a position that are compared without going back to the text.
 LOOK_AHEAD = 8
 
+# Text that one task segments.  Each character becomes a row of about 300 bytes in the task's sorts.
+CHARACTERS_PER_TASK = 250_000
+
 # A dictionary with more rows than this is joined by shuffle, not broadcast.
 BROADCAST_ROWS = 2_000_000
 
@@ -82,6 +85,19 @@ def _maybe_broadcast(df: DataFrame, rows: int) -> DataFrame:
     return F.broadcast(df) if rows <= BROADCAST_ROWS else df
 
 
+def _in_small_tasks(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """Deal documents out by id, to so many tasks that each gets about ``CHARACTERS_PER_TASK``.
+
+    Partitions sized by their bytes of text would hold far too many rows once
+    the text is taken apart.  What fits one task stays where it is.
+    """
+    size = docs.agg(F.sum(F.length(text_col))).first()[0] or 0
+    if size <= CHARACTERS_PER_TASK:
+        return docs
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    return docs.repartition(max(cores, -(-size // CHARACTERS_PER_TASK)), id_col)
+
+
 def _by_beginning(dictionary: DataFrame) -> DataFrame:
     """Dictionary words of two or more characters under their first two: ``head, words``.
 
@@ -120,7 +136,7 @@ def segment_long(
     singles = _maybe_broadcast(singles, n_words)
 
     runs = F.regexp_extract_all(fold_text(F.col(text_col)), F.lit(RUN_PATTERN), 1)
-    exploded = docs.select(F.col(id_col).alias("id"), *keep, F.posexplode_outer(runs).alias("ridx", "run"))
+    exploded = _in_small_tasks(docs, id_col, text_col).select(F.col(id_col).alias("id"), *keep, F.posexplode_outer(runs).alias("ridx", "run"))
     is_han = F.col("run").rlike(r"^\p{IsHan}")
     ahead = F.regexp_extract_all("run", F.lit(f"(?=(.{{1,{LOOK_AHEAD}}}))."), 1)
     places = exploded.select(

@@ -2,9 +2,9 @@
 
 Segmentation is dictionary driven (``seg_words``) and stop words come from
 ``stop_tokens``; both are small fixed-size tables that are broadcast after a
-size check.  Documents stay partitioned by line id from the deduplicating
-shuffle on, so segmenting, regrouping tokens and counting buckets add no
-exchange of document rows.
+size check.  Texts that are more than one task should segment are dealt out to
+smaller tasks by line id.  From there on documents stay partitioned, so segmenting,
+regrouping tokens and counting buckets add no exchange of document rows.
 """
 
 from __future__ import annotations

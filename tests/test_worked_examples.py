@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -64,6 +65,21 @@ def test_class_means_and_a_tie(spark, tmp_path):
     assert got == {0: 0.0, 1: 0.0, 2: 0.0, 3: 2.0, 4: 0.0}
 
 
+def test_each_task_segments_a_bounded_amount_of_text(spark, monkeypatch):
+    words = prepare_dictionary(spark.createDataFrame([("北京",), ("京大",)], "word string"))
+    rows = [(i, "北京大学 abc" * 20) for i in range(100)] + [(100, None), (101, ""), (7, "大")]
+    texts = spark.createDataFrame(rows, "id long, text string").coalesce(1)
+    tokens = lambda: segment_long(texts, "id", "text", words).withColumn("task", F.spark_partition_id()).collect()
+    before = tokens()
+    monkeypatch.setattr("labelflow.operators.text.CHARACTERS_PER_TASK", 800)
+    after = tokens()
+    assert sorted(map(str, (r[:-1] for r in before))) == sorted(map(str, (r[:-1] for r in after)))
+    places = {(r.id, r.task) for r in after}
+    documents = Counter(task for _, task in places)
+    # 16,001 characters in 21 tasks or one for each core, and no document in two of them.
+    assert len(places) == 102 and len(documents) > 8 and max(documents.values()) < 25
+
+
 def test_sparse_lines_and_why_they_are_rejected(spark):
     lines = {
         "1 1:2.5  7:-1": None, " 3 ": None, "": "skipped", " # note": "skipped", "x 1:1": "bad label", "nan 1:1": "bad label", "1 a:1": "bad index", "1 1": "bad index",
